@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from curalink.functions.text import col_of
+from curalink.session import ship_package
 
 
 class _Object(list):
@@ -122,6 +123,7 @@ def has_key_anywhere(doc, key: str) -> bool:
 def json_key_values(doc: Column | str, keys: Sequence[str], presence: Sequence[str] = ()) -> Column:
     """struct(valid, <key>: array<string> per key, has_<key>: boolean per
     presence key). For text that is not JSON, valid is false and the rest null."""
+    ship_package()
     keys = list(keys)
     presence = list(presence)
     fields = [StructField("valid", BooleanType())]

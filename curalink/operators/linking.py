@@ -45,9 +45,11 @@ def fixed_tokens(registry: DataFrame, fixes: DataFrame) -> DataFrame:
     return apply_fixes(explode_tokens(registry), fixes, "token", "drug")
 
 
-def trial_mentions(registry: DataFrame, fixes: DataFrame) -> DataFrame:
-    """One row per listed drug: split, fixed, non-drugs (ND: prefix) dropped, empty tokens kept."""
-    return fixed_tokens(registry, fixes).filter(~is_non_drug(F.col("drug"))).select(*MENTION_COLUMNS)
+def trial_mentions(registry: DataFrame, fixes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per listed drug: split, fixed, non-drugs (ND: prefix) dropped,
+    empty tokens kept. `keep` names extra registry columns to carry along."""
+    mentions = fixed_tokens(registry, fixes).filter(~is_non_drug(F.col("drug")))
+    return mentions.select(*MENTION_COLUMNS, *keep)
 
 
 def compound_synonyms(catalog: DataFrame) -> DataFrame:
@@ -63,9 +65,11 @@ def compound_synonyms(catalog: DataFrame) -> DataFrame:
 
 
 def resolve_mentions(mentions: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Left join of mentions to synonyms on lower(drug); k matching synonym rows give k rows."""
+    """Left join of mentions to synonyms on lower(drug); k matching synonym rows
+    give k rows. Extra mention columns are carried after the standard ones."""
     syn = synonyms.select(F.col("synonym").alias("_synonym"), "compound_name")
-    return mentions.join(syn, F.lower("drug") == F.col("_synonym"), "left").select(*RESOLVED_COLUMNS)
+    extra = [c for c in mentions.columns if c not in RESOLVED_COLUMNS]
+    return mentions.join(syn, F.lower("drug") == F.col("_synonym"), "left").select(*RESOLVED_COLUMNS, *extra)
 
 
 def exclude_names(df: DataFrame, names: DataFrame, col: str, names_col: str) -> DataFrame:

@@ -68,14 +68,14 @@ def dense_positions(df: DataFrame, order: list[Column], out: str = "rank") -> Da
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_part_first"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_part", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"), "_first")
+    ).select("_part", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"), "_part_first")
     return (
         sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
-        .drop("_part", "_mid", "_offset", "_first")
+        .withColumn(out, F.col("_offset") + (F.col("_mid") - F.col("_part_first")) + 1)
+        .drop("_part", "_mid", "_offset", "_part_first")
     )
 
 

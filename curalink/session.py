@@ -58,6 +58,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Makes this package importable by Python workers, once per context, by
+    adding a zip of it with addPyFile (Spark distributes it to every executor)."""
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="curalink-code-"), "curalink.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("curalink", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
 def state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's persistent state, under the checkpoint folder."""
     base = checkpoint_dir(spark)
