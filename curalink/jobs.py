@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from curalink.plans import candidates, curation, mention_audits, registry_audits, reports, studies
+from curalink.plans import candidates, curation, incremental, mention_audits, registry_audits, reports, sketches, studies
+from curalink.streaming import streams
 
 JOBS = {
     "registry_ingest": registry_audits.registry_ingest,
@@ -60,4 +61,13 @@ JOBS = {
     "citation_labels": reports.citation_labels,
     "provider_links": reports.provider_links,
     "affinity_measurements": reports.affinity_measurements,
+    "registry_snapshot_merge": incremental.registry_snapshot_merge,
+    "candidate_table_merge": incremental.candidate_table_merge,
+    "approx_distinct_drugs_by_snapshot": sketches.approx_distinct_drugs_by_snapshot,
+    "approx_top_drugs": sketches.approx_top_drugs,
+    "near_duplicate_trials": sketches.near_duplicate_trials,
+    "registry_feed_stream": streams.registry_feed_stream,
+    "mention_count_stream": streams.mention_count_stream,
+    "study_docs_stream": streams.study_docs_stream,
+    "cid_reply_stream": streams.cid_reply_stream,
 }

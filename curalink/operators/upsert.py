@@ -1,0 +1,97 @@
+"""Keyed tables kept current by merging batches, on plain parquet.
+
+A table is a parquet folder partitioned by a hash bucket of its key. Merging a
+batch reads only the buckets the batch touches (partition pruning), combines
+old and new rows with an associative rule, and rewrites just those buckets
+with Spark's dynamic partition overwrite. The merged rows are saved with a
+reliable checkpoint first, so the rewrite does not read the folder it
+replaces. A log folder records which batches were applied; a rerun of an
+applied batch is skipped, and because the merge rule is idempotent, a batch
+whose rewrite was interrupted can simply be applied again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curalink.session import checkpoint_dir
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def applied_batches(spark: SparkSession, table: str) -> set[str]:
+    """Ids of batches already merged into the table."""
+    log = f"{table}/_applied"
+    if not exists(spark, log):
+        return set()
+    return {r["batch_id"] for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
+
+
+def record_batch(spark: SparkSession, table: str, batch_id: str) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table}/_applied")
+
+
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """The current rows (without the bucket column); empty with `schema` if the table is new."""
+    data = f"{table}/data"
+    if not exists(spark, data):
+        if schema is None:
+            raise FileNotFoundError(data)
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(data).drop(BUCKET)
+
+
+def merge_batch(
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    keys: list[str],
+    combine: Callable[[DataFrame], DataFrame],
+    batch_id: str | None = None,
+    buckets: int = 64,
+    bucket_keys: list[str] | None = None,
+) -> bool:
+    """Merges a batch into the table; returns False when the batch was applied before.
+
+    `combine` receives old and new rows together (same columns) and returns one
+    row per key; it must be associative and idempotent, e.g. max_by/min/max.
+    `bucket_keys` (default: keys) decides which rows share a bucket; it must be
+    a subset of keys.
+    """
+    bucket_keys = bucket_keys or keys
+    if batch_id is not None and batch_id in applied_batches(spark, table):
+        return False
+    checkpoint_dir(spark)
+    data = f"{table}/data"
+    new = batch.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    touched = new.select(BUCKET).distinct()
+    if exists(spark, data):
+        old = spark.read.parquet(data).join(touched, BUCKET, "left_semi")
+        rows = old.unionByName(new)
+    else:
+        rows = new
+    merged = combine(rows.drop(BUCKET))
+    merged = merged.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(data)
+    )
+    if batch_id is not None:
+        record_batch(spark, table, batch_id)
+    return True

@@ -34,9 +34,14 @@ INGEST_COLUMNS = [
 ]
 
 
+LINE_COLUMNS = ["feed_file", "line_no", "line", "snapshot_date"]
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (feed_file, line_no); equal keys are re-delivered copies."""
-    return lines.dropDuplicates(["feed_file", "line_no"])
+    """One row per (feed_file, line_no). Rows with equal keys are re-delivered
+    copies, equal in every column, so a hash distinct over the line columns
+    removes them without sorting the binary lines."""
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def latin1_files(lines: DataFrame) -> DataFrame:
@@ -45,10 +50,12 @@ def latin1_files(lines: DataFrame) -> DataFrame:
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with the file's encoding decision and their CR-free text."""
-    lines = distinct_lines(lines)
+    """Distinct lines with the file's encoding decision and their CR-free text.
+    The decision is an idempotent OR, so copies do not change it and it is
+    taken from the raw lines with a map-side partial aggregate."""
     return (
-        lines.join(latin1_files(lines), "feed_file")
+        distinct_lines(lines)
+        .join(latin1_files(lines), "feed_file")
         .withColumn("text", delete_cr(decode_feed("line", "latin1")))
     )
 
@@ -117,4 +124,4 @@ def current_registry(lines: DataFrame) -> DataFrame:
 
 def fallback_report(lines: DataFrame) -> DataFrame:
     """Files decoded as ISO-8859-1 because they hold bytes undefined in windows-1252."""
-    return latin1_files(distinct_lines(lines)).filter("latin1").select("feed_file")
+    return latin1_files(lines).filter("latin1").select("feed_file")
