@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from curalink.plans import candidates, curation, incremental, mention_audits, registry_audits, reports, sketches, studies
+from curalink.plans import candidates, curation, incremental, learning, mention_audits, registry_audits, reports, sketches, studies
 from curalink.streaming import streams
 
 JOBS = {
@@ -70,4 +70,7 @@ JOBS = {
     "mention_count_stream": streams.mention_count_stream,
     "study_docs_stream": streams.study_docs_stream,
     "cid_reply_stream": streams.cid_reply_stream,
+    "non_drug_token_classifier": learning.non_drug_token_classifier,
+    "compound_name_matcher": learning.compound_name_matcher,
+    "ignore_reason_predictor": learning.ignore_reason_predictor,
 }

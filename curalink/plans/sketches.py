@@ -66,11 +66,16 @@ def minhash_signatures(shingled: DataFrame, hashes: int = BANDS * ROWS) -> DataF
 
 
 def near_duplicate_pairs(docs: DataFrame, key: str, text: str, threshold: float = SIMILARITY) -> DataFrame:
-    """(a, b, jaccard) for different keys whose shingle sets have Jaccard >=
-    threshold. Candidates share a whole MinHash band (an equi-join on band
-    hash); each candidate's exact Jaccard is then computed."""
+    """(a, b, jaccard) for different keys whose title shingle sets have Jaccard >= threshold."""
     words = docs.select(F.col(key).alias("k"), title_words(F.col(text)).alias("w"))
     shingled = words.select("k", title_shingles(F.col("w")).alias("sh")).filter(F.col("sh").isNotNull())
+    return similar_pairs(shingled, threshold)
+
+
+def similar_pairs(shingled: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, jaccard) for keys a < b of (k, sh) rows whose shingle sets have
+    Jaccard >= threshold. Candidates share a whole MinHash band (an equi-join on
+    band hash); each candidate's exact Jaccard is then computed."""
     signed = minhash_signatures(shingled)
     bands = signed.select(
         "k",
