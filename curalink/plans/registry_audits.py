@@ -125,9 +125,13 @@ def registry_column_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed_file",
         F.posexplode(F.transform("names", lambda n: F.decode(F.encode(n, "ISO-8859-1"), "UTF-8"))).alias("pos", "column_name"),
     )
-    return names.join(per_col, ["feed_file", "pos"]).select(
-        "feed_file", "column_name", "cells", "invalid_cells", (F.col("invalid_cells") == 0).alias("utf8")
+    counted = names.join(per_col, ["feed_file", "pos"], "left").select(
+        "feed_file",
+        "column_name",
+        F.coalesce("cells", F.lit(0)).alias("cells"),
+        F.coalesce("invalid_cells", F.lit(0)).alias("invalid_cells"),
     )
+    return counted.withColumn("utf8", F.col("invalid_cells") == 0)
 
 
 def quarantine_reasons(rows: DataFrame) -> DataFrame:

@@ -126,11 +126,9 @@ SEARCH_TEXT_COLUMNS = [c for c in VIEW_COLUMNS if c not in ("export_file", "line
 
 
 def search_text(view: DataFrame) -> F.Column:
-    """Lower-cased text of a view row: its text columns (references as label and
-    key text) joined by single spaces, nulls left out."""
-    refs = F.array_join(F.transform("references", lambda r: F.concat_ws(" ", r["label"], r["key"])), " ")
-    refs = F.when(F.size("references") > 0, refs)
-    return F.lower(F.concat_ws(" ", *[F.col(c) for c in SEARCH_TEXT_COLUMNS], refs))
+    """Lower-cased text of a view row: its text columns joined by single
+    spaces, nulls left out."""
+    return F.lower(F.concat_ws(" ", *[F.col(c) for c in SEARCH_TEXT_COLUMNS]))
 
 
 def search_rows(view: DataFrame, query: str) -> DataFrame:
