@@ -16,6 +16,7 @@ JOBS = {
     "registry_column_encodings": registry_audits.registry_column_encodings,
     "registry_row_quarantine": registry_audits.registry_row_quarantine,
     "registry_snapshot_diff": registry_audits.registry_snapshot_diff,
+    "registry_trial_history": registry_audits.registry_trial_history,
     "trial_mentions": mention_audits.trial_mentions,
     "compound_synonyms": mention_audits.compound_synonyms,
     "resolved_mentions": mention_audits.resolved_mentions,

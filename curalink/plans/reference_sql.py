@@ -381,6 +381,31 @@ SELECT export_file, line_no, pos::INTEGER AS pos,
        CASE WHEN contains(refs[pos + 1], 'PMID:') THEN lower(refs[pos + 1]) ELSE refs[pos + 1] END AS key
 FROM (SELECT *, unnest(range(len(refs))) AS pos FROM items)"""
 
+REGISTRY_TRIAL_HISTORY_SQL = f"""WITH {REGISTRY_STAGES},
+vals AS (
+  SELECT snapshot_date, trial_id,
+         max_by({{'ID': "ID", 'Title': "Title", 'Drugs': "Drugs", 'Type': "Type", 'Ctl': "Ctl", 'MA': "MA"}},
+                {{'f': feed_file, 'l': line_no}}) AS v
+  FROM registry WHERE trial_id IS NOT NULL GROUP BY 1, 2
+),
+dates AS (SELECT snapshot_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date
+          FROM (SELECT DISTINCT snapshot_date FROM vals)),
+marked AS (
+  SELECT v.*, d.next_date,
+         lag(v.v) OVER w AS prev_v, lag(d.next_date) OVER w AS prev_next
+  FROM vals v JOIN dates d USING (snapshot_date)
+  WINDOW w AS (PARTITION BY trial_id ORDER BY snapshot_date)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN prev_v IS NULL OR prev_v IS DISTINCT FROM v OR prev_next IS DISTINCT FROM snapshot_date
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY trial_id ORDER BY snapshot_date) AS run
+  FROM marked
+)
+SELECT trial_id, min(snapshot_date) AS valid_from, arg_max_null(next_date, snapshot_date) AS valid_to,
+       first(v.ID) AS "ID", first(v.Title) AS "Title", first(v.Drugs) AS "Drugs", first(v.Type) AS "Type",
+       first(v.Ctl) AS "Ctl", first(v.MA) AS "MA"
+FROM runs GROUP BY trial_id, run"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "registry_ingest": REGISTRY_INGEST_SQL,
@@ -418,4 +443,5 @@ REFERENCE_SQL = {
     "provider_links": PROVIDER_LINKS_SQL,
     "affinity_measurements": AFFINITY_MEASUREMENTS_SQL,
     "citation_labels": CITATION_LABELS_SQL,
+    "registry_trial_history": REGISTRY_TRIAL_HISTORY_SQL,
 }

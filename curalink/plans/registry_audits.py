@@ -220,3 +220,37 @@ def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("change") == "changed", changed).otherwise(empty).alias("changed_columns"),
         )
     )
+
+
+def registry_trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trial, one row per run of snapshots with unchanged values (ID,
+    Title, Drugs, Type, Ctl, MA): valid_from is the first snapshot of the run,
+    valid_to the first later snapshot with other values or without the trial
+    (null while current). The window is partitioned by trial, so each task
+    holds one trial's snapshots only."""
+    values = snapshot_values(inputs.registry(spark, data_dir))
+    dates = values.select("snapshot_date").distinct()
+    # One row per snapshot date: the list of dates is tiny next to the data.
+    next_date = dates.select(
+        "snapshot_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("_next_date")
+    )
+    by_trial = Window.partitionBy("trial_id").orderBy("snapshot_date")
+    marked = (
+        values.join(next_date, "snapshot_date")
+        .withColumn("_prev_v", F.lag("v").over(by_trial))
+        .withColumn("_prev_next", F.lag("_next_date").over(by_trial))
+        .withColumn(
+            "_starts",
+            F.col("_prev_v").isNull()
+            | ~F.col("_prev_v").eqNullSafe(F.col("v"))
+            | ~F.col("_prev_next").eqNullSafe(F.col("snapshot_date")),
+        )
+        .withColumn("_run", F.sum(F.col("_starts").cast("int")).over(by_trial))
+    )
+    runs = marked.groupBy("trial_id", "_run").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max("snapshot_date").alias("_last"),
+        F.max_by("_next_date", "snapshot_date").alias("valid_to"),
+        F.first("v").alias("v"),
+    )
+    return runs.select("trial_id", "valid_from", "valid_to", *[F.col(f"v.{c}").alias(c) for c in TRACKED_COLUMNS])
