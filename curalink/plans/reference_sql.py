@@ -406,6 +406,175 @@ SELECT trial_id, min(snapshot_date) AS valid_from, arg_max_null(next_date, snaps
        first(v.Ctl) AS "Ctl", first(v.MA) AS "MA"
 FROM runs GROUP BY trial_id, run"""
 
+
+REGISTRY_SNAPSHOT_MERGE_SQL = f"""WITH {REGISTRY_STAGES},
+per_trial AS (
+  SELECT trial_id,
+         max_by({{'ID': "ID", 'Title': "Title", 'Drugs': "Drugs", 'Type': "Type", 'Ctl': "Ctl", 'MA': "MA",
+                  'url': trial_url}}, {{'d': snapshot_date, 'f': feed_file, 'l': line_no}}) AS v,
+         min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen
+  FROM registry WHERE trial_id IS NOT NULL GROUP BY trial_id
+)
+SELECT trial_id, v.ID AS "ID", v.Title AS "Title", v.Drugs AS "Drugs", v.Type AS "Type", v.Ctl AS "Ctl", v.MA AS "MA",
+       v.url AS trial_url, first_seen, last_seen, last_seen = (SELECT max(last_seen) FROM per_trial) AS active
+FROM per_trial"""
+
+EMPTY_REGISTRY_COLUMNS_SQL = f"""WITH {REGISTRY_STAGES},
+parsed AS (
+  SELECT t.feed_file, t.line_no, t.text,
+         list_transform(string_split(t.text, chr(9)), lambda f: CASE WHEN f IN {_NA} THEN NULL ELSE f END) AS fl
+  FROM reg_text t
+),
+cols AS (SELECT unnest(['ID', 'Title', 'Drugs', 'Type', 'Ctl', 'MA', 'Notes']) AS column_name,
+                unnest(range(1, 8)) AS i)
+SELECT p.feed_file, c.column_name,
+       count(*) FILTER (WHERE p.line_no <> 1 AND p.text <> '' AND CASE WHEN c.i IN (5, 6) THEN p.fl[c.i] IN ('Y', 'N')
+                                                                  ELSE p.fl[c.i] IS NOT NULL END) AS non_null,
+       count(*) FILTER (WHERE p.line_no <> 1 AND p.text <> '' AND CASE WHEN c.i IN (5, 6) THEN p.fl[c.i] IN ('Y', 'N')
+                                                                  ELSE p.fl[c.i] IS NOT NULL END) = 0 AS dropped
+FROM parsed p, cols c GROUP BY p.feed_file, c.column_name"""
+
+REGISTRY_ROW_QUARANTINE_SQL = f"""WITH {REGISTRY_STAGES},
+rows AS (
+  SELECT f.feed_file, f.line_no, f.text, f.fl, r."ID", r."Drugs", r.trial_url,
+         min(f.line_no) OVER (PARTITION BY f.feed_file, f.text) AS first_line
+  FROM reg_fields f JOIN registry r USING (feed_file, line_no)
+),
+reasons AS (
+  SELECT feed_file, line_no, unnest(list_filter([
+    CASE WHEN len(fl) < 7 THEN 'short_line' END,
+    CASE WHEN "ID" IS NULL THEN 'no_trial_id' END,
+    CASE WHEN "ID" IS NOT NULL AND trial_url IS NULL THEN 'no_url' END,
+    CASE WHEN (fl[5] IS NOT NULL AND fl[5] NOT IN ('Y', 'N')) OR (fl[6] IS NOT NULL AND fl[6] NOT IN ('Y', 'N'))
+         THEN 'bad_flag' END,
+    CASE WHEN "Drugs" IS NULL THEN 'no_drugs' END,
+    CASE WHEN line_no > first_line THEN 'repeated_line' END], lambda x: x IS NOT NULL)) AS reason
+  FROM rows
+)
+SELECT feed_file, line_no, reason FROM reasons"""
+
+REGISTRY_SNAPSHOT_DIFF_SQL = f"""WITH {REGISTRY_STAGES},
+vals AS (
+  SELECT snapshot_date, trial_id,
+         max_by({{'ID': "ID", 'Title': "Title", 'Drugs': "Drugs", 'Type': "Type", 'Ctl': "Ctl", 'MA': "MA"}},
+                {{'f': feed_file, 'l': line_no}}) AS v
+  FROM registry WHERE trial_id IS NOT NULL GROUP BY 1, 2
+),
+steps AS (
+  SELECT snapshot_date AS from_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS to_date
+  FROM (SELECT DISTINCT snapshot_date FROM vals)
+),
+old AS (SELECT s.from_date, s.to_date, v.trial_id, v.v FROM vals v JOIN steps s ON v.snapshot_date = s.from_date
+        WHERE s.to_date IS NOT NULL),
+new AS (SELECT s.from_date, s.to_date, v.trial_id, v.v FROM vals v JOIN steps s ON v.snapshot_date = s.to_date),
+both_sides AS (
+  SELECT coalesce(o.from_date, n.from_date) AS from_date, coalesce(o.to_date, n.to_date) AS to_date,
+         coalesce(o.trial_id, n.trial_id) AS trial_id, o.v AS ov, n.v AS nv
+  FROM old o FULL OUTER JOIN new n ON o.from_date = n.from_date AND o.to_date = n.to_date AND o.trial_id = n.trial_id
+),
+changes AS (
+  SELECT *, list_filter([
+      CASE WHEN ov.ID IS DISTINCT FROM nv.ID THEN 'ID' END,
+      CASE WHEN ov.Title IS DISTINCT FROM nv.Title THEN 'Title' END,
+      CASE WHEN ov.Drugs IS DISTINCT FROM nv.Drugs THEN 'Drugs' END,
+      CASE WHEN ov.Type IS DISTINCT FROM nv.Type THEN 'Type' END,
+      CASE WHEN ov.Ctl IS DISTINCT FROM nv.Ctl THEN 'Ctl' END,
+      CASE WHEN ov.MA IS DISTINCT FROM nv.MA THEN 'MA' END], lambda x: x IS NOT NULL) AS cols
+  FROM both_sides
+)
+SELECT from_date, to_date, trial_id,
+       CASE WHEN ov IS NULL THEN 'added' WHEN nv IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN ov IS NULL OR nv IS NULL THEN []::VARCHAR[] ELSE cols END AS changed_columns
+FROM changes WHERE ov IS NULL OR nv IS NULL OR len(cols) > 0"""
+
+TOP_CASE_GROUP_COUNTS_SQL = f"""{CURRENT_LINKING},
+tops AS (
+  SELECT lower(drug) AS lower_name, count(DISTINCT drug) AS spellings FROM cur_mentions GROUP BY 1
+  HAVING count(DISTINCT drug) > 1 ORDER BY spellings DESC, lower_name LIMIT 1
+),
+rows AS (
+  SELECT f.drug, r."ID", r."Title", r."Type", r."Ctl", r."MA", r.trial_url
+  FROM cur_fixed f JOIN current_registry r USING (feed_file, line_no)
+  WHERE NOT starts_with(f.drug, 'ND:') AND lower(f.drug) IN (SELECT lower_name FROM tops)
+)
+SELECT drug, count(*) AS "rows", count("ID") AS "ID", count("Title") AS "Title", count("Type") AS "Type",
+       count("Ctl") AS "Ctl", count("MA") AS "MA", count(trial_url) AS trial_url
+FROM rows GROUP BY drug"""
+
+CATALOG_ROW_QUARANTINE_SQL = f"""WITH {CATALOG_STAGES},
+rows AS (
+  SELECT c.*, len(r.fields) AS field_count, len(r.names) AS header_count,
+         count(*) OVER (PARTITION BY lower(c.compound_name)) AS same_name
+  FROM catalog c JOIN cat_records r USING (export_file, line_no)
+)
+SELECT export_file, line_no, reason FROM (
+  SELECT export_file, line_no, unnest(list_filter([
+    CASE WHEN compound_name IS NULL THEN 'no_name' END,
+    CASE WHEN compound_name IS NOT NULL AND same_name > 1 THEN 'duplicate_name' END,
+    CASE WHEN field_count <> header_count THEN 'field_count' END,
+    CASE WHEN pubchem IS NOT NULL AND NOT regexp_full_match(pubchem, '[0-9]+') THEN 'bad_pubchem' END],
+    lambda x: x IS NOT NULL)) AS reason
+  FROM rows)"""
+
+CORRECTION_SUGGESTIONS_SQL = f"""{CURRENT_LINKING},{_MISSING}
+SELECT DISTINCT r."Drugs", s.compound_name, s.synonym, levenshtein(lower(r."Drugs"), s.synonym)::INTEGER AS distance
+FROM missing_report r, compound_synonyms s
+WHERE r."Drugs" <> '' AND levenshtein(lower(r."Drugs"), s.synonym) BETWEEN 1 AND 2"""
+
+_MISSING_FOR = """
+{p}registry AS (
+  SELECT * FROM registry WHERE snapshot_date = (
+    SELECT snapshot_date FROM (SELECT DISTINCT snapshot_date FROM trial_feed_lines) ORDER BY snapshot_date DESC
+    LIMIT 1 OFFSET {offset})
+),
+{p}tok AS (
+  SELECT unnest(regexp_split_to_array("Drugs", ',{ws}*')) AS token FROM {p}registry WHERE "Drugs" IS NOT NULL
+),
+{p}names AS (
+  SELECT DISTINCT coalesce(s."right", t.token) AS "Drugs" FROM {p}tok t LEFT JOIN spelling_fixes s ON t.token = s.wrong
+  WHERE NOT starts_with(coalesce(s."right", t.token), 'ND:')
+    AND lower(coalesce(s."right", t.token)) NOT IN (SELECT synonym FROM compound_synonyms)
+    AND coalesce(s."right", t.token) NOT IN (SELECT "Drugs" FROM ignore_list)
+)"""
+
+MISSING_QUEUE_DELTA_SQL = f"""WITH {REGISTRY_STAGES},{CATALOG_STAGES},{LIST_STAGES},
+{_MISSING_FOR.format(p="n_", offset=0, ws=_WS)},
+{_MISSING_FOR.format(p="o_", offset=1, ws=_WS)}
+SELECT coalesce(n."Drugs", o."Drugs") AS "Drugs", CASE WHEN n."Drugs" IS NOT NULL THEN 'new' ELSE 'gone' END AS change
+FROM n_names n FULL OUTER JOIN o_names o ON n."Drugs" = o."Drugs"
+WHERE n."Drugs" IS NULL OR o."Drugs" IS NULL"""
+
+_CANDIDATE_VIEW_ROWS = f"""
+cands AS ({_CANDIDATE_SELECT.replace("SELECT c.export_file", "SELECT c.export_file", 1)}),
+view AS (
+  SELECT export_file, line_no, compound_name AS chemical_name,
+         CASE WHEN pubchem <> '' THEN 'https://pubchem.ncbi.nlm.nih.gov/image/imgsrv.fcgi?cid=' || pubchem END AS structure_url,
+         CASE WHEN clinical_name IS NULL OR clinical_name IN ('', '-') THEN compound_name ELSE clinical_name END AS clinical_name,
+         clinical_provider, drug_status, pubchem AS identifier,
+         CASE WHEN pubchem <> '' THEN 'https://pubchem.ncbi.nlm.nih.gov/compound/' || pubchem END AS identifier_url,
+         other_names AS other_clinical_names, human_target, viral_bait, mechanism, trials_html AS covid_trials,
+         affinity_type, affinity_nm
+  FROM cands
+)"""
+
+CANDIDATE_PAGE_SQL = f"""{CURRENT_LINKING},
+trials AS (
+  SELECT drug AS key, string_agg("ID", ', ' ORDER BY feed_file, line_no, pos, compound_name) AS trials_html
+  FROM cur_resolved WHERE "ID" IS NOT NULL GROUP BY drug
+),{_CANDIDATE_VIEW_ROWS}
+SELECT (row_number() OVER (ORDER BY lower(drug_status) NULLS LAST, export_file, line_no) - 1)::INTEGER AS pos,
+       export_file, line_no, chemical_name, drug_status
+FROM view ORDER BY lower(drug_status) NULLS LAST, export_file, line_no LIMIT 25"""
+
+CODE_LIST_COVERAGE_SQL = f"""WITH {REGISTRY_STAGES},
+codes AS ({CODE_LIST_INGEST_SQL})
+SELECT c.trial_code,
+       (SELECT count(*) FROM study_docs d WHERE d.trial_id = c.trial_code) AS responses,
+       coalesce((SELECT bool_or(d.http_status = 200 AND json_valid(d.body)) FROM study_docs d
+                 WHERE d.trial_id = c.trial_code), false) AS usable,
+       c.trial_code IN (SELECT trial_id FROM current_registry WHERE trial_id IS NOT NULL) AS in_registry
+FROM (SELECT DISTINCT trial_code FROM codes) c"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "registry_ingest": REGISTRY_INGEST_SQL,
@@ -444,4 +613,18 @@ REFERENCE_SQL = {
     "affinity_measurements": AFFINITY_MEASUREMENTS_SQL,
     "citation_labels": CITATION_LABELS_SQL,
     "registry_trial_history": REGISTRY_TRIAL_HISTORY_SQL,
+    "registry_snapshot_merge": REGISTRY_SNAPSHOT_MERGE_SQL,
+    "registry_feed_stream": REGISTRY_SNAPSHOT_MERGE_SQL,
+    "candidate_table_merge": CANDIDATE_TABLE_SQL,
+    "mention_count_stream": COMPOUND_TRIAL_COUNTS_BY_SNAPSHOT_SQL,
+    "cid_reply_stream": CID_LOOKUP_TABLE_SQL,
+    "empty_registry_columns": EMPTY_REGISTRY_COLUMNS_SQL,
+    "registry_row_quarantine": REGISTRY_ROW_QUARANTINE_SQL,
+    "registry_snapshot_diff": REGISTRY_SNAPSHOT_DIFF_SQL,
+    "top_case_group_counts": TOP_CASE_GROUP_COUNTS_SQL,
+    "catalog_row_quarantine": CATALOG_ROW_QUARANTINE_SQL,
+    "correction_suggestions": CORRECTION_SUGGESTIONS_SQL,
+    "missing_queue_delta": MISSING_QUEUE_DELTA_SQL,
+    "candidate_page": CANDIDATE_PAGE_SQL,
+    "code_list_coverage": CODE_LIST_COVERAGE_SQL,
 }
