@@ -155,17 +155,26 @@ class FeedState:
 
     def decode_batch(self, batch: DataFrame, epoch: int) -> DataFrame:
         """Parsed rows of this epoch's new lines plus re-decoded lines of files
-        whose fallback flag turned on in this epoch, with column `epoch`."""
+        whose fallback flag turned on in this epoch, with column `epoch`.
+
+        Staged lines are stored partitioned by feed file, and only the files
+        present in the batch are read back (a re-delivered row belongs to one
+        of them), so a batch costs its own files, not the whole feed."""
         spark = self.spark
         lines = distinct_lines(batch)
+        # File names of this batch (metadata, one per feed file) prune the staged partitions.
+        names = [r["feed_file"] for r in lines.select("feed_file").distinct().collect()]
+        earlier = None
         if exists(spark, self.lines):
-            earlier = spark.read.parquet(self.lines).filter(F.col("epoch") < epoch)
+            staged = spark.read.parquet(self.lines).filter(F.col("feed_file").isin(names))
+            earlier = staged.filter(F.col("epoch") < epoch)
             lines = lines.join(earlier.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-        else:
-            earlier = None
         lines = lines.withColumn("epoch", F.lit(epoch)).checkpoint(eager=True)
-        if not (exists(spark, self.lines) and spark.read.parquet(self.lines).filter(F.col("epoch") == epoch).limit(1).count()):
-            lines.write.mode("append").parquet(self.lines)
+        already = exists(spark, self.lines) and (
+            spark.read.parquet(self.lines).filter(F.col("epoch") == epoch).limit(1).count() > 0
+        )
+        if not already:
+            lines.write.mode("append").partitionBy("feed_file").parquet(self.lines)
 
         seen = lines.groupBy("feed_file").agg(
             F.when(F.bool_or(has_cp1252_undefined("line")), F.lit(epoch)).alias("first_latin1")
@@ -173,7 +182,7 @@ class FeedState:
         merge_batch(spark, self.flags, seen, ["feed_file"],
                     lambda rows: rows.groupBy("feed_file").agg(F.min("first_latin1").alias("first_latin1")),
                     batch_id=f"epoch-{epoch}")
-        flags = read_table(spark, self.flags).select(
+        flags = read_table(spark, self.flags).filter(F.col("feed_file").isin(names)).select(
             "feed_file", (F.col("first_latin1").isNotNull() & (F.col("first_latin1") <= epoch)).alias("latin1"),
             (F.col("first_latin1") == epoch).alias("_turned_on"),
         )
