@@ -26,11 +26,21 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def marker_set(markers: list[str]) -> Column:
+    """The empty string and the markers as one array literal (a single
+    expression, cheap to build and reuse)."""
+    return F.expr("array(" + ", ".join(_sql_string(m) for m in ["", *markers]) + ")")
+
+
 def null_if_missing(c: Column | str, markers: list[str] | None = None) -> Column:
     """Null for the empty field and for whole-value missing markers."""
     c = col_of(c)
-    markers = MISSING_MARKERS if markers is None else markers
-    return F.when((c == "") | c.isin(markers), F.lit(None).cast("string")).otherwise(c)
+    found = F.array_contains(marker_set(MISSING_MARKERS if markers is None else markers), c)
+    return F.when(found, F.lit(None).cast("string")).otherwise(c)
 
 
 def delete_cr(c: Column | str) -> Column:
