@@ -13,7 +13,6 @@ from curalink import tables
 from curalink.operators.linking import exclude_names, lookup_cids, resolve_mentions, trial_mentions
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
-from curalink.plans.candidates import candidate_table as build_candidate_table
 from curalink.plans.candidates import write_candidate_table
 from curalink.sources.registry import registry_ingest, snapshot_lines
 from curalink.sources.responses import DEFINITE_STATUSES
@@ -181,14 +180,20 @@ def correction_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curation_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The refresh run: builds the candidate table and the missing-compound
-    report from the same resolved mentions and writes both; returns one row
-    per written output with its row count, read back from the files."""
-    from curalink.session import state_dir
+    """The refresh run: resolves the current registry once (saved with a
+    reliable checkpoint), builds the candidate table and the missing-compound
+    report from those same rows and writes both; returns one row per written
+    output with its row count, read back from the files."""
+    from curalink.plans.candidates import exact_trials, shape_candidates
+    from curalink.session import checkpoint_dir, state_dir
 
     out_dir = out_dir or state_dir(spark, "curation_refresh")
-    write_candidate_table(build_candidate_table(spark, data_dir), f"{out_dir}/candidates")
-    write_missing_report(missing_compounds(spark, data_dir), f"{out_dir}/missing")
+    checkpoint_dir(spark)
+    resolved = inputs.resolved(spark, data_dir).checkpoint(eager=True)
+    catalog = inputs.catalog(spark, data_dir)
+    write_candidate_table(shape_candidates(catalog, exact_trials(resolved, catalog)), f"{out_dir}/candidates")
+    queue = with_pubchem(missing_names(resolved, inputs.ignored(spark, data_dir)), inputs.cid_lookup(spark, data_dir))
+    write_missing_report(dense_positions(queue, [F.asc("Drugs")]).select("Drugs", "Pubchem", "rank"), f"{out_dir}/missing")
     reader = spark.read.options(sep="\t", header="true")
     candidates = reader.csv(f"{out_dir}/candidates").select(F.lit("candidates").alias("output"))
     missing = reader.csv(f"{out_dir}/missing").select(F.lit("missing").alias("output"))

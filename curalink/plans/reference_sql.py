@@ -425,14 +425,18 @@ parsed AS (
          list_transform(string_split(t.text, chr(9)), lambda f: CASE WHEN f IN {_NA} THEN NULL ELSE f END) AS fl
   FROM reg_text t
 ),
-cols AS (SELECT unnest(['ID', 'Title', 'Drugs', 'Type', 'Ctl', 'MA', 'Notes']) AS column_name,
-                unnest(range(1, 8)) AS i)
-SELECT p.feed_file, c.column_name,
-       count(*) FILTER (WHERE p.line_no <> 1 AND p.text <> '' AND CASE WHEN c.i IN (5, 6) THEN p.fl[c.i] IN ('Y', 'N')
-                                                                  ELSE p.fl[c.i] IS NOT NULL END) AS non_null,
-       count(*) FILTER (WHERE p.line_no <> 1 AND p.text <> '' AND CASE WHEN c.i IN (5, 6) THEN p.fl[c.i] IN ('Y', 'N')
-                                                                  ELSE p.fl[c.i] IS NOT NULL END) = 0 AS dropped
-FROM parsed p, cols c GROUP BY p.feed_file, c.column_name"""
+cells AS (
+  SELECT feed_file, line_no, text, fl,
+         unnest(['ID', 'Title', 'Drugs', 'Type', 'Ctl', 'MA', 'Notes']) AS column_name, unnest(range(1, 8)) AS i
+  FROM parsed
+),
+filled AS (
+  SELECT feed_file, column_name,
+         count(*) FILTER (WHERE line_no <> 1 AND text <> '' AND CASE WHEN i IN (5, 6) THEN fl[i] IN ('Y', 'N')
+                                                            ELSE fl[i] IS NOT NULL END) AS non_null
+  FROM cells GROUP BY feed_file, column_name
+)
+SELECT feed_file, column_name, non_null, non_null = 0 AS dropped FROM filled"""
 
 REGISTRY_ROW_QUARANTINE_SQL = f"""WITH {REGISTRY_STAGES},
 rows AS (
