@@ -579,6 +579,92 @@ SELECT c.trial_code,
        c.trial_code IN (SELECT trial_id FROM current_registry WHERE trial_id IS NOT NULL) AS in_registry
 FROM (SELECT DISTINCT trial_code FROM codes) c"""
 
+
+_AFFINITY = (
+    "array_to_string(list_transform(range(len(vals)), lambda i: "
+    "replace(replace(replace(coalesce(types[i + 1], types[1], ''), '50', '<sub>50</sub>'), 'Ki', 'K<sub>i</sub>'), "
+    "'KD', 'K<sub>D</sub>') || ' = ' || vals[i + 1]), '<br/>')"
+)
+
+_TRIALS_BY_DRUG = """
+trials AS (
+  SELECT drug AS key, string_agg("ID", ', ' ORDER BY feed_file, line_no, pos, compound_name) AS trials_html
+  FROM cur_resolved WHERE "ID" IS NOT NULL GROUP BY drug
+),"""
+
+CANDIDATE_VIEW_SQL = f"""{CURRENT_LINKING},{_TRIALS_BY_DRUG}{_CANDIDATE_VIEW_ROWS},
+lists AS (
+  SELECT v.*,
+         {_SPLIT_TRAILING.format(c="v.affinity_type", sep=", ", lit=", ")} AS types,
+         {_SPLIT_TRAILING.format(c="v.affinity_nm", sep=", ", lit=", ")} AS vals,
+         {_SPLIT_TRAILING.format(c='replace(c."references", \', \', \',\')', sep=",", lit=",")} AS refs
+  FROM view v JOIN cands c USING (export_file, line_no)
+)
+SELECT export_file, line_no, chemical_name, structure_url, clinical_name, clinical_provider, drug_status, identifier,
+       identifier_url, other_clinical_names, {_AFFINITY} AS affinity, human_target, viral_bait, mechanism, covid_trials,
+       list_transform(refs, lambda x: {{'label': x, 'key': CASE WHEN contains(x, 'PMID:') THEN lower(x) ELSE x END}})
+         AS "references"
+FROM lists"""
+
+CANDIDATE_SEARCH_SQL = f"""{CURRENT_LINKING},{_TRIALS_BY_DRUG}{_CANDIDATE_VIEW_ROWS},
+lists AS (
+  SELECT v.*, {_SPLIT_TRAILING.format(c="v.affinity_type", sep=", ", lit=", ")} AS types,
+         {_SPLIT_TRAILING.format(c="v.affinity_nm", sep=", ", lit=", ")} AS vals
+  FROM view v
+),
+texts AS (
+  SELECT export_file, line_no, chemical_name,
+         lower(concat_ws(' ', chemical_name, structure_url, clinical_name, clinical_provider, drug_status, identifier,
+                         identifier_url, other_clinical_names, {_AFFINITY}, human_target, viral_bait, mechanism,
+                         covid_trials)) AS t
+  FROM lists
+)
+SELECT export_file, line_no, chemical_name FROM texts WHERE contains(t, 'covid') AND contains(t, 'approved')"""
+
+_HTML_COLUMNS = ["export_file", "line_no", *[x for x in CATALOG_COLUMNS if x != "page"], "trials_html"]
+_ESC = ("replace(replace(replace(replace(replace(coalesce(CAST({c} AS VARCHAR), ''), '&', '&amp;'), '<', '&lt;'), "
+        "'>', '&gt;'), '\"', '&quot;'), chr(39), '&#39;')")
+_HEADER_HTML = "'<tr>" + "".join(f"<th>{c}</th>" for c in _HTML_COLUMNS) + "</tr>'"
+_ROW_HTML = "'<tr>' || " + " || ".join(
+    "'<td>' || " + (_ESC.format(c=f'"{c}"') if c != "trials_html" else "coalesce(trials_html, '')") + " || '</td>'"
+    for c in _HTML_COLUMNS
+) + " || '</tr>'"
+
+CANDIDATE_HTML_ROWS_SQL = f"""{CURRENT_LINKING},{_TRIALS_BY_DRUG}
+cands AS ({_CANDIDATE_SELECT})
+SELECT NULL::VARCHAR AS export_file, 0::BIGINT AS line_no, {_HEADER_HTML} AS html
+UNION ALL
+SELECT export_file, line_no, {_ROW_HTML} AS html FROM cands"""
+
+_CELL_BYTES = "from_hex(array_to_string(list_transform(string_split(c, ''), lambda ch: printf('%02X', ord(ch))), ''))"
+
+REGISTRY_COLUMN_ENCODINGS_SQL = f"""WITH {REGISTRY_STAGES},
+latin AS (
+  SELECT feed_file, line_no,
+         string_split(regexp_replace(array_to_string(list_transform(b, lambda x: chr(x)), ''), '\\r+$', ''), chr(9)) AS cells
+  FROM reg_bytes
+),
+kept AS (SELECT * FROM latin WHERE len(cells) >= 2),
+valid AS (
+  SELECT feed_file, line_no,
+         list_transform(cells, lambda c: CASE WHEN c = '' THEN true ELSE try(decode({_CELL_BYTES})) IS NOT NULL END) AS ok,
+         list_transform(cells, lambda c: CASE WHEN c = '' THEN '' ELSE try(decode({_CELL_BYTES})) END) AS txt
+  FROM kept
+),
+heads AS (SELECT feed_file, min(line_no) AS header_line FROM valid GROUP BY feed_file),
+names AS (
+  SELECT v.feed_file, unnest(v.txt) AS column_name, unnest(range(len(v.txt))) AS pos
+  FROM valid v JOIN heads h ON v.feed_file = h.feed_file AND v.line_no = h.header_line
+),
+body AS (
+  SELECT v.feed_file, unnest(v.ok) AS ok, unnest(range(len(v.ok))) AS pos
+  FROM valid v JOIN heads h ON v.feed_file = h.feed_file AND v.line_no > h.header_line
+),
+counts AS (SELECT feed_file, pos, count(*) AS cells, count(*) FILTER (WHERE NOT ok) AS invalid_cells FROM body GROUP BY 1, 2)
+SELECT n.feed_file, n.column_name, coalesce(c.cells, 0) AS cells, coalesce(c.invalid_cells, 0) AS invalid_cells,
+       coalesce(c.invalid_cells, 0) = 0 AS utf8
+FROM names n LEFT JOIN counts c USING (feed_file, pos)"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "registry_ingest": REGISTRY_INGEST_SQL,
@@ -631,4 +717,8 @@ REFERENCE_SQL = {
     "missing_queue_delta": MISSING_QUEUE_DELTA_SQL,
     "candidate_page": CANDIDATE_PAGE_SQL,
     "code_list_coverage": CODE_LIST_COVERAGE_SQL,
+    "candidate_view": CANDIDATE_VIEW_SQL,
+    "candidate_search": CANDIDATE_SEARCH_SQL,
+    "candidate_html_rows": CANDIDATE_HTML_ROWS_SQL,
+    "registry_column_encodings": REGISTRY_COLUMN_ENCODINGS_SQL,
 }
