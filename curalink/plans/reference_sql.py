@@ -665,6 +665,26 @@ SELECT n.feed_file, n.column_name, coalesce(c.cells, 0) AS cells, coalesce(c.inv
        coalesce(c.invalid_cells, 0) = 0 AS utf8
 FROM names n LEFT JOIN counts c USING (feed_file, pos)"""
 
+
+ALIAS_GROUPS_SQL = f"""WITH RECURSIVE {CATALOG_STAGES.lstrip()},
+nodes AS (SELECT DISTINCT compound_name AS node FROM compound_synonyms WHERE compound_name IS NOT NULL),
+edges AS (
+  SELECT DISTINCT a.compound_name AS src, b.compound_name AS dst
+  FROM compound_synonyms a JOIN compound_synonyms b ON a.synonym = b.synonym
+  WHERE a.compound_name IS NOT NULL AND b.compound_name IS NOT NULL AND a.compound_name <> b.compound_name
+),
+reach(node, comp) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN edges e ON r.node = e.src
+),
+labels AS (SELECT node, min(comp) AS group_id FROM reach GROUP BY node)
+SELECT node AS compound_name, group_id, count(*) OVER (PARTITION BY group_id) AS size FROM labels"""
+
+APPROX_TOP_DRUGS_SQL = f"""{CURRENT_LINKING}
+SELECT lower(drug) AS drug_key, count(*)::DOUBLE AS mentions FROM cur_mentions GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM cur_mentions)"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "registry_ingest": REGISTRY_INGEST_SQL,
@@ -721,4 +741,6 @@ REFERENCE_SQL = {
     "candidate_search": CANDIDATE_SEARCH_SQL,
     "candidate_html_rows": CANDIDATE_HTML_ROWS_SQL,
     "registry_column_encodings": REGISTRY_COLUMN_ENCODINGS_SQL,
+    "alias_groups": ALIAS_GROUPS_SQL,
+    "approx_top_drugs": APPROX_TOP_DRUGS_SQL,
 }
