@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curalink.functions.display import tag_status
 from curalink.functions.text import join_list
+from curalink.operators.linking import compound_synonyms, resolve_mentions
 from curalink.operators.ordering import ordered_join
 from curalink.plans import inputs
 from curalink.sources.catalog import CATALOG_COLUMNS, HEADER_OF
@@ -55,17 +56,23 @@ def synonym_trials(resolved: DataFrame) -> DataFrame:
     return grouped.withColumnRenamed("compound_name", "_key")
 
 
+def _resolved_against(spark: SparkSession, data_dir: str, catalog: DataFrame) -> DataFrame:
+    """Current mentions resolved against this catalog DataFrame, so one parse
+    of the catalog serves the synonyms and the final join."""
+    return resolve_mentions(inputs.mentions(spark, data_dir), compound_synonyms(catalog))
+
+
 def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: one row per catalog row with the trials listing the compound
     by its exact name."""
     catalog = inputs.catalog(spark, data_dir)
-    return shape_candidates(catalog, exact_trials(inputs.resolved(spark, data_dir), catalog))
+    return shape_candidates(catalog, exact_trials(_resolved_against(spark, data_dir, catalog), catalog))
 
 
 def candidate_table_by_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate table with trials attached through any synonym, each trial once."""
     catalog = inputs.catalog(spark, data_dir)
-    return shape_candidates(catalog, synonym_trials(inputs.resolved(spark, data_dir)))
+    return shape_candidates(catalog, synonym_trials(_resolved_against(spark, data_dir, catalog)))
 
 
 def write_candidate_table(candidates: DataFrame, path: str) -> None:

@@ -187,3 +187,19 @@ def test_snapshot_diff_and_merge(spark, tiny_dir):
     merged = {r.trial_id: r for r in run(spark, tiny_dir, "registry_snapshot_merge")}
     assert merged["NCT09"].active is False and merged["NCT01"].active is True
     assert merged["NCT03"].first_seen == dt.date(2020, 2, 1)
+
+
+def test_catalog_quarantine_reasons(spark):
+    # Made-up catalog export with a duplicate name (other case), a short row and a bad id.
+    folder = tempfile.mkdtemp(prefix="curalink-cat-")
+    lines = [
+        "x,,", "y", ",,,", CATALOG_HEADER,
+        "1,Foo,,,Approved,123,,,,,,,,,,,,",
+        "1,FOO,,,Approved,12a,,,,,,,,,,,,",
+        "1,Bar,,,Approved",
+    ]
+    spark.createDataFrame(
+        [("c.csv", i + 1, line) for i, line in enumerate(lines)], "export_file string, line_no bigint, line string"
+    ).write.parquet(f"{folder}/catalog_lines.parquet")
+    got = sorted((r.line_no, r.reason) for r in JOBS["catalog_row_quarantine"](spark, folder).collect())
+    assert got == [(5, "duplicate_name"), (6, "bad_pubchem"), (6, "duplicate_name"), (7, "field_count")]
