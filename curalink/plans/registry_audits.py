@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curalink.functions.encoding import has_cp1252_undefined, has_non_ascii, is_valid_utf8, latin1_text, utf8_hex
 from curalink.functions.text import contains_any, map_flag
+from curalink.operators.clean import drop_null_columns
 from curalink.operators.ordering import first_rows
 from curalink.plans import inputs
 from curalink.sources.registry import (
@@ -29,11 +30,15 @@ def registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.registry(spark, data_dir)
 
 
-def write_registry(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Writes the parsed registry and the list of files read as ISO-8859-1;
-    returns the fallback report."""
+def write_registry(spark: SparkSession, data_dir: str, out_dir: str, drop_empty: bool = True) -> DataFrame:
+    """Writes the parsed registry (without columns that hold no value, unless
+    drop_empty is off) and the list of files read as ISO-8859-1; returns the
+    fallback report."""
     lines = inputs.feed_lines(spark, data_dir)
-    write_parquet(inputs.registry(spark, data_dir), f"{out_dir}/registry", partition_by=["snapshot_date"])
+    registry = inputs.registry(spark, data_dir)
+    if drop_empty:
+        registry = drop_null_columns(registry, keep=["feed_file", "line_no", "snapshot_date"])
+    write_parquet(registry, f"{out_dir}/registry", partition_by=["snapshot_date"])
     report = fallback_report(lines)
     write_parquet(report, f"{out_dir}/latin1_files")
     return spark.read.parquet(f"{out_dir}/latin1_files")

@@ -61,3 +61,19 @@ def test_interventions_csv_and_html_rows(spark, small_dir):
     reports.write_html_rows(html, f"{base}/html")
     lines = "".join(read_parts(f"{base}/html")).splitlines()
     assert lines[0].startswith("<tr><th>") and len(lines) == html.count()
+
+
+def test_registry_load_drops_empty_columns_and_reports_fallback(spark, small_dir):
+    from curalink.operators.clean import drop_null_columns
+    from curalink.plans import registry_audits
+
+    out = tempfile.mkdtemp(prefix="curalink-load-")
+    report = registry_audits.write_registry(spark, small_dir, out)
+    audit = registry_audits.feed_encoding_audit(spark, small_dir)
+    assert {r.feed_file for r in report.collect()} == {
+        r.feed_file for r in audit.collect() if r.encoding == "ISO-8859-1"
+    }
+    loaded = spark.read.parquet(f"{out}/registry")
+    assert loaded.count() == registry_audits.registry_ingest(spark, small_dir).count()
+    df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "k int, empty string, some string")
+    assert drop_null_columns(df).columns == ["k", "some"]
