@@ -48,10 +48,17 @@ def title_words(title: F.Column) -> F.Column:
 
 def title_shingles(words: F.Column) -> F.Column:
     """Distinct runs of 3 consecutive words; a title of 1-2 words is one
-    shingle; null when there are no words. Takes a words column (not an
-    expression) so the lambda does not recompute it per shingle."""
+    shingle; null when there are no words. Runs come from zipping the word
+    array with itself shifted by one and two, so each element is touched a
+    constant number of times."""
     n = F.size(words)
-    runs = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.array_join(F.slice(words, i + 1, 3), " "))
+    zipped = F.arrays_zip(
+        words.alias("a"),
+        F.slice(words, 2, F.greatest(n - 1, F.lit(0))).alias("b"),
+        F.slice(words, 3, F.greatest(n - 2, F.lit(0))).alias("c"),
+    )
+    full = F.filter(zipped, lambda x: x["c"].isNotNull())
+    runs = F.transform(full, lambda x: F.concat_ws(" ", x["a"], x["b"], x["c"]))
     shingles = F.when(n >= 3, runs).otherwise(F.array(F.array_join(words, " ")))
     return F.when(n > 0, F.array_distinct(shingles))
 
