@@ -28,8 +28,9 @@ from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
 from curalink.plans.curation import missing_compounds
 from curalink.plans.sketches import similar_pairs
+from curalink.session import checkpoint_dir
 
-NGRAM_FEATURES = 1 << 16
+NGRAM_FEATURES = 1 << 14
 CONTEXT_FEATURES = 1 << 10
 HOLDOUT_EVERY = 10
 
@@ -78,13 +79,15 @@ def non_drug_pipeline() -> Pipeline:
         stages=[
             *ngram_stages(),
             VectorAssembler(inputCols=["h2", "h3"], outputCol="features"),
-            LogisticRegression(regParam=0.01, maxIter=100),
+            LogisticRegression(regParam=0.01, maxIter=30),
         ]
     )
 
 
 def train_non_drug(spark: SparkSession, data_dir: str):
-    labelled = with_chars(labelled_tokens(spark, data_dir), "text")
+    checkpoint_dir(spark)
+    # Saved once: fitting, evaluation and scoring then read it instead of re-parsing the registry.
+    labelled = with_chars(labelled_tokens(spark, data_dir), "text").checkpoint(eager=True)
     model = non_drug_pipeline().fit(labelled.filter(~F.col("holdout")))
     return model, labelled
 
@@ -135,14 +138,15 @@ def _with_context(names: DataFrame, context: DataFrame) -> DataFrame:
 
 def ignore_reason_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue name, the most likely ignore reason learned from the ignore list."""
-    context = mention_context(spark, data_dir)
-    train = _with_context(inputs.ignored(spark, data_dir).filter(F.col("Reason").isNotNull()), context)
+    checkpoint_dir(spark)
+    context = mention_context(spark, data_dir).checkpoint(eager=True)
+    train = _with_context(inputs.ignored(spark, data_dir).filter(F.col("Reason").isNotNull()), context).checkpoint(eager=True)
     indexer = StringIndexer(inputCol="Reason", outputCol="label", handleInvalid="skip").fit(train)
     pipeline = Pipeline(
         stages=[
             *ngram_stages(),
             VectorAssembler(inputCols=["h2", "h3", "context"], outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=0.05, maxIter=100),
+            LogisticRegression(family="multinomial", regParam=0.05, maxIter=30),
         ]
     )
     model = pipeline.fit(indexer.transform(train))
