@@ -178,3 +178,15 @@ def test_json_values_roundtrip_text():
     body = json.dumps({"x": [{"InterventionName": "Foo"}, {"InterventionName": "Bar"}]})
     doc, ok = parse_json(body)
     assert find_all(doc, ["InterventionName"]) == {"InterventionName": ["Foo", "Bar"]}
+
+
+def test_typed_byte_table_keeps_invalid_columns_as_bytes(spark):
+    from curalink.sources.raw_tsv import typed_byte_table
+
+    # Made-up lines: the second column carries a lone 0x93 byte, invalid as UTF-8.
+    rows = [("f", 1, bytearray(b"a\tcaf\xc3\xa9\r")), ("f", 2, bytearray(b"b\tq\x93\r")), ("f", 3, bytearray(b"single"))]
+    df = spark.createDataFrame(rows, "feed_file string, line_no bigint, line binary")
+    out = typed_byte_table(df, 2)
+    assert dict(out.dtypes)["c0"] == "string" and dict(out.dtypes)["c1"] == "binary"
+    got = sorted((r.line_no, r.c0, bytes(r.c1)) for r in out.collect())
+    assert got == [(1, "a", "café".encode()), (2, "b", b"q\x93")]
