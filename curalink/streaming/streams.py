@@ -52,10 +52,23 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise RuntimeError(str(query.exception()))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _source(spark: SparkSession, data_dir: str, name: str, source: str | None, pattern: str | None, max_files):
+    """A stream over `source` (files matching pattern), or else over the table
+    itself: the files of its folder, or the single file it is."""
     schema = tables.read_table(spark, data_dir, name).schema
-    folder = source or data_dir
-    return table_stream(spark, folder, pattern or f"{name}.parquet", schema, max_files)
+    if source is not None:
+        return table_stream(spark, source, pattern or "*.parquet", schema, max_files)
+    path = tables.table_path(data_dir, name)
+    if _is_dir(spark, path):
+        return table_stream(spark, path, "*.parquet", schema, max_files)
+    return table_stream(spark, data_dir, f"{name}.parquet", schema, max_files)
 
 
 # Compound-id lookups ---------------------------------------------------------

@@ -203,3 +203,10 @@ def test_catalog_quarantine_reasons(spark):
     ).write.parquet(f"{folder}/catalog_lines.parquet")
     got = sorted((r.line_no, r.reason) for r in JOBS["catalog_row_quarantine"](spark, folder).collect())
     assert got == [(5, "duplicate_name"), (6, "bad_pubchem"), (6, "duplicate_name"), (7, "field_count")]
+
+
+def test_streams_read_folder_tables(spark, tiny_dir):
+    # The tiny tables are folders of part files, as Spark writes them.
+    got = {r.trial_id: r.active for r in run(spark, tiny_dir, "registry_feed_stream")}
+    assert got == {r.trial_id: r.active for r in run(spark, tiny_dir, "registry_snapshot_merge")}
+    assert {r.name_key for r in run(spark, tiny_dir, "cid_reply_stream")} == {"abc", "nd: walk", "foo"}
