@@ -260,11 +260,19 @@ def mention_count_stream(
     pattern: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
     """Per snapshot and compound, distinct trials listing it, kept current as
-    registry lines arrive (late files update their own snapshot)."""
+    registry lines arrive (late files update their own snapshot).
+
+    The set of (snapshot, compound, trial) seen so far is append-only,
+    partitioned by snapshot date and epoch: a batch reads only the partitions
+    of its own snapshot dates, appends the triples it sees for the first
+    time, and adds their number per group to a small counts table. A replayed
+    epoch finds its partition already written and re-adds exactly those
+    triples, and the counts merge is logged per epoch, so nothing is counted
+    twice."""
     root = table or state_dir(spark, "mention_counts")
     checkpoint_dir(spark)
     state = FeedState(spark, root)
-    triples, counts = f"{root}/triples", f"{root}/counts"
+    seen_path, counts = f"{root}/seen", f"{root}/counts"
     fixes = inputs.fixes(spark, data_dir)
     synonyms = compound_synonyms(inputs.catalog(spark, data_dir))
     group = ["snapshot_date", "compound_name"]
@@ -277,19 +285,25 @@ def mention_count_stream(
         resolved = resolve_mentions(trial_mentions(rows, fixes, keep=("snapshot_date",)), synonyms)
         found = resolved.filter(F.col("compound_name").isNotNull()).select(*group, "trial_id").distinct()
         found = found.checkpoint(eager=True)
-        merge_batch(spark, triples, found, [*group, "trial_id"], lambda r: r.distinct(), batch_id=bid, bucket_keys=group)
-        touched = found.select(*group).distinct()
-        fresh = (
-            read_table(spark, triples).join(touched, group, "left_semi")
-            .groupBy(*group).agg(F.count_distinct("trial_id").alias("trials"))
-            .withColumn("version", F.lit(epoch))
+        dates = [r["snapshot_date"] for r in found.select("snapshot_date").distinct().collect()]
+        written = exists(spark, seen_path) and (
+            spark.read.parquet(seen_path).filter(F.col("epoch") == epoch).limit(1).count() > 0
         )
-        merge_batch(spark, counts, fresh, group,
-                    lambda r: r.groupBy(*group).agg(F.max_by("trials", "version").alias("trials"),
-                                                    F.max("version").alias("version")),
+        if not written:
+            fresh = found
+            if exists(spark, seen_path):
+                earlier = spark.read.parquet(seen_path).filter(F.col("snapshot_date").isin(dates) & (F.col("epoch") < epoch))
+                fresh = found.join(earlier.select(*group, "trial_id"), [*group, "trial_id"], "left_anti")
+            fresh.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("snapshot_date", "epoch").parquet(seen_path)
+        new_triples = spark.read.parquet(seen_path).filter(F.col("snapshot_date").isin(dates) & (F.col("epoch") == epoch))
+        increments = new_triples.groupBy(*group).agg(
+            F.count("trial_id").alias("trials"), F.lit(True).alias("_seen")
+        )
+        merge_batch(spark, counts, increments, group,
+                    lambda r: r.groupBy(*group).agg(F.sum("trials").alias("trials"), F.lit(True).alias("_seen")),
                     batch_id=bid)
 
     run_until_caught_up(_feed_stream(spark, data_dir, source, pattern, max_files), handle, f"{root}/_stream")
-    return read_table(spark, counts, "snapshot_date date, compound_name string, trials bigint, version int").select(
+    return read_table(spark, counts, "snapshot_date date, compound_name string, trials bigint, _seen boolean").select(
         *group, F.col("trials").cast("bigint").alias("trials")
     )
