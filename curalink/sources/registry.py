@@ -104,17 +104,29 @@ def newest_snapshot(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
+def newest_dates(lines: DataFrame, n: int) -> list:
+    """The n newest snapshot dates, newest first. Reads one column and returns
+    at most n rows: the distinct dates are combined map-side and only the top
+    n reach the driver."""
+    dates = lines.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(n)
+    return [r["snapshot_date"] for r in dates.collect()]
+
+
+def snapshot_lines(lines: DataFrame, rank: int) -> DataFrame:
+    """Lines of the snapshot that is rank-th newest (1 = newest); empty if absent.
+    The date becomes a literal filter, which the Parquet scan pushes down to
+    skip row groups of other snapshots."""
+    dates = newest_dates(lines, rank)
+    if len(dates) < rank:
+        return lines.filter(F.lit(False))
+    return lines.filter(F.col("snapshot_date") == F.lit(dates[rank - 1]))
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of the newest snapshot. Decoding depends only on a file's own
     lines and a file belongs to one snapshot, so restricting before decoding
     gives the same rows as filtering afterwards."""
-    return lines.join(newest_snapshot(lines), "snapshot_date", "left_semi")
-
-
-def snapshot_lines(lines: DataFrame, rank: int) -> DataFrame:
-    """Lines of the snapshot that is rank-th newest (1 = newest); empty if absent."""
-    dates = lines.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).offset(rank - 1).limit(1)
-    return lines.join(dates, "snapshot_date", "left_semi")
+    return snapshot_lines(lines, 1)
 
 
 def current_registry(lines: DataFrame) -> DataFrame:
