@@ -99,11 +99,6 @@ def registry_ingest(lines: DataFrame) -> DataFrame:
     return registry_rows(lines).select(*INGEST_COLUMNS)
 
 
-def newest_snapshot(lines: DataFrame) -> DataFrame:
-    """One row: the newest snapshot_date of the input."""
-    return lines.agg(F.max("snapshot_date").alias("snapshot_date"))
-
-
 def newest_dates(lines: DataFrame, n: int) -> list:
     """The n newest snapshot dates, newest first. Reads one column and returns
     at most n rows: the distinct dates are combined map-side and only the top
