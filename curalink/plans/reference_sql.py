@@ -142,7 +142,7 @@ ignore_list AS (
 cid_lookup AS (
   SELECT name_key,
          CASE WHEN d.s = 200 THEN list_filter(regexp_split_to_array(d.body, '{_WS}+'), lambda x: x <> '') ELSE []::VARCHAR[] END AS cids,
-         d.s AS http_status, d.t AS fetched_at
+         d.s AS http_status, timezone('UTC', d.t) AS fetched_at
   FROM (SELECT lower(query_name) AS name_key,
                max({{'definite': http_status IN (200, 404), 't': fetched_at, 'id': reply_id, 's': http_status, 'body': body}}) AS d
         FROM cid_replies GROUP BY 1)
@@ -309,7 +309,8 @@ replies AS (
          max(fetched_at) AS last_attempt
   FROM cid_replies GROUP BY 1
 )
-SELECT m."Drugs", CASE WHEN r.k IS NULL THEN 'no_reply' ELSE 'outage_only' END AS reason, r.last_attempt
+SELECT m."Drugs", CASE WHEN r.k IS NULL THEN 'no_reply' ELSE 'outage_only' END AS reason,
+       timezone('UTC', r.last_attempt) AS last_attempt
 FROM missing m LEFT JOIN replies r ON lower(m."Drugs") = r.k
 WHERE r.k IS NULL OR r.definite = 0"""
 
@@ -342,7 +343,7 @@ WHERE contains(t, 'NCT0')"""
 LATEST_STUDY_PER_TRIAL_SQL = """
 SELECT trial_id, max({'t': fetched_at, 'r': response_id, 's': http_status}).r AS response_id,
        max({'t': fetched_at, 'r': response_id, 's': http_status}).s AS http_status,
-       min(fetched_at) AS first_fetched_at, count(*) AS responses
+       timezone('UTC', min(fetched_at)) AS first_fetched_at, count(*) AS responses
 FROM study_docs GROUP BY trial_id"""
 
 PROVIDER_LINKS_SQL = f"""WITH {CATALOG_STAGES}

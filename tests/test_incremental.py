@@ -57,6 +57,8 @@ def test_snapshot_merge_equals_batch_and_rerun_is_noop(spark, tiny):
 def test_candidate_merge_equals_flagship(spark, tiny):
     table = tempfile.mkdtemp(prefix="curalink-cands-")
     same(incremental.candidate_table_merge(spark, tiny, table), candidates.candidate_table(spark, tiny))
+    # A rerun over the same files changes nothing.
+    same(incremental.candidate_table_merge(spark, tiny, table), candidates.candidate_table(spark, tiny))
 
 
 def test_streams_over_split_batches(spark, tiny):
