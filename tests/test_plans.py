@@ -48,3 +48,8 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
 
 def test_one_candidate_row_per_catalog_row(spark, small_dir):
     assert JOBS["candidate_table"](spark, small_dir).count() == inputs.catalog(spark, small_dir).count()
+
+
+def test_current_registry_filter_reaches_the_scan(spark, small_dir):
+    plan = plan_text(inputs.current(spark, small_dir))
+    assert "EqualTo(snapshot_date," in plan
