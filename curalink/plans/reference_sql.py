@@ -686,6 +686,16 @@ APPROX_TOP_DRUGS_SQL = f"""{CURRENT_LINKING}
 SELECT lower(drug) AS drug_key, count(*)::DOUBLE AS mentions FROM cur_mentions GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM cur_mentions)"""
 
+
+STUDY_FETCH_ERRORS_SQL = r"""
+SELECT response_id, trial_id,
+       CASE WHEN http_status <> 200 THEN 'http_error'
+            WHEN NOT json_valid(body) THEN 'bad_json'
+            ELSE 'no_interventions' END AS reason
+FROM study_docs
+WHERE http_status <> 200 OR NOT json_valid(body)
+   OR NOT regexp_matches(body, '(^|[^\\])"InterventionType"\s*:')"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "registry_ingest": REGISTRY_INGEST_SQL,
@@ -744,4 +754,5 @@ REFERENCE_SQL = {
     "registry_column_encodings": REGISTRY_COLUMN_ENCODINGS_SQL,
     "alias_groups": ALIAS_GROUPS_SQL,
     "approx_top_drugs": APPROX_TOP_DRUGS_SQL,
+    "study_fetch_errors": STUDY_FETCH_ERRORS_SQL,
 }
