@@ -696,6 +696,27 @@ FROM study_docs
 WHERE http_status <> 200 OR NOT json_valid(body)
    OR NOT regexp_matches(body, '(^|[^\\])"InterventionType"\s*:')"""
 
+
+NEAR_DUPLICATE_TRIALS_SQL = f"""WITH {REGISTRY_STAGES},
+latest AS (
+  SELECT trial_id, max_by("Title", {{'f': feed_file, 'l': line_no}}) AS title
+  FROM current_registry WHERE trial_id IS NOT NULL GROUP BY trial_id
+),
+words AS (
+  SELECT trial_id, list_filter(regexp_split_to_array(lower(title), '{_WS}+'), lambda w: w <> '') AS w FROM latest
+),
+shingles AS (
+  SELECT trial_id,
+         list_distinct(CASE WHEN len(w) >= 3
+                            THEN list_transform(range(1, len(w) - 1), lambda i: array_to_string(w[i:i + 2], ' '))
+                            ELSE [array_to_string(w, ' ')] END) AS sh
+  FROM words WHERE len(w) > 0
+)
+SELECT a.trial_id AS trial_a, b.trial_id AS trial_b,
+       len(list_intersect(a.sh, b.sh)) / len(list_distinct(list_concat(a.sh, b.sh))) AS jaccard
+FROM shingles a JOIN shingles b ON a.trial_id < b.trial_id
+WHERE len(list_intersect(a.sh, b.sh)) / len(list_distinct(list_concat(a.sh, b.sh))) >= 0.9"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "registry_ingest": REGISTRY_INGEST_SQL,
@@ -755,4 +776,5 @@ REFERENCE_SQL = {
     "alias_groups": ALIAS_GROUPS_SQL,
     "approx_top_drugs": APPROX_TOP_DRUGS_SQL,
     "study_fetch_errors": STUDY_FETCH_ERRORS_SQL,
+    "near_duplicate_trials": NEAR_DUPLICATE_TRIALS_SQL,
 }
