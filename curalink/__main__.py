@@ -1,25 +1,42 @@
 """Command line: run one job over a data folder and print or save its result.
 
-    python -m curalink JOB DATA_DIR [--out PATH] [--show N]
+    python -m curalink JOB DATA_DIR [--set NAME=VALUE ...] [--out PATH] [--show N]
+
+Parameters of a job (for example page, query, needles, style, key, phi, n)
+are given with --set; values are read as JSON when they parse (numbers,
+lists such as '["NCT0","EUCTR"]'), else as plain text.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
 from curalink.jobs import JOBS
 from curalink.session import local_session
 
 
+def parse_value(text: str):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="curalink")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
     parser.add_argument("--out", help="write the result as parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
+    params = {}
+    for item in args.set:
+        name, _, value = item.partition("=")
+        params[name] = parse_value(value)
     spark = local_session()
-    df = JOBS[args.job](spark, args.data_dir)
+    df = JOBS[args.job](spark, args.data_dir, **params)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
