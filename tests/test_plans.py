@@ -53,3 +53,9 @@ def test_one_candidate_row_per_catalog_row(spark, small_dir):
 def test_current_registry_filter_reaches_the_scan(spark, small_dir):
     plan = plan_text(inputs.current(spark, small_dir))
     assert "EqualTo(snapshot_date," in plan
+
+
+def test_registry_scan_prunes_unused_columns(spark, small_dir):
+    plan = plan_text(JOBS["trial_mentions"](spark, small_dir))
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema")[1:]]
+    assert schemas and all("fetched_at" not in s for s in schemas)
