@@ -1,9 +1,10 @@
 """Connected components of an undirected graph given as an edge table.
 
-Labels start as the node itself and each round takes the least label among a
-node and its neighbours, until no label changes. Every round is a join and an
-aggregation; the labels are saved with a reliable checkpoint each round so
-the lineage stays short and a lost executor recomputes one round at most.
+Edges are rewired towards the least node they can see, first among a node's
+greater neighbours, then among its lesser ones, until every edge points at the
+least node of its component. The number of rounds grows with the logarithm of
+the graph's size, long chains included. Each round ends in a reliable
+checkpoint, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -28,31 +29,38 @@ def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFra
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node", max_rounds: int = 100) -> DataFrame:
+def _pull_greater(edges: DataFrame) -> DataFrame:
+    """Links every greater neighbour of a node to the least node around it."""
+    both = edges.union(edges.select("dst", "src"))
+    least = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("least"))
+    return both.filter(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+
+
+def _pull_lesser(edges: DataFrame) -> DataFrame:
+    """Links a node and its lesser neighbours to the least of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = edges.join(least, "src").filter(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return moved.union(least).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
     """(node, component) with component the least node of its component."""
     checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (
-            labels.join(best, "node", "left")
-            .select(
-                "node",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                F.col("component").alias("_old"),
-            )
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
+    stars = (
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .filter(F.col("src") != F.col("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = None
+    while True:
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == seen or state[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("node", node_col)
+        seen = state
+        stars = _pull_lesser(_pull_greater(stars)).checkpoint()
+    labels = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    every = nodes.select(F.col(node_col).alias("node")).distinct()
+    return every.join(labels, "node", "left").select(
+        F.col("node").alias(node_col), F.coalesce("component", "node").alias("component")
+    )
