@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curalink.llm.common import broadcast_within
@@ -31,7 +31,6 @@ from curalink.tables import read_table
 #: A shingle is frequent if at least one document in so many holds it. This also
 #: bounds the table of frequent shingles: documents hold a few hundred on average.
 FREQUENT_SHARE = 1000
-BITS = 512
 
 
 def _frequent(docs: DataFrame, words: int) -> pd.DataFrame:
@@ -75,36 +74,49 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     if rank.any():
                         ordered = own[np.argsort(rank, kind="stable")]
                 prefix = ordered[:first]
-                parity = (np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=BITS) & 1).astype(np.uint8)
+                size = max(64, 1 << n.bit_length())
+                parity = (np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
                 out.append((
                     row, n, xxhash.xxh3_128_digest(own.tobytes()), xxhash.xxh3_128_digest(prefix.tobytes(), seed=n),
-                    np.packbits(parity).view(np.int64), prefix.view(np.int64),
+                    np.packbits(parity, bitorder="little").view(np.int64), prefix.view(np.int64),
                 ))
             yield pd.DataFrame(out, columns=["id", "n", "node", "grp", "bits", "prefix"])
 
     return docs.mapInPandas(rows, "id long, n long, node binary, grp binary, bits array<long>, prefix array<long>").checkpoint()
 
 
+def _fewest_apart(a: Column, b: Column) -> Column:
+    """At least so many shingles are in one set only. Bitmaps hold the parity of the
+    shingles at each place; a longer one is folded to the length of the other."""
+    length = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: x.bitwiseXOR(F.coalesce(y, F.lit(0).cast("long")))
+    fold = lambda m: F.when(F.size(m) > length, F.zip_with(F.slice(m, 1, length), F.slice(m, length + 1, length), xor)).otherwise(m)
+    differ = F.zip_with(fold(a), fold(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(src, dst): the pairs (a, b) of sets that reach the threshold."""
-    side = lambda s: classes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"), F.col("id").alias(f"id_{s}"))
-    apart = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITS // 64))
+    side = lambda s: classes.select(*[F.col(c).alias(f"{c}_{s}") for c in ("num", "n", "bits")]).withColumnRenamed(f"num_{s}", s)
     # Sets at the threshold differ in at most (100 - percent) / (100 + percent) of both sizes.
-    close = apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(close).select("a", "b", "n_a", "n_b", "id_a", "id_b").checkpoint()
-    wanted = likely.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct().checkpoint()
+    close = _fewest_apart(F.col("bits_a"), F.col("bits_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(close).select("a", "b", "n_a", "n_b").checkpoint()
+    ends = likely.select(F.explode(F.array("a", "b")).alias("num")).distinct()
+    wanted = classes.join(ends, "num").select("id", "num", "node").checkpoint()
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = list(shingle_sets(batch["text"].tolist(), words))
-            yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(x.tobytes()) for x in own], "own": [x.view(np.int64) for x in own]})
+            # An id may stand for several texts; only the right one counts.
+            kept = [i for i, node in enumerate(batch["node"]) if xxhash.xxh3_128_digest(own[i].tobytes()) == bytes(node)]
+            yield pd.DataFrame({"num": batch["num"].iloc[kept].to_numpy(), "own": [own[i].view(np.int64) for i in kept]})
 
-    texts = docs.join(broadcast_within(wanted, F.lit(8)), "id")
-    full = texts.select("text").mapInPandas(sets, "node binary, own array<long>").dropDuplicates(["node"]).checkpoint()
+    texts = docs.join(broadcast_within(wanted, F.lit(32)), "id").select("num", "node", "text")
+    full = texts.mapInPandas(sets, "num long, own array<long>").repartition("num")
     common = F.size(F.array_intersect("own_a", "own_b"))
     return (
-        likely.join(full.select(F.col("node").alias("a"), F.col("own").alias("own_a")), "a")
-        .join(full.select(F.col("node").alias("b"), F.col("own").alias("own_b")), "b")
+        likely.join(full.select(F.col("num").alias("a"), F.col("own").alias("own_a")), "a")
+        .join(full.select(F.col("num").alias("b"), F.col("own").alias("own_b")), "b")
         .filter(common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
         .checkpoint()
@@ -124,53 +136,71 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     ship_package(spark)
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = _prefixes(slim, words, percent)
+    filled = rows.filter((F.col("n") > 0) & F.col("id").isNotNull())
     classes = (
-        rows.filter((F.col("n") > 0) & F.col("id").isNotNull())
-        .groupBy("node")
-        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "grp", "bits", "prefix")])
+        filled.groupBy("node")
+        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "grp", "bits")])
+        .withColumn("num", F.monotonically_increasing_id())
         .checkpoint()
     )
-    groups = classes.groupBy("grp").agg(F.min("node").alias("leader"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    members = classes.join(groups.select("grp", "leader"), "grp").select("node", "leader", "n")
-    index = groups.select(F.explode("prefix").alias("shingle"), "leader", "n")
-    hubs = (
-        index.groupBy("shingle").agg(F.min(F.struct("leader", "n")).alias("hub"), F.max("leader").alias("last"))
-        .filter(F.col("hub.leader") != F.col("last"))
-        .checkpoint()
-    )
-    fits = lambda x, y: (F.least(x, y) * 100 >= F.greatest(x, y) * percent)
+    leaders = classes.groupBy("grp").agg(F.min("num").alias("leader"), F.count("*").alias("members"))
+    firsts = filled.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    groups = firsts.join(leaders, "grp").select("grp", "leader", "members", "n", "prefix").checkpoint()
+    members = classes.join(groups.filter("members > 1").select("grp", "leader"), "grp", "left").select(
+        "num", "n", F.coalesce("leader", "num").alias("leader")
+    ).checkpoint()
+    index = groups.select(F.posexplode("prefix").alias("place", "shingle"), "leader", "n")
+    # The hub has the fewest rare shingles of its own: it is the plainest copy.
+    hubs = index.groupBy("shingle").agg(F.min(F.struct("place", "leader", "n")).alias("hub"), F.count("*").alias("groups")).filter("groups > 1")
     shared = index.join(hubs.select("shingle", "hub"), "shingle").checkpoint()
-    to_hubs = shared.filter((F.col("leader") != F.col("hub.leader")) & fits(F.col("n"), F.col("hub.n"))).select(
+
+    def fits(n_a: Column, n_b: Column, place_a: Column, place_b: Column) -> Column:
+        """Whether sets of these sizes can reach the threshold if this is their first
+        common shingle: all that come before it are in one set only."""
+        sizes = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+        return sizes & ((place_a + place_b) * (100 + percent) <= (n_a + n_b) * (100 - percent))
+
+    reached = fits(F.col("n"), F.col("hub.n"), F.col("place"), F.col("hub.place"))
+    to_hubs = shared.filter((F.col("leader") != F.col("hub.leader")) & reached).select(
         F.col("hub.leader").alias("a"), F.col("leader").alias("b")
     )
-    to_leaders = members.filter(F.col("node") != F.col("leader")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    to_leaders = members.filter("num != leader").select(F.col("leader").alias("a"), F.col("num").alias("b"))
     near = _links(to_hubs.distinct().union(to_leaders), classes, slim, words, percent)
-    joined = connected_components(classes.select("node"), near).checkpoint()
-
-    # Groups are expanded to members; one more key brings a group's own members together.
-    own_key = members.filter(F.col("node") != F.col("leader")).select("leader").distinct()
-    keys = shared.select("shingle", "leader").union(own_key.select(F.xxhash64("leader"), "leader"))
-    entries = keys.join(members, "leader").join(joined, "node").select("shingle", "node", "n", "component")
-    open_keys = entries.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("shingle")
-    entries = entries.join(open_keys, "shingle").checkpoint()
-    parts = entries.select("shingle", "component").distinct()
-    across = parts.select("shingle", F.col("component").alias("x")).join(parts.select("shingle", F.col("component").alias("y")), "shingle").filter("x < y")
-    side = lambda c, s: entries.select("shingle", F.col("component").alias(c), F.col("node").alias(s), F.col("n").alias(f"n_{s}"))
-    pairs = across.join(side("x", "a"), ["shingle", "x"]).join(side("y", "b"), ["shingle", "y"]).filter(fits(F.col("n_a"), F.col("n_b")))
-    far = _links(pairs.select("a", "b").distinct(), classes, slim, words, percent)
-
-    components = connected_components(classes.select("node"), near.union(far))
-    named = components.join(classes.select("node", "id"), "node")
-    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_node = named.join(least, "component").select("node", "component_id")
-    linked = F.when(F.col("n") > 0, F.col("node"))
+    joined = connected_components(classes.select("num"), near, "num").checkpoint()
+
+    # Shingles, and groups, whose documents are still in several components.
+    placed = members.join(joined, "num")
+    spread = placed.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    own_keys = spread.filter("low != high").select(F.xxhash64("leader").alias("shingle"), F.lit(0).alias("place"), "leader")
+    open_keys = (
+        shared.join(spread, "leader").groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high")
+    )
+    keys = shared.join(open_keys, "shingle", "left_semi").select("shingle", "place", "leader").union(own_keys)
+    entries = keys.join(placed, "leader").select("shingle", "place", "num", "n", "component").checkpoint()
+    side = lambda s: entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("place", "num", "n", "component")])
+    apart = F.col("component_a") < F.col("component_b")
+    pairs = side("a").join(side("b"), "shingle").filter(apart & fits(*[F.col(c) for c in ("n_a", "n_b", "place_a", "place_b")]))
+    pairs = pairs.select(F.col("num_a").alias("a"), F.col("num_b").alias("b"))
+    far = _links(pairs.distinct(), classes, slim, words, percent)
+
+    components = connected_components(joined.select(F.col("component").alias("num")), _between(far, joined), "num")
+    whole = joined.join(components.select(F.col("num").alias("component"), F.col("component").alias("whole")), "component")
+    named = classes.select("num", "node", "id").join(whole.select("num", "whole"), "num")
+    least = named.groupBy("whole").agg(F.min("id").alias("component_id"))
+    by_node = named.join(least, "whole").select("node", "component_id")
     return (
-        rows.select("id", "n", linked.alias("node"))
+        rows.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node"))
         .join(by_node, "node", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
     )
 
 
+def _between(links: DataFrame, joined: DataFrame) -> DataFrame:
+    """Links between documents as links between their components so far."""
+    at = lambda s: joined.select(F.col("num").alias(s), F.col("component").alias(f"{s}_in"))
+    return links.join(at("src"), "src").join(at("dst"), "dst").select(F.col("src_in").alias("src"), F.col("dst_in").alias("dst"))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of texts that share nine tenths of its
     three-word shingles, directly or through others."""
