@@ -146,8 +146,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     leaders = classes.groupBy("grp").agg(F.min("num").alias("leader"), F.count("*").alias("members"))
     firsts = filled.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     groups = firsts.join(leaders, "grp").select("grp", "leader", "members", "n", "prefix").checkpoint()
+    # The bitmap folded into one number rules out most pairs of short texts early.
+    folded = F.aggregate("bits", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
     members = classes.join(groups.filter("members > 1").select("grp", "leader"), "grp", "left").select(
-        "num", "n", F.coalesce("leader", "num").alias("leader")
+        "num", "n", folded.alias("fold"), F.coalesce("leader", "num").alias("leader")
     ).checkpoint()
     index = groups.select(F.posexplode("prefix").alias("place", "shingle"), "leader", "n")
     # The hub has the fewest rare shingles of its own: it is the plainest copy.
@@ -176,9 +178,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         shared.join(spread, "leader").groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high")
     )
     keys = shared.join(open_keys, "shingle", "left_semi").select("shingle", "place", "leader").union(own_keys)
-    entries = keys.join(placed, "leader").select("shingle", "place", "num", "n", "component").checkpoint()
-    side = lambda s: entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("place", "num", "n", "component")])
-    apart = F.col("component_a") < F.col("component_b")
+    entries = keys.join(placed, "leader").select("shingle", "place", "num", "n", "fold", "component").checkpoint()
+    side = lambda s: entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("place", "num", "n", "fold", "component")])
+    differ = F.bit_count(F.col("fold_a").bitwiseXOR(F.col("fold_b")))
+    apart = (F.col("component_a") < F.col("component_b")) & (differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = side("a").join(side("b"), "shingle").filter(apart & fits(*[F.col(c) for c in ("n_a", "n_b", "place_a", "place_b")]))
     pairs = pairs.select(F.col("num_a").alias("a"), F.col("num_b").alias("b"))
     far = _links(pairs.distinct(), classes, slim, words, percent)
