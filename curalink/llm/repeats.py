@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curalink.llm.common import BROADCAST_BYTES, broadcast_within
+from curalink.llm.common import broadcast_within
 from curalink.llm.shingles import mix, powers
 from curalink.session import checkpoint_dir, ship_package
 from curalink.tables import read_table
@@ -141,7 +141,6 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     """(id, sum, spans): per document the byte ranges covered by repeated windows,
     sorted and merged. docs has id, sum (which tells texts of one id apart) and text."""
     twice = _occurrences(docs, length, anchor, False).groupBy("anchor").count().filter("count > 1").select("anchor").checkpoint()
-    twice = broadcast_within(twice, F.lit(8), 2 * BROADCAST_BYTES)
     found = _occurrences(docs, length, anchor, True).join(twice, "anchor").checkpoint()
     kinds = found.groupBy("anchor", "region").agg(F.min(F.struct("id", "sum", "start", "windows")).alias("r"), F.count("*").alias("n"))
     kinds = kinds.checkpoint()
@@ -162,7 +161,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                 own["bytes"] = [data[a : a + w + length - 1] for a, w in zip(own["start"], own["windows"])]
                 yield own.assign(id=row, sum=check)
 
-    texts = docs.join(broadcast_within(asked, F.size("asked") * 32), ["id", "sum"])
+    texts = docs.join(asked, ["id", "sum"])
     parts = texts.mapInPandas(cut, "id long, sum long, anchor long, kinds long, n long, start int, windows int, bytes binary").checkpoint()
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
