@@ -31,6 +31,8 @@ from curalink.tables import read_table
 #: A shingle is frequent if at least one document in so many holds it. This also
 #: bounds the table of frequent shingles: documents hold a few hundred on average.
 FREQUENT_SHARE = 1000
+#: A parity bitmap of 256 places for every set, as four numbers.
+FOLDS = ("fold0", "fold1", "fold2", "fold3")
 
 
 def _frequent(docs: DataFrame, words: int) -> pd.DataFrame:
@@ -74,15 +76,17 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     if rank.any():
                         ordered = own[np.argsort(rank, kind="stable")]
                 prefix = ordered[:first]
+                folds = np.packbits((np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(np.uint8)).view(np.int64)
                 size = max(64, 1 << n.bit_length())
                 parity = (np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
                 out.append((
                     row, n, xxhash.xxh3_128_digest(own.tobytes()), xxhash.xxh3_128_digest(prefix.tobytes(), seed=n),
-                    np.packbits(parity, bitorder="little").view(np.int64), prefix.view(np.int64),
+                    np.packbits(parity, bitorder="little").view(np.int64), prefix.view(np.int64), *folds.tolist(),
                 ))
-            yield pd.DataFrame(out, columns=["id", "n", "node", "grp", "bits", "prefix"])
+            yield pd.DataFrame(out, columns=["id", "n", "node", "grp", "bits", "prefix", *FOLDS])
 
-    return docs.mapInPandas(rows, "id long, n long, node binary, grp binary, bits array<long>, prefix array<long>").checkpoint()
+    folds = "".join(f", {name} long" for name in FOLDS)
+    return docs.mapInPandas(rows, f"id long, n long, node binary, grp binary, bits array<long>, prefix array<long>{folds}").checkpoint()
 
 
 def _fewest_apart(a: Column, b: Column) -> Column:
@@ -139,17 +143,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     filled = rows.filter((F.col("n") > 0) & F.col("id").isNotNull())
     classes = (
         filled.groupBy("node")
-        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "grp", "bits")])
+        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "grp", "bits", *FOLDS)])
         .withColumn("num", F.monotonically_increasing_id())
         .checkpoint()
     )
     leaders = classes.groupBy("grp").agg(F.min("num").alias("leader"), F.count("*").alias("members"))
     firsts = filled.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     groups = firsts.join(leaders, "grp").select("grp", "leader", "members", "n", "prefix").checkpoint()
-    # The bitmap folded into one number rules out most pairs of short texts early.
-    folded = F.aggregate("bits", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
     members = classes.join(groups.filter("members > 1").select("grp", "leader"), "grp", "left").select(
-        "num", "n", folded.alias("fold"), F.coalesce("leader", "num").alias("leader")
+        "num", "n", *FOLDS, F.coalesce("leader", "num").alias("leader")
     ).checkpoint()
     index = groups.select(F.posexplode("prefix").alias("place", "shingle"), "leader", "n")
     # The hub has the fewest rare shingles of its own: it is the plainest copy.
@@ -178,9 +180,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         shared.join(spread, "leader").groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high")
     )
     keys = shared.join(open_keys, "shingle", "left_semi").select("shingle", "place", "leader").union(own_keys)
-    entries = keys.join(placed, "leader").select("shingle", "place", "num", "n", "fold", "component").checkpoint()
-    side = lambda s: entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("place", "num", "n", "fold", "component")])
-    differ = F.bit_count(F.col("fold_a").bitwiseXOR(F.col("fold_b")))
+    entries = keys.join(placed, "leader").select("shingle", "place", "num", "n", *FOLDS, "component").checkpoint()
+    side = lambda s: entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("place", "num", "n", *FOLDS, "component")])
+    # Short bitmaps rule out most pairs before they become rows.
+    differ = sum(F.bit_count(F.col(f"{f}_a").bitwiseXOR(F.col(f"{f}_b"))) for f in FOLDS)
     apart = (F.col("component_a") < F.col("component_b")) & (differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = side("a").join(side("b"), "shingle").filter(apart & fits(*[F.col(c) for c in ("n_a", "n_b", "place_a", "place_b")]))
     pairs = pairs.select(F.col("num_a").alias("a"), F.col("num_b").alias("b"))

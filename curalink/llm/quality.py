@@ -65,13 +65,17 @@ class NeighbourVote:
     """A fitted scorer; holds the projection and the labelled vectors."""
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray):
-        self.weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+        blocks = [slice(i, i + BLOCK_ROWS) for i in range(0, len(counts), BLOCK_ROWS)]
+        held = sum(((counts[b] > 0).sum(axis=0) for b in blocks), np.zeros(TERMS))
+        self.weights = np.log((1 + len(counts)) / (1 + held)).astype(np.float32) + 1
         self.axes = np.eye(TERMS, DIMENSIONS, dtype=np.float32)
         if len(counts):
-            own = self._scaled(counts)
-            _, vectors = np.linalg.eigh(own.T @ own)
-            self.axes = np.ascontiguousarray(vectors[:, -DIMENSIONS:], np.float32)
-        self.known = self.vectors(counts)
+            products = np.zeros((TERMS, TERMS), np.float32)
+            for b in blocks:
+                own = self._scaled(counts[b])
+                products += own.T @ own
+            self.axes = np.ascontiguousarray(np.linalg.eigh(products)[1][:, -DIMENSIONS:])
+        self.known = np.concatenate([self.vectors(counts[b]) for b in blocks] or [np.zeros((0, DIMENSIONS), np.float32)])
         self.labels = labels.astype(np.float32)
 
     def _scaled(self, counts: np.ndarray) -> np.ndarray:
@@ -116,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "terms": [c.tobytes() for c in counts]})
 
     found = texts.mapInPandas(count, "id long, label int, terms binary").dropDuplicates(["id"]).toPandas().sort_values("id")
-    counts = np.frombuffer(b"".join(map(bytes, found["terms"])), np.float16).reshape(-1, TERMS).astype(np.float32)
+    counts = np.frombuffer(b"".join(map(bytes, found["terms"])), np.float16).reshape(-1, TERMS)
     return NeighbourVote(counts, found["label"].to_numpy())
 
 
