@@ -12,7 +12,8 @@ from curalink.functions.text import col_of
 
 # After a leading comma is prepended, each field is a comma followed by either
 # a double-quoted value (doubled quotes inside) or an unquoted run.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive repeats keep long cells from using up the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_fields(line: Column | str) -> Column:

@@ -15,6 +15,7 @@ yields nothing.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -58,27 +59,44 @@ def parse_json(text: str | None):
         return None, False
 
 
-def to_json_text(value) -> str:
-    """Compact JSON text of a parsed value."""
+def _scalar_text(value) -> str:
     if isinstance(value, _Number):
         return str(value)
     if isinstance(value, str):
         return json.dumps(value, ensure_ascii=False)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if value is None:
-        return "null"
-    if isinstance(value, _Object):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + to_json_text(v) for k, v in value) + "}"
-    return "[" + ",".join(to_json_text(v) for v in value) + "]"
+    return {True: "true", False: "false", None: "null"}[value]
+
+
+def to_json_text(value) -> str:
+    """Compact JSON text of a parsed value, however deeply nested."""
+    out: list[str] = []
+    pending: list[tuple[bool, object]] = [(False, value)]  # (already text, item), last first
+    while pending:
+        is_text, item = pending.pop()
+        if is_text:
+            out.append(item)
+        elif isinstance(item, _Object):
+            parts = [(True, "{")]
+            for i, (key, member) in enumerate(item):
+                parts += [(True, ("," if i else "") + json.dumps(key, ensure_ascii=False) + ":"), (False, member)]
+            pending += reversed([*parts, (True, "}")])
+        elif isinstance(item, list):
+            parts = [(True, "[")]
+            for i, member in enumerate(item):
+                parts += [(True, ","), (False, member)] if i else [(False, member)]
+            pending += reversed([*parts, (True, "]")])
+        else:
+            out.append(_scalar_text(item))
+    return "".join(out)
+
+
+# Half of a surrogate pair stands for no character and cannot be stored as UTF-8.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def _emit(value) -> str:
-    if isinstance(value, str) and not isinstance(value, _Number):
-        return value
-    return to_json_text(value)
+    is_plain = isinstance(value, str) and not isinstance(value, _Number)
+    return _LONE_SURROGATE.sub("\ufffd", value if is_plain else to_json_text(value))
 
 
 def find_all(doc, keys: Sequence[str]) -> dict[str, list[str]]:

@@ -1,13 +1,12 @@
 """Keyed tables kept current by merging batches, on plain parquet.
 
-A table is a parquet folder partitioned by a hash bucket of its key. Merging a
-batch reads only the buckets the batch touches (partition pruning), combines
-old and new rows with an associative rule, and rewrites just those buckets
-with Spark's dynamic partition overwrite. The merged rows are saved with a
-reliable checkpoint first, so the rewrite does not read the folder it
-replaces. A log folder records which batches were applied; a rerun of an
-applied batch is skipped, and because the merge rule is idempotent, a batch
-whose rewrite was interrupted can simply be applied again.
+A table is a parquet folder partitioned by generation and by a hash bucket of its
+key. Merging a batch reads the current version of the buckets it touches,
+combines old and new rows, and writes these buckets as a new generation. A log
+entry, written last, makes the new buckets current. Nothing that a reader may
+see is ever overwritten: a stop at any point leaves the table as it was, and the
+batch can be applied again, also with rules that add up. A batch in the log is
+skipped.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from curalink.session import checkpoint_dir
 
 BUCKET = "_bucket"
+GENERATION = "_generation"
+LOG = "batch_id string, generation bigint, bucket int, columns string"
 
 
 def bucket_of(keys: list[str], buckets: int) -> F.Column:
@@ -33,26 +34,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _log(spark: SparkSession, table: str) -> DataFrame:
+    """(batch_id, generation, bucket, columns): the buckets each batch replaced."""
+    log = f"{table}/_applied"
+    return spark.read.schema(LOG).parquet(log) if exists(spark, log) else spark.createDataFrame([], LOG)
+
+
 def applied_batches(spark: SparkSession, table: str) -> set[str]:
     """Ids of batches already merged into the table."""
-    log = f"{table}/_applied"
-    if not exists(spark, log):
-        return set()
-    return {r["batch_id"] for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
+    return {r["batch_id"] for r in _log(spark, table).select("batch_id").dropna().distinct().collect()}
 
 
-def record_batch(spark: SparkSession, table: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table}/_applied")
+def record_batch(spark: SparkSession, table: str, batch_id: str | None, generation: int = 0, buckets: list[int] = (), columns: str | None = None) -> None:
+    """Logs a batch in one file, so that it counts in full or not at all."""
+    rows = [(batch_id, generation, b, columns) for b in buckets] or [(batch_id, generation, None, columns)]
+    spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{table}/_applied")
 
 
-def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The current rows (without the bucket column); empty with `schema` if the table is new."""
+def _current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current rows with their bucket, or None before the first merge."""
+    log = _log(spark, table)
+    columns = log.agg(F.max_by("columns", "generation")).first()[0]
+    if columns is None:
+        return None
     data = f"{table}/data"
     if not exists(spark, data):
+        return spark.createDataFrame([], f"{columns}, {BUCKET} int")
+    newest = log.filter("bucket IS NOT NULL").groupBy(F.col("bucket").alias(BUCKET)).agg(F.max("generation").alias(GENERATION))
+    rows = spark.read.schema(f"{columns}, {GENERATION} bigint, {BUCKET} int").parquet(data)
+    return rows.join(F.broadcast(newest), [GENERATION, BUCKET]).drop(GENERATION)  # one row per bucket
+
+
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """The current rows (without the bucket column); empty with `schema` if the table is new."""
+    rows = _current(spark, table)
+    if rows is None:
         if schema is None:
-            raise FileNotFoundError(data)
+            raise FileNotFoundError(table)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(data).drop(BUCKET)
+    return rows.drop(BUCKET)
 
 
 def merge_batch(
@@ -68,7 +88,7 @@ def merge_batch(
     """Merges a batch into the table; returns False when the batch was applied before.
 
     `combine` receives old and new rows together (same columns) and returns one
-    row per key; it must be associative and idempotent, e.g. max_by/min/max.
+    row per key; it must be associative.
     `bucket_keys` (default: keys) decides which rows share a bucket; it must be
     a subset of keys.
     """
@@ -76,22 +96,22 @@ def merge_batch(
     if batch_id is not None and batch_id in applied_batches(spark, table):
         return False
     checkpoint_dir(spark)
-    data = f"{table}/data"
-    new = batch.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    new = batch.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint()
     touched = new.select(BUCKET).distinct()
-    if exists(spark, data):
-        old = spark.read.parquet(data).join(touched, BUCKET, "left_semi")
-        rows = old.unionByName(new)
-    else:
-        rows = new
+    stored = _current(spark, table)
+    rows = new if stored is None else stored.join(F.broadcast(touched), BUCKET, "left_semi").unionByName(new)
     merged = combine(rows.drop(BUCKET))
-    merged = merged.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(data)
-    )
-    if batch_id is not None:
-        record_batch(spark, table, batch_id)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
+    generation = (_log(spark, table).agg(F.max("generation")).first()[0] or 0) + 1
+    replaced = [r[0] for r in touched.collect()]  # at most one per bucket
+    if replaced:
+        (
+            merged.withColumn(GENERATION, F.lit(generation).cast("bigint"))
+            .withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(GENERATION, BUCKET)
+            .parquet(f"{table}/data")
+        )
+    record_batch(spark, table, batch_id, generation, replaced, columns)
     return True

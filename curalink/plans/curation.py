@@ -38,6 +38,11 @@ def missing_names(resolved: DataFrame, ignored: DataFrame) -> DataFrame:
     return exclude_names(names, ignored, "Drugs", "Drugs")
 
 
+def current_missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of the curation queue, without ids or ranks."""
+    return missing_names(inputs.resolved(spark, data_dir), inputs.ignored(spark, data_dir))
+
+
 def with_pubchem(names: DataFrame, lookup: DataFrame) -> DataFrame:
     """Adds Pubchem: the candidate ids joined by a bare comma, '' when none."""
     return lookup_cids(names, lookup, "Drugs").withColumn("Pubchem", F.array_join("cids", ",")).drop("cids")
@@ -79,7 +84,8 @@ def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignore_list_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ignore list extended by queue names without ids whose trials are not
     typed Drug Repurposing; existing rows win, then the earliest mention."""
-    missing = missing_compounds(spark, data_dir).filter(F.col("Pubchem") == "").select("Drugs")
+    queue = with_pubchem(current_missing_names(spark, data_dir), inputs.cid_lookup(spark, data_dir))
+    missing = queue.filter(F.col("Pubchem") == "").select("Drugs")
     mentions = inputs.mentions(spark, data_dir)
     proposed = (
         mentions.join(missing, F.col("drug") == F.col("Drugs"))
@@ -170,7 +176,7 @@ def correction_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     Candidates come from an equi-join on shared deletion variants, which finds
     every pair within the distance without comparing all pairs; the exact
     distance is then computed for each candidate."""
-    missing = missing_compounds(spark, data_dir).filter(F.col("Drugs") != "").select("Drugs")
+    missing = current_missing_names(spark, data_dir).filter(F.col("Drugs") != "")
     synonyms = inputs.synonyms(spark, data_dir).select("compound_name", "synonym").distinct()
     left = missing.select("Drugs", F.explode(deletion_variants(F.lower("Drugs"))).alias("_v")).distinct()
     right = synonyms.select("compound_name", "synonym", F.explode(deletion_variants(F.col("synonym"))).alias("_v")).distinct()

@@ -112,7 +112,7 @@ def candidate_table_merge(spark: SparkSession, data_dir: str, table: str | None
     newest = max(seen_dates) if seen_dates else None
     value_cols = [c for c in CANDIDATE_COLUMNS if c not in ("export_file", "line_no")]
     empty = "export_file string, line_no bigint, r struct<" + ",".join(f"{c}:string" for c in value_cols) + ">, version bigint"
-    for version, (feed_file, date) in enumerate(order):
+    for feed_file, date in order:
         if feed_file in done:
             continue
         if newest is not None and date < newest:
@@ -130,7 +130,7 @@ def candidate_table_merge(spark: SparkSession, data_dir: str, table: str | None
         changed = (
             fresh.join(stored, ["export_file", "line_no"], "left")
             .filter(F.col("_old").isNull() | ~F.col("r").eqNullSafe(F.col("_old")))
-            .select("export_file", "line_no", "r", F.lit(version).cast("bigint").alias("version"))
+            .select("export_file", "line_no", "r", F.lit(len(done)).cast("bigint").alias("version"))
         )
         merge_batch(spark, table, changed, ["export_file", "line_no"], _combine_latest, batch_id=feed_file)
     return read_table(spark, table, empty).select("export_file", "line_no", "r.*").select(*CANDIDATE_COLUMNS)

@@ -26,7 +26,7 @@ from curalink.functions.text import strip_whitespace
 from curalink.operators.linking import fixed_tokens
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
-from curalink.plans.curation import missing_compounds
+from curalink.plans.curation import current_missing_names
 from curalink.plans.sketches import similar_pairs
 from curalink.session import checkpoint_dir
 
@@ -69,9 +69,9 @@ def labelled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     drugs = tokens.filter(~marked).join(synonyms, F.lower("drug") == F.col("_s"), "left_semi").select(
         F.lower("drug").alias("text"), F.lit(0.0).alias("label")
     )
-    labelled = non_drug.unionByName(drugs).filter(F.col("text") != "").distinct()
+    labelled = non_drug.unionByName(drugs).distinct()
     ranks = dense_positions(labelled.select("text").distinct(), [F.asc("text")])
-    return labelled.join(ranks, "text").withColumn("holdout", F.col("rank") % HOLDOUT_EVERY == 0).drop("rank")
+    return labelled.join(ranks, "text").withColumn("holdout", F.col("rank") % HOLDOUT_EVERY == 0).drop("rank").filter(F.col("text") != "")
 
 
 def non_drug_pipeline() -> Pipeline:
@@ -102,7 +102,7 @@ def non_drug_holdout_auc(spark: SparkSession, data_dir: str) -> float:
 def non_drug_token_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue name, the probability that it is a non-drug intervention."""
     model, _ = train_non_drug(spark, data_dir)
-    queue = with_chars(missing_compounds(spark, data_dir).select("Drugs"), "Drugs")
+    queue = with_chars(current_missing_names(spark, data_dir), "Drugs")
     scored = model.transform(queue)
     return scored.select("Drugs", vector_to_array("probability")[1].alias("p_non_drug"))
 
@@ -150,7 +150,7 @@ def ignore_reason_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     model = pipeline.fit(indexer.transform(train))
-    queue = _with_context(missing_compounds(spark, data_dir).select("Drugs"), context)
+    queue = _with_context(current_missing_names(spark, data_dir), context)
     scored = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=indexer.labels).transform(
         model.transform(queue)
     )
@@ -179,7 +179,7 @@ def compound_name_matcher(spark: SparkSession, data_dir: str, min_similarity: fl
     part of an A/B, A + B, A and B or A with B name resolves exactly.
     """
     synonyms = inputs.synonyms(spark, data_dir).filter(F.col("compound_name").isNotNull()).distinct()
-    queue = missing_compounds(spark, data_dir).filter(F.col("Drugs") != "").select("Drugs")
+    queue = current_missing_names(spark, data_dir).filter(F.col("Drugs") != "")
     if min_similarity is None:
         fixes = inputs.fixes(spark, data_dir).select(trigrams(F.col("wrong")).alias("w"), trigrams(F.col("right")).alias("r"))
         sims = fixes.select((F.size(F.array_intersect("w", "r")) / F.size(F.array_union("w", "r"))).alias("j"))

@@ -77,7 +77,7 @@ def catalog_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("compound_name").isNull(), F.lit("no_name")),
             F.when(F.col("_same").isNotNull(), F.lit("duplicate_name")),
             F.when(F.col("field_count") != F.col("header_count"), F.lit("field_count")),
-            F.when(F.col("pubchem").isNotNull() & ~F.col("pubchem").rlike("^[0-9]+$"), F.lit("bad_pubchem")),
+            F.when(F.col("pubchem").isNotNull() & ~F.col("pubchem").rlike(r"^[0-9]+\z"), F.lit("bad_pubchem")),
         )
     )
     return flagged.select("export_file", "line_no", F.explode(reasons).alias("reason"))
@@ -195,7 +195,7 @@ def provider_links(
     )
 
 
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def affinity_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

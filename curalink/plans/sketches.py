@@ -12,7 +12,7 @@ from curalink.plans import inputs
 
 # Relative standard deviation of the distinct-count sketch; 3 standard
 # deviations stay within a 3% error.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 
 
 def approx_distinct_drugs_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,21 @@ def test_typed_byte_table_keeps_invalid_columns_as_bytes(spark):
     assert dict(out.dtypes)["c0"] == "string" and dict(out.dtypes)["c1"] == "binary"
     got = sorted((r.line_no, r.c0, bytes(r.c1)) for r in out.collect())
     assert got == [(1, "a", "café".encode()), (2, "b", b"q\x93")]
+
+
+def test_long_quoted_cells(spark):
+    from curalink.functions.csv import csv_fields
+
+    cells = ["x" * 50_000, 'a"' * 20_000, "plain"]
+    line = ",".join('"' + c.replace('"', '""') + '"' for c in cells)
+    assert spark.createDataFrame([(line,)], "line string").select(csv_fields("line")).first()[0] == cells
+
+
+def test_json_values_that_are_deep_or_no_valid_text(spark):
+    from curalink.functions.json import json_key_values
+
+    # Made-up documents: half a surrogate pair, and deep nesting.
+    docs = ['{"k":"\\ud83d x"}', '{"k":' + "[" * 900 + "1" + "]" * 900 + "}", '{"k":{"a":[true,null,2.50,"\\u00e9"]}}']
+    frame = spark.createDataFrame([(d,) for d in docs], "body string")
+    found = [r[0]["k"] for r in frame.select(json_key_values("body", ["k"])).collect()]
+    assert found == [["� x"], ["[" * 900 + "1" + "]" * 900], ['{"a":[true,null,2.50,"é"]}']]

@@ -96,3 +96,25 @@ def test_late_old_file_does_not_overwrite(spark, tiny):
         incremental.registry_snapshot_merge(spark, folder, tempfile.mkdtemp(prefix="curalink-late-trials-")),
         incremental.registry_snapshot_merge(spark, tiny, tempfile.mkdtemp(prefix="curalink-trials2-")),
     )
+
+
+def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from curalink.operators import upsert
+
+    table = str(tmp_path / "table")
+    add = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    batch = lambda *rows: spark.createDataFrame(list(rows), "k string, n long")
+    state = lambda: {r["k"]: r["n"] for r in upsert.read_table(spark, table).collect()}
+    upsert.merge_batch(spark, table, batch(), ["k"], add, batch_id="empty")
+    assert state() == {}
+    upsert.merge_batch(spark, table, batch(("a", 1), ("b", 2)), ["k"], add, batch_id="one")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "record_batch", lambda *a, **b: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert.merge_batch(spark, table, batch(("a", 10), ("c", 3)), ["k"], add, batch_id="two")
+    assert state() == {"a": 1, "b": 2}
+    for _ in range(2):
+        upsert.merge_batch(spark, table, batch(("a", 10), ("c", 3)), ["k"], add, batch_id="two")
+        assert state() == {"a": 11, "b": 2, "c": 3}
