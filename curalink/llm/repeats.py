@@ -4,8 +4,9 @@ Every window of ``length`` bytes is found by its anchor, the least of the short
 runs inside it, so equal windows have equal anchors at the same place. Windows
 that follow each other and share an anchor form a region. A region that occurs
 twice as a whole is repeated as a whole; where only its anchor occurs again,
-which happens at the ends of a copied passage, its windows are compared one by
-one. Strings are compared by polynomial hashes taken from prefix sums. Copies are
+which happens at the ends of a copied passage, the suffixes that start at its
+windows are sorted, and neighbours that share ``length`` bytes are repeats. The
+sort compares suffixes by polynomial hashes taken from prefix sums. Copies are
 counted before each shuffle and compared only once, and an anchor with very many
 different surroundings is dealt out by window, so no task gathers all copies.
 """
@@ -114,27 +115,111 @@ def _occurrences(docs: DataFrame, length: int, anchor: int, places: bool) -> Dat
     return docs.mapInPandas(rows, "anchor long" + (", region long, id long, sum long, start int, windows int" if places else ""))
 
 
-def _runs(windows: np.ndarray, owners: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+class Suffixes:
+    """Sorts suffixes of some bytes by their first ``length`` bytes, each group of
+    suffixes on its own.
+
+    Two suffixes are compared at the end of their common start, which a binary
+    search over prefix hashes finds. All merges of one width run at once."""
+
+    def __init__(self, data: bytes, hashes: RunHashes, starts: np.ndarray, groups: np.ndarray, length: int):
+        self.data, self.codes, self.hashes = data, np.frombuffer(data, np.uint8), hashes
+        self.starts, self.groups, self.length = starts, groups, length
+
+        # Hashes of the runs of 1, 2, 4... bytes at every place; runs past the end differ from all.
+        steps = [1 << bit for bit in reversed(range(length.bit_length()))]
+        past = np.arange(3 * length, dtype=np.uint64)
+        self.steps = [(step, np.concatenate([hashes.all(step), past])) for step in steps if step <= len(data)]
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes the suffixes at a and b share at their start, at most length."""
+        found = np.zeros(len(a), np.int64)
+        for step, runs in self.steps:
+            found += step * (runs[a + found] == runs[b + found])
+        return np.minimum(found, self.length)
+
+    def _before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        shared = self.common(a, b)
+        at = np.minimum(shared, self.length - 1)
+        return np.where(shared == self.length, ties, self.codes[a + at] < self.codes[b + at])
+
+    def order(self) -> np.ndarray:
+        order = np.argsort(self.groups, kind="stable")
+        _, first, sizes = np.unique(self.groups[order], return_index=True, return_counts=True)
+        first, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
+        place, width = np.arange(len(order)) - first, 1
+        while width < sizes.max(initial=0):
+            run = place // width
+            other = first + (run ^ 1) * width
+            moved = np.flatnonzero(other < end)
+            low, high = other[moved], np.minimum(other + width, end)[moved]
+            own, right = self.starts[order[moved]], run[moved] % 2 == 1
+            searched = np.arange(len(moved))
+            while len(searched):
+                middle = (low[searched] + high[searched]) // 2
+                before = self._before(self.starts[order[middle]], own[searched], right[searched])
+                low[searched] = np.where(before, middle + 1, low[searched])
+                high[searched] = np.where(before, high[searched], middle)
+                searched = searched[low[searched] < high[searched]]
+            target = first + run // 2 * 2 * width + place % width
+            merged = order.copy()
+            merged[target[moved] + low - other[moved]] = order[moved]
+            order, width = merged, width * 2
+        return order
+
+    def repeated(self) -> np.ndarray:
+        """Whether each suffix shares its first bytes with another of its group."""
+        order = self.order()
+        here, after = self.starts[order[:-1]], self.starts[order[1:]]
+        equal = (self.groups[order[:-1]] == self.groups[order[1:]]) & (self.hashes.of(here, self.length) == self.hashes.of(after, self.length))
+        if not self._same_bytes(here[equal], after[equal]):
+            # Different strings with equal hashes: sort by the bytes themselves.
+            keys = [(g, self.data[s : s + self.length]) for g, s in zip(self.groups.tolist(), self.starts.tolist())]
+            order = np.array(sorted(range(len(keys)), key=keys.__getitem__))
+            equal = np.array([keys[i] == keys[j] for i, j in zip(order[:-1], order[1:])], bool)
+        again = np.zeros(len(order), bool)
+        again[order[1:][equal]] = True
+        again[order[:-1][equal]] = True
+        return again
+
+    def _same_bytes(self, a: np.ndarray, b: np.ndarray) -> bool:
+        strings = np.lib.stride_tricks.sliding_window_view(self.codes, self.length)
+        rows = 1 << 14
+        return all((strings[a[i : i + rows]] == strings[b[i : i + rows]]).all() for i in range(0, len(a), rows))
+
+
+def _runs(again: np.ndarray, owners: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Owner, start and end of each run of neighbouring windows that occur again."""
-    order = np.argsort(windows, kind="stable")
-    equal = windows[order][1:] == windows[order][:-1]
-    again = np.zeros(len(windows) + 2, bool)
-    again[order[1:][equal] + 1] = True
-    again[order[:-1][equal] + 1] = True
+    again = np.concatenate([[False], again, [False]])
     new = np.concatenate([[True], np.diff(owners) != 0, [True]])
     first = np.flatnonzero(again[1:-1] & (~again[:-2] | new[:-1]))
     last = np.flatnonzero(again[1:-1] & (~again[2:] | new[1:]))
     return owners[first], starts[first], starts[last] + length
 
 
-def _windows(block: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
-    """Hash, row number and start of every window of the rows' regions."""
+def _windows(block: pd.DataFrame, length: int) -> tuple:
+    """The rows' bytes with their hashes; for every window of their regions, its
+    place in these bytes, its row number and its start in the document."""
     counts = block["windows"].to_numpy()
     owners = np.repeat(np.arange(len(block)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     sizes = counts + length - 1
-    hashes = RunHashes(b"".join(map(bytes, block["bytes"]))).of((np.cumsum(sizes) - sizes)[owners] + place, length)
-    return hashes, owners, block["start"].to_numpy()[owners] + place
+    data = b"".join(map(bytes, block["bytes"]))
+    return data, RunHashes(data), (np.cumsum(sizes) - sizes)[owners] + place, owners, block["start"].to_numpy()[owners] + place
+
+
+def _repeats_in(block: pd.DataFrame, length: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows that occur again among the rows' regions. Equal windows
+    have the same anchor at the same distance, so only these are sorted together."""
+    data, hashes, places, owners, starts = _windows(block, length)
+    sizes = block["windows"].to_numpy() + length - 1
+    region = np.repeat(np.arange(len(block)), sizes)[: len(data) - anchor + 1]
+    own = block["anchor"].to_numpy().view(np.uint64)
+    held = np.flatnonzero((hashes.all(anchor) == own[region]) & (np.arange(len(region)) + anchor <= np.cumsum(sizes)[region]))
+    anchors = np.zeros(len(block), np.int64)
+    anchors[region[held]] = held  # the last of several is the anchor
+    groups = mix(own[owners] + (anchors[owners] - places).astype(np.uint64))
+    return _runs(Suffixes(data, hashes, places, groups, length).repeated(), owners, starts, length)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -165,7 +250,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     parts = texts.mapInPandas(cut, "id long, sum long, anchor long, kinds long, n long, start int, windows int, bytes binary").checkpoint()
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        owners, starts, ends = _runs(*_windows(block, length), length)
+        owners, starts, ends = _repeats_in(block, length, anchor)
         return pd.DataFrame({"id": block["id"].to_numpy()[owners], "sum": block["sum"].to_numpy()[owners], "start": starts, "end": ends})
 
     blocks = max(1, parts.count() // BLOCK_REGIONS)
@@ -174,8 +259,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, owners, starts = _windows(batch, length)
-            yield pd.DataFrame({"window": hashes.view(np.int64), "id": batch["id"].to_numpy()[owners], "sum": batch["sum"].to_numpy()[owners], "start": starts})
+            _, hashes, places, owners, starts = _windows(batch, length)
+            yield pd.DataFrame({"window": hashes.of(places, length).view(np.int64), "id": batch["id"].to_numpy()[owners], "sum": batch["sum"].to_numpy()[owners], "start": starts})
 
     # An anchor with very many regions: its windows are counted across tasks.
     many = parts.filter(F.col("kinds") > BLOCK_REGIONS).mapInPandas(hashed, "window long, id long, sum long, start int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from curalink.llm import repeats
@@ -44,3 +45,20 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, block_regions):
 
 def test_no_documents(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_suffix_order_equals_sorted_strings(monkeypatch, colliding):
+    if colliding:  # every hash is equal, so only the comparison of bytes tells strings apart
+        monkeypatch.setattr(repeats.RunHashes, "of", lambda self, starts, lengths: np.zeros(len(starts), np.uint64))
+        monkeypatch.setattr(repeats.RunHashes, "all", lambda self, n: np.zeros(len(self.sums) - n, np.uint64))
+    rng = random.Random(5)
+    for length in (1, 3, 8, 20):
+        data = bytes(rng.choice(b"ab") for _ in range(300))
+        starts = np.array(rng.sample(range(300 - length + 1), 300 - length + 1))
+        groups = np.array([rng.randint(0, 2) for _ in starts], np.uint64)
+        suffixes = repeats.Suffixes(data, repeats.RunHashes(data), starts, groups, length)
+        keys = [(g, data[s : s + length]) for g, s in zip(groups.tolist(), starts.tolist())]
+        if not colliding:
+            assert [keys[i] for i in suffixes.order()] == sorted(keys)
+        assert suffixes.repeated().tolist() == [n > 1 for n in map(Counter(keys).get, keys)]
