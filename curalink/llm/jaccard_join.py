@@ -28,9 +28,9 @@ from curalink.operators.graph import connected_components
 from curalink.session import checkpoint_dir, ship_package
 from curalink.tables import read_table
 
-#: A shingle is frequent if at least one document in so many holds it. This also
-#: bounds the table of frequent shingles: documents hold a few hundred on average.
-FREQUENT_SHARE = 1000
+#: A shingle is frequent if at least one document in so many holds it. The table of
+#: frequent shingles has at most so many times the mean size of a set as entries.
+FREQUENT_SHARE = 8000
 #: A parity bitmap of 256 places for every set, as four numbers.
 FOLDS = ("fold0", "fold1", "fold2", "fold3")
 
