@@ -18,18 +18,23 @@ def byte_cells(lines: DataFrame, file_col: str, line_col: str, raw_col: str) ->
     return lines.select(file_col, line_col, cells.alias("cells")).filter(F.size("cells") >= 2)
 
 
-def typed_byte_table(lines: DataFrame, n_columns: int, file_col: str = "feed_file", line_col: str = "line_no",
-                     raw_col: str = "line") -> DataFrame:
-    """The first n_columns cells of every line as columns c0..c{n-1}: a column
-    is decoded as UTF-8 text when all its present cells are valid UTF-8, and
-    stays binary otherwise. One aggregate (a single row) decides the types."""
+def typed_byte_table(lines: DataFrame, file_col: str = "feed_file", line_col: str = "line_no", raw_col: str = "line") -> DataFrame:
+    """The file and line number, one column per header cell, and extra_cells, the
+    cells beyond the header's as bytes.
+
+    The first line of each file with two or more fields is its header; all files
+    share one layout, and the first file names the columns. A column is decoded as
+    UTF-8 text when all its present cells are valid UTF-8, and stays binary
+    otherwise. One aggregate (a single row) decides the types."""
     cells = byte_cells(lines, file_col, line_col, raw_col)
-    picked = cells.select(file_col, line_col, *[F.get(F.col("cells"), i).alias(f"c{i}") for i in range(n_columns)])
-    validity = picked.agg(
-        *[F.coalesce(F.bool_and(F.when(F.col(f"c{i}").isNotNull(), is_valid_utf8(f"c{i}"))), F.lit(True)).alias(f"c{i}")
-          for i in range(n_columns)]
-    ).first()
-    return picked.select(
+    headers = cells.groupBy(file_col).agg(F.min(line_col).alias(line_col))
+    header = cells.agg(F.min_by("cells", F.struct(file_col, line_col))).first()[0] or []
+    rows = cells.join(headers, [file_col, line_col], "left_anti")
+    cell = [F.get("cells", F.lit(i)) for i in range(len(header))]
+    valid = [F.coalesce(F.bool_and(F.when(c.isNotNull(), is_valid_utf8(c))), F.lit(True)) for c in cell]
+    texts = rows.agg(F.array(*valid)).first()[0]
+    return rows.select(
         file_col, line_col,
-        *[(F.decode(F.col(f"c{i}"), "UTF-8") if validity[f"c{i}"] else F.col(f"c{i}")).alias(f"c{i}") for i in range(n_columns)],
+        *[(F.decode(c, "UTF-8") if text else c).alias(bytes(name).decode(errors="replace")) for c, text, name in zip(cell, texts, header)],
+        F.slice("cells", len(header) + 1, F.greatest(F.size("cells") - len(header), F.lit(0))).alias("extra_cells"),
     )

@@ -184,12 +184,20 @@ def test_typed_byte_table_keeps_invalid_columns_as_bytes(spark):
     from curalink.sources.raw_tsv import typed_byte_table
 
     # Made-up lines: the second column carries a lone 0x93 byte, invalid as UTF-8.
-    rows = [("f", 1, bytearray(b"a\tcaf\xc3\xa9\r")), ("f", 2, bytearray(b"b\tq\x93\r")), ("f", 3, bytearray(b"single"))]
-    df = spark.createDataFrame(rows, "feed_file string, line_no bigint, line binary")
-    out = typed_byte_table(df, 2)
-    assert dict(out.dtypes)["c0"] == "string" and dict(out.dtypes)["c1"] == "binary"
-    got = sorted((r.line_no, r.c0, bytes(r.c1)) for r in out.collect())
-    assert got == [(1, "a", "café".encode()), (2, "b", b"q\x93")]
+    texts = [b"single", b"Name\tTitl\xc3\xa9\r", b"a\tcaf\xc3\xa9\r", b"b\tq\x93\tmore\t\r", b"single", b"c\t"]
+    rows = [("f", i, bytearray(t)) for i, t in enumerate(texts)] + [("g", 0, bytearray(texts[1])), ("g", 1, bytearray(b"d\te"))]
+    out = typed_byte_table(spark.createDataFrame(rows, "feed_file string, line_no bigint, line binary"))
+    assert out.dtypes[2:] == [("Name", "string"), ("Titlé", "binary"), ("extra_cells", "array<binary>")]
+    got = sorted((r[0], r[1], r[2], bytes(r[3]), [bytes(c) for c in r[4]]) for r in out.collect())
+    assert got == [
+        ("f", 2, "a", "café".encode(), []), ("f", 3, "b", b"q\x93", [b"more", b""]), ("f", 5, "c", b"", []), ("g", 1, "d", b"e", []),
+    ]
+
+
+def test_typed_byte_table_of_no_lines(spark):
+    from curalink.sources.raw_tsv import typed_byte_table
+
+    assert typed_byte_table(spark.createDataFrame([], "feed_file string, line_no bigint, line binary")).count() == 0
 
 
 def test_long_quoted_cells(spark):
