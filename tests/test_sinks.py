@@ -77,3 +77,28 @@ def test_registry_load_drops_empty_columns_and_reports_fallback(spark, small_dir
     assert loaded.count() == registry_audits.registry_ingest(spark, small_dir).count()
     df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "k int, empty string, some string")
     assert drop_null_columns(df).columns == ["k", "some"]
+
+
+def test_ignore_list_report(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="curalink-sink-"), "ignored")
+    # Made-up names: one without a reason, one with characters that need quotes.
+    rows = [("b", "typo"), ("a\"b\tc", None), ("Z", "class of drugs")]
+    curation.write_ignore_list(spark.createDataFrame(rows, "Drugs string, Reason string"), out)
+    written = [r for text in read_parts(out) for r in csv.reader(text.splitlines(), delimiter="\t")]
+    assert [r for r in written if r != ["Drugs", "Reason"]] == [["Z", "class of drugs"], ["a\"b\tc", ""], ["b", "typo"]]
+
+
+def test_parquet_reports_read_back(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="curalink-sink-")
+    reports.write_catalog(spark, small_dir, f"{folder}/catalog")
+    reports.write_catalog_quarantine(spark, small_dir, f"{folder}/quarantine")
+    studies.write_fetch_errors(studies.study_fetch_errors(spark, small_dir), f"{folder}/errors")
+    expected = {
+        "catalog": reports.inputs.catalog(spark, small_dir),
+        "quarantine": reports.catalog_row_quarantine(spark, small_dir),
+        "errors": studies.study_fetch_errors(spark, small_dir),
+    }
+    for name, table in expected.items():
+        stored = spark.read.parquet(f"{folder}/{name}")
+        assert stored.columns == table.columns
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, table.collect()))
