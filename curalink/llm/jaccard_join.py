@@ -48,7 +48,7 @@ def _frequent(docs: DataFrame, words: int) -> pd.DataFrame:
 
     total = docs.count()
     found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return found.filter(F.col("n") >= max(3, total // FREQUENT_SHARE)).toPandas()
+    return found.filter(F.col("n") >= max(3, total // FREQUENT_SHARE)).toArrow().to_pandas()
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
