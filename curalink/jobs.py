@@ -14,6 +14,7 @@ JOBS = {
     "empty_registry_columns": registry_audits.empty_registry_columns,
     "feed_encoding_audit": registry_audits.feed_encoding_audit,
     "registry_column_encodings": registry_audits.registry_column_encodings,
+    "registry_byte_table": registry_audits.registry_byte_table,
     "registry_row_quarantine": registry_audits.registry_row_quarantine,
     "registry_snapshot_diff": registry_audits.registry_snapshot_diff,
     "registry_trial_history": registry_audits.registry_trial_history,
@@ -33,6 +34,7 @@ JOBS = {
     "mention_outcomes": mention_audits.mention_outcomes,
     "correction_usage": mention_audits.correction_usage,
     "shared_aliases": mention_audits.shared_aliases,
+    "alias_conflict_resolution": mention_audits.alias_conflict_resolution,
     "alias_groups": mention_audits.alias_groups,
     "candidate_table": candidates.candidate_table,
     "candidate_table_by_synonym": candidates.candidate_table_by_synonym,
@@ -42,12 +44,14 @@ JOBS = {
     "lookup_retry_queue": curation.lookup_retry_queue,
     "ignore_list_proposals": curation.ignore_list_proposals,
     "catalog_cid_check": curation.catalog_cid_check,
+    "catalog_update_proposals": curation.catalog_update_proposals,
     "missing_queue_delta": curation.missing_queue_delta,
     "correction_suggestions": curation.correction_suggestions,
     "curation_refresh": curation.curation_refresh,
     "code_list_ingest": studies.code_list_ingest,
     "trial_interventions": studies.trial_interventions,
     "all_trial_interventions": studies.all_trial_interventions,
+    "compound_trial_evidence": studies.compound_trial_evidence,
     "study_key_values": studies.study_key_values,
     "latest_study_per_trial": studies.latest_study_per_trial,
     "study_fetch_errors": studies.study_fetch_errors,

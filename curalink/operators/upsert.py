@@ -45,10 +45,24 @@ def applied_batches(spark: SparkSession, table: str) -> set[str]:
     return {r["batch_id"] for r in _log(spark, table).select("batch_id").dropna().distinct().collect()}
 
 
-def record_batch(spark: SparkSession, table: str, batch_id: str | None, generation: int = 0, buckets: list[int] = (), columns: str | None = None) -> None:
-    """Logs a batch in one file, so that it counts in full or not at all."""
-    rows = [(batch_id, generation, b, columns) for b in buckets] or [(batch_id, generation, None, columns)]
-    spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{table}/_applied")
+def not_applied(spark: SparkSession, table: str, batch_ids: DataFrame) -> DataFrame:
+    """The rows of a one-column table of batch ids that the table has not merged."""
+    (name,) = batch_ids.columns
+    done = _log(spark, table).select(F.col("batch_id").alias(name))
+    return batch_ids.distinct().join(done, name, "left_anti")
+
+
+def record_batch(
+    spark: SparkSession, table: str, batch_id: str | DataFrame | None, generation: int = 0, buckets: list[int] = (), columns: str | None = None
+) -> None:
+    """Logs a batch, or a one-column table of batches merged together, in one file,
+    so that it counts in full or not at all."""
+    many = isinstance(batch_id, DataFrame)
+    first = None if many else batch_id
+    rows = spark.createDataFrame([(first, generation, b, columns) for b in buckets] or [(first, generation, None, columns)], LOG)
+    if many:
+        rows = rows.unionByName(batch_id.toDF("batch_id"), allowMissingColumns=True)
+    rows.coalesce(1).write.mode("append").parquet(f"{table}/_applied")
 
 
 def _current(spark: SparkSession, table: str) -> DataFrame | None:
@@ -81,7 +95,7 @@ def merge_batch(
     batch: DataFrame,
     keys: list[str],
     combine: Callable[[DataFrame], DataFrame],
-    batch_id: str | None = None,
+    batch_id: str | DataFrame | None = None,
     buckets: int = 64,
     bucket_keys: list[str] | None = None,
 ) -> bool:
@@ -89,11 +103,13 @@ def merge_batch(
 
     `combine` receives old and new rows together (same columns) and returns one
     row per key; it must be associative.
+    `batch_id` may be a one-column table of ids that this batch covers; the caller
+    then leaves out what was applied before (see not_applied).
     `bucket_keys` (default: keys) decides which rows share a bucket; it must be
     a subset of keys.
     """
     bucket_keys = bucket_keys or keys
-    if batch_id is not None and batch_id in applied_batches(spark, table):
+    if isinstance(batch_id, str) and batch_id in applied_batches(spark, table):
         return False
     checkpoint_dir(spark)
     new = batch.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint()
@@ -103,13 +119,14 @@ def merge_batch(
     merged = combine(rows.drop(BUCKET))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
     generation = (_log(spark, table).agg(F.max("generation")).first()[0] or 0) + 1
+    while exists(spark, f"{table}/data/{GENERATION}={generation}"):  # left by a run that stopped before its log entry
+        generation += 1
     replaced = [r[0] for r in touched.collect()]  # at most one per bucket
     if replaced:
         (
             merged.withColumn(GENERATION, F.lit(generation).cast("bigint"))
             .withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy(GENERATION, BUCKET)
             .parquet(f"{table}/data")
         )

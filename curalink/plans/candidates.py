@@ -77,6 +77,6 @@ def candidate_table_by_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_candidate_table(candidates: DataFrame, path: str) -> None:
     """Tab-separated candidate table headed by the catalog's header names and
-    trials_html, sorted by source line; replaces the previous output."""
+    trials_html, sorted by source line."""
     out = candidates.orderBy("export_file", "line_no").drop("export_file", "line_no")
     write_tsv(out, path, header_names=HEADER_OF)

@@ -58,7 +58,7 @@ def missing_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_missing_report(missing: DataFrame, path: str) -> None:
-    """Tab-separated queue with header Drugs, Pubchem in rank order; replaces the previous report."""
+    """Tab-separated queue with header Drugs, Pubchem in rank order."""
     write_tsv(missing.orderBy("rank").select("Drugs", "Pubchem"), path)
 
 
@@ -128,6 +128,29 @@ def catalog_cid_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("export_file", "line_no", "compound_name", "pubchem", cids.alias("lookup_cids"), status.alias("status"))
 
 
+def catalog_update_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compound id found for queue names: the names, the catalog compounds
+    recorded under that id, whether to add aliases or a compound, and the number
+    of trials that mention the names."""
+    queue = with_pubchem(current_missing_names(spark, data_dir), inputs.cid_lookup(spark, data_dir)).filter(F.col("Pubchem") != "")
+    ids = queue.select("Drugs", F.explode(F.split("Pubchem", ",")).alias("cid")).distinct()
+    names = ids.groupBy("cid").agg(F.array_sort(F.collect_set("Drugs")).alias("names"))
+    recorded = (
+        inputs.catalog(spark, data_dir)
+        .filter(F.col("pubchem").isNotNull())
+        .groupBy(F.col("pubchem").alias("cid"))
+        .agg(F.array_sort(F.collect_set("compound_name")).alias("catalog_names"))
+    )
+    mentions = inputs.mentions(spark, data_dir).filter(F.col("trial_id").isNotNull()).select(F.col("drug").alias("Drugs"), "trial_id")
+    trials = ids.join(mentions.distinct(), "Drugs").select("cid", "trial_id").distinct().groupBy("cid").agg(F.count("*").alias("trials"))
+    catalog_names = F.coalesce("catalog_names", F.array().cast("array<string>"))
+    return names.join(recorded, "cid", "left").join(trials, "cid", "left").select(
+        "cid", "names", catalog_names.alias("catalog_names"),
+        F.when(F.size(catalog_names) > 0, "add_alias").otherwise("add_compound").alias("edit"),
+        F.coalesce("trials", F.lit(0)).alias("trials"),
+    )
+
+
 def missing_for_snapshot(spark: SparkSession, data_dir: str, rank: int) -> DataFrame:
     """Queue names with the rank-th newest snapshot as the current registry."""
     registry = registry_ingest(snapshot_lines(inputs.feed_lines(spark, data_dir), rank))
@@ -149,40 +172,48 @@ def missing_queue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_EDITS = 2
 
 
-def deletion_variants(c: F.Column, k: int = MAX_EDITS) -> F.Column:
-    """All strings made by deleting up to k characters, the string itself included.
-    Two strings are within edit distance k only if they share such a variant."""
-    variants = F.array(c)
-    level = F.array(c)
-    for _ in range(k):
-        level = F.array_distinct(
-            F.flatten(
-                F.transform(
-                    level,
-                    lambda s: F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
-                        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))),
-                    ),
-                )
-            )
-        )
-        variants = F.array_union(variants, level)
-    return variants
+def _piece_start(length: F.Column, i: int) -> F.Column:
+    """Zero-based start of the i-th of MAX_EDITS + 1 pieces of a text."""
+    return F.floor(length * i / (MAX_EDITS + 1)).cast("int")
+
+
+def text_pieces(text: F.Column) -> F.Column:
+    """The text's pieces as (length of the text, number of the piece, piece)."""
+    n = F.length(text)
+    piece = lambda i: F.substring(text, _piece_start(n, i) + 1, _piece_start(n, i + 1) - _piece_start(n, i))
+    return F.array(*[F.struct(n.alias("n"), F.lit(i).alias("i"), piece(i).alias("piece")) for i in range(MAX_EDITS + 1)])
+
+
+def possible_pieces(text: F.Column) -> F.Column:
+    """Pieces that a text within MAX_EDITS edits of this one may have. Each edit
+    touches one piece, so one survives, moved by at most MAX_EDITS places."""
+    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
+    found = []
+    for longer in shifts:
+        n = F.length(text) + longer
+        for i in range(MAX_EDITS + 1):
+            size = _piece_start(n, i + 1) - _piece_start(n, i)
+            for shift in shifts:
+                start = _piece_start(n, i) + shift
+                inside = (n >= 0) & (start >= 0) & (start + size <= F.length(text))
+                found.append(F.when(inside, F.struct(n.alias("n"), F.lit(i).alias("i"), F.substring(text, start + 1, size).alias("piece"))))
+    return F.array_distinct(F.array_compact(F.array(*found)))
 
 
 def correction_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog synonyms within edit distance 1-2 of a queue name (lower-cased).
 
-    Candidates come from an equi-join on shared deletion variants, which finds
-    every pair within the distance without comparing all pairs; the exact
-    distance is then computed for each candidate."""
+    Candidates share a piece at nearly the same place, which finds every pair
+    within the distance with a fixed number of join keys for a name of any
+    length; the exact distance is then computed for each candidate."""
     missing = current_missing_names(spark, data_dir).filter(F.col("Drugs") != "")
     synonyms = inputs.synonyms(spark, data_dir).select("compound_name", "synonym").distinct()
-    left = missing.select("Drugs", F.explode(deletion_variants(F.lower("Drugs"))).alias("_v")).distinct()
-    right = synonyms.select("compound_name", "synonym", F.explode(deletion_variants(F.col("synonym"))).alias("_v")).distinct()
-    pairs = left.join(right, "_v").select("Drugs", "compound_name", "synonym").distinct()
-    distance = F.levenshtein(F.lower("Drugs"), F.col("synonym"))
-    return pairs.withColumn("distance", distance.cast("int")).filter(F.col("distance").between(1, MAX_EDITS))
+    left = missing.select("Drugs", F.explode(possible_pieces(F.lower("Drugs"))).alias("_p"))
+    right = synonyms.select("synonym").distinct().select("synonym", F.explode(text_pieces(F.col("synonym"))).alias("_p"))
+    distance = F.levenshtein(F.lower("Drugs"), F.col("synonym"), MAX_EDITS)
+    pairs = left.join(right, "_p").select("Drugs", "synonym").distinct().withColumn("distance", distance.cast("int"))
+    near = pairs.filter(F.col("distance").between(1, MAX_EDITS))
+    return near.join(synonyms, "synonym").select("Drugs", "compound_name", "synonym", "distance")
 
 
 def curation_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

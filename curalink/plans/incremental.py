@@ -7,9 +7,8 @@ newer data. candidate_table_merge keeps the candidate table equal to the one
 computed from the newest snapshot seen so far, rewriting only the buckets of
 compounds whose trial list or status changed.
 
-Both jobs take files in arrival (fetched_at) order, record each applied file,
-skip files already applied (a rerun changes nothing) and resume from the log
-after a stop.
+Both jobs merge all new files at once, record each applied file, skip files
+already applied (a rerun changes nothing) and resume from the log after a stop.
 """
 
 from __future__ import annotations
@@ -17,23 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curalink.operators.upsert import applied_batches, merge_batch, read_table, record_batch
+from curalink.operators.upsert import merge_batch, not_applied, read_table, record_batch
 from curalink.plans import inputs
 from curalink.plans.candidates import CANDIDATE_COLUMNS, exact_trials, shape_candidates
 from curalink.operators.linking import resolve_mentions, trial_mentions
-from curalink.session import state_dir
-from curalink.sources.registry import registry_ingest
+from curalink.session import checkpoint_dir, state_dir
+from curalink.sources.registry import current_lines, registry_ingest
 
 TRIAL_VALUES = ["ID", "Title", "Drugs", "Type", "Ctl", "MA", "trial_url"]
 TRIAL_COLUMNS = ["trial_id", *TRIAL_VALUES, "first_seen", "last_seen", "active"]
 
 
-def arrival_order(lines: DataFrame) -> list[str]:
-    """Feed files in arrival order: one small row per file, not per line."""
-    files = lines.groupBy("feed_file").agg(F.min("fetched_at").alias("t")).orderBy("t", "feed_file")
-    return [r["feed_file"] for r in files.collect()]
-
-
 def trial_partials(registry: DataFrame) -> DataFrame:
     """Per trial, the mergeable state of some parsed rows."""
     order = F.struct("snapshot_date", "feed_file", "line_no")
@@ -69,24 +62,23 @@ def trial_table(state: DataFrame) -> DataFrame:
 
 
 def merge_registry_files(spark: SparkSession, lines: DataFrame, table: str) -> int:
-    """Applies every file of `lines` not yet in the table, in arrival order;
+    """Applies every file of `lines` not yet in the table, all in one merge;
     returns the number of files applied."""
-    done = applied_batches(spark, table)
-    count = 0
-    for feed_file in arrival_order(lines):
-        if feed_file in done:
-            continue
-        batch = registry_ingest(lines.filter(F.col("feed_file") == feed_file))
-        merge_batch(spark, table, trial_partials(batch), ["trial_id"], combine_trials, batch_id=feed_file)
-        count += 1
+    checkpoint_dir(spark)
+    files = not_applied(spark, table, lines.select("feed_file")).checkpoint()
+    count = files.count()
+    if count:
+        batch = registry_ingest(lines.join(files, "feed_file", "left_semi"))
+        merge_batch(spark, table, trial_partials(batch), ["trial_id"], combine_trials, batch_id=files)
     return count
 
 
 def registry_snapshot_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upserts every registry file into a persistent trial table and returns it."""
     table = table or state_dir(spark, "trial_table")
-    merge_registry_files(spark, inputs.feed_lines(spark, data_dir), table)
-    return trial_table(read_table(spark, table))
+    lines = inputs.feed_lines(spark, data_dir)
+    merge_registry_files(spark, lines, table)
+    return trial_table(read_table(spark, table, trial_partials(registry_ingest(lines)).schema))
 
 
 def _snapshot_candidates(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
@@ -102,35 +94,26 @@ def _combine_latest(rows: DataFrame) -> DataFrame:
 
 def candidate_table_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Keeps a stored candidate table equal to the candidate table of the newest
-    snapshot seen so far, file by file in arrival order, and returns it."""
+    snapshot seen so far, and returns it. Only changed rows are merged; a row whose
+    catalog line is gone is kept as a null and not returned."""
     table = table or state_dir(spark, "candidate_table")
+    checkpoint_dir(spark)
     lines = inputs.feed_lines(spark, data_dir)
-    files = lines.groupBy("feed_file").agg(F.min("fetched_at").alias("t"), F.max("snapshot_date").alias("d"))
-    order = [(r["feed_file"], r["d"]) for r in files.orderBy("t", "feed_file").collect()]
-    done = applied_batches(spark, table)
-    seen_dates = [d for f, d in order if f in done]
-    newest = max(seen_dates) if seen_dates else None
-    value_cols = [c for c in CANDIDATE_COLUMNS if c not in ("export_file", "line_no")]
+    key = ["export_file", "line_no"]
+    value_cols = [c for c in CANDIDATE_COLUMNS if c not in key]
     empty = "export_file string, line_no bigint, r struct<" + ",".join(f"{c}:string" for c in value_cols) + ">, version bigint"
-    for feed_file, date in order:
-        if feed_file in done:
-            continue
-        if newest is not None and date < newest:
-            record_batch(spark, table, feed_file)
-            done.add(feed_file)
-            continue
-        newest = date
-        done.add(feed_file)
-        current_files = [f for f, d in order if f in done and d == date]
-        current = lines.filter(F.col("feed_file").isin(current_files))
-        fresh = _snapshot_candidates(spark, data_dir, current).select(
-            "export_file", "line_no", F.struct(*value_cols).alias("r")
-        )
-        stored = read_table(spark, table, empty).select("export_file", "line_no", F.col("r").alias("_old"))
+    files = not_applied(spark, table, lines.select("feed_file")).checkpoint()
+    current = current_lines(lines)
+    if not current.join(files, "feed_file", "left_semi").isEmpty():
+        fresh = _snapshot_candidates(spark, data_dir, current).select(*key, F.struct(*value_cols).alias("r"))
+        stored = read_table(spark, table, empty)
+        version = (stored.agg(F.max("version")).first()[0] or 0) + 1
         changed = (
-            fresh.join(stored, ["export_file", "line_no"], "left")
-            .filter(F.col("_old").isNull() | ~F.col("r").eqNullSafe(F.col("_old")))
-            .select("export_file", "line_no", "r", F.lit(len(done)).cast("bigint").alias("version"))
+            fresh.join(stored.select(*key, F.col("r").alias("_old")), key, "full_outer")
+            .filter(~F.col("r").eqNullSafe(F.col("_old")))
+            .select(*key, "r", F.lit(version).cast("bigint").alias("version"))
         )
-        merge_batch(spark, table, changed, ["export_file", "line_no"], _combine_latest, batch_id=feed_file)
-    return read_table(spark, table, empty).select("export_file", "line_no", "r.*").select(*CANDIDATE_COLUMNS)
+        merge_batch(spark, table, changed, key, _combine_latest, batch_id=files)
+    elif not files.isEmpty():
+        record_batch(spark, table, files)
+    return read_table(spark, table, empty).filter(F.col("r").isNotNull()).select(*key, "r.*").select(*CANDIDATE_COLUMNS)

@@ -27,7 +27,7 @@ from curalink.operators.linking import fixed_tokens
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
 from curalink.plans.curation import current_missing_names
-from curalink.plans.sketches import similar_pairs
+from curalink.plans.sketches import matching_pairs
 from curalink.session import checkpoint_dir
 
 NGRAM_FEATURES = 1 << 14
@@ -137,10 +137,13 @@ def _with_context(names: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def ignore_reason_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue name, the most likely ignore reason learned from the ignore list."""
+    """Per queue name, the most likely ignore reason learned from the ignore list.
+    Reasons that give a substance id (sid:...) count as one reason, sid."""
     checkpoint_dir(spark)
     context = mention_context(spark, data_dir).checkpoint(eager=True)
-    train = _with_context(inputs.ignored(spark, data_dir).filter(F.col("Reason").isNotNull()), context).checkpoint(eager=True)
+    reason = F.when(F.col("Reason").startswith("sid:"), "sid").otherwise(F.col("Reason"))
+    reasons = inputs.ignored(spark, data_dir).filter(F.col("Reason").isNotNull()).withColumn("Reason", reason)
+    train = _with_context(reasons, context).checkpoint(eager=True)
     indexer = StringIndexer(inputCol="Reason", outputCol="label", handleInvalid="skip").fit(train)
     pipeline = Pipeline(
         stages=[
@@ -184,15 +187,12 @@ def compound_name_matcher(spark: SparkSession, data_dir: str, min_similarity: fl
         fixes = inputs.fixes(spark, data_dir).select(trigrams(F.col("wrong")).alias("w"), trigrams(F.col("right")).alias("r"))
         sims = fixes.select((F.size(F.array_intersect("w", "r")) / F.size(F.array_union("w", "r"))).alias("j"))
         calibrated = sims.agg(F.percentile_approx("j", 0.05)).first()[0]
-        min_similarity = 0.5 if calibrated is None else max(0.3, float(calibrated))
-    docs = queue.select(F.concat(F.lit("q:"), "Drugs").alias("k"), trigrams(F.col("Drugs")).alias("sh")).unionByName(
-        synonyms.select(F.concat(F.lit("s:"), "synonym").alias("k"), trigrams(F.col("synonym")).alias("sh")).distinct()
-    )
-    pairs = similar_pairs(docs, min_similarity)
-    pairs = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "jaccard"))
+        min_similarity = 0.5 if calibrated is None else float(calibrated)
+    names = queue.select(F.col("Drugs").alias("k"), trigrams(F.col("Drugs")).alias("sh"))
+    known = synonyms.select(F.col("synonym").alias("k"), trigrams(F.col("synonym")).alias("sh")).distinct()
     similar = (
-        pairs.filter(F.col("a").startswith("q:") & F.col("b").startswith("s:"))
-        .select(F.substring("a", 3, 1 << 30).alias("Drugs"), F.substring("b", 3, 1 << 30).alias("synonym"), "jaccard")
+        matching_pairs(names, known, min_similarity)
+        .select(F.col("a").alias("Drugs"), F.col("b").alias("synonym"), "jaccard")
         .join(synonyms, "synonym")
         .groupBy("Drugs", "compound_name")
         .agg(F.max("jaccard").alias("score"))

@@ -228,6 +228,30 @@ def shared_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alias_conflict_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each synonym claimed by several compounds, the claimant with the most
+    trials (ties: the least name) and the greatest number among the others. The
+    name is null if no claimant has a trial."""
+    found = inputs.resolved(spark, data_dir).filter(F.col("compound_name").isNotNull() & F.col("trial_id").isNotNull())
+    trials = found.select("compound_name", "trial_id").distinct().groupBy("compound_name").agg(F.count("*").alias("n"))
+    claims = (
+        inputs.synonyms(spark, data_dir)
+        .filter(F.col("compound_name").isNotNull())
+        .select("synonym", "compound_name").distinct()
+        .join(trials, "compound_name", "left")
+        .select("synonym", "compound_name", F.coalesce("n", F.lit(0)).alias("n"))
+    )
+    first = claims.groupBy("synonym").agg(F.min(F.struct((-F.col("n")).alias("order"), F.col("compound_name").alias("name"))).alias("first"))
+    # A synonym with a single claimant has no other and drops out.
+    others = claims.join(first, "synonym").filter(F.col("compound_name") != F.col("first.name"))
+    return others.groupBy("synonym").agg(F.first("first").alias("first"), F.max("n").alias("runner_up_trials")).select(
+        "synonym",
+        F.when(F.col("first.order") < 0, F.col("first.name")).alias("compound_name"),
+        (-F.col("first.order")).alias("trials"),
+        "runner_up_trials",
+    )
+
+
 def alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compounds linked, directly or through a chain, by shared synonyms: each
     with its group's least name and the group size."""

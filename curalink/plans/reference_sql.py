@@ -718,7 +718,35 @@ FROM shingles a JOIN shingles b ON a.trial_id < b.trial_id
 WHERE len(list_intersect(a.sh, b.sh)) / len(list_distinct(list_concat(a.sh, b.sh))) >= 0.9"""
 
 # Query name to reference SQL.
+ALIAS_CONFLICT_RESOLUTION_SQL = f"""{CURRENT_LINKING},
+trials_of AS (
+  SELECT compound_name, count(DISTINCT trial_id) AS n FROM cur_resolved WHERE compound_name IS NOT NULL GROUP BY 1
+),
+claims AS (
+  SELECT s.synonym, s.compound_name, coalesce(t.n, 0) AS n,
+         row_number() OVER (PARTITION BY s.synonym ORDER BY coalesce(t.n, 0) DESC, s.compound_name) AS place
+  FROM (SELECT DISTINCT synonym, compound_name FROM compound_synonyms WHERE compound_name IS NOT NULL) s
+  LEFT JOIN trials_of t USING (compound_name)
+)
+SELECT a.synonym, CASE WHEN a.n > 0 THEN a.compound_name END AS compound_name, a.n AS trials, b.n AS runner_up_trials
+FROM claims a JOIN claims b ON a.synonym = b.synonym AND a.place = 1 AND b.place = 2"""
+
+CATALOG_UPDATE_PROPOSALS_SQL = f"""{CURRENT_LINKING},{_MISSING},
+ids AS (
+  SELECT DISTINCT "Drugs", unnest(string_split("Pubchem", ',')) AS cid FROM missing_report WHERE "Pubchem" <> ''
+),
+recorded AS (
+  SELECT pubchem AS cid, list_sort(list(DISTINCT compound_name)) AS catalog_names
+  FROM catalog WHERE compound_name IS NOT NULL GROUP BY 1
+)
+SELECT i.cid, list_sort(list(DISTINCT i."Drugs")) AS names, coalesce(any_value(r.catalog_names), []) AS catalog_names,
+       CASE WHEN any_value(r.catalog_names) IS NULL THEN 'add_compound' ELSE 'add_alias' END AS edit,
+       count(DISTINCT m.trial_id) AS trials
+FROM ids i LEFT JOIN recorded r USING (cid) LEFT JOIN cur_mentions m ON m.drug = i."Drugs" GROUP BY i.cid"""
+
 REFERENCE_SQL = {
+    "alias_conflict_resolution": ALIAS_CONFLICT_RESOLUTION_SQL,
+    "catalog_update_proposals": CATALOG_UPDATE_PROPOSALS_SQL,
     "registry_ingest": REGISTRY_INGEST_SQL,
     "trials_with_text": TRIALS_WITH_TEXT_SQL,
     "trials_without_url": TRIALS_WITHOUT_URL_SQL,

@@ -12,6 +12,7 @@ from curalink.functions.text import contains_any, map_flag
 from curalink.operators.clean import drop_null_columns
 from curalink.operators.ordering import first_rows
 from curalink.plans import inputs
+from curalink.sources.raw_tsv import byte_fields
 from curalink.sources.registry import (
     FEED_COLUMNS,
     INGEST_COLUMNS,
@@ -259,3 +260,9 @@ def registry_trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("v").alias("v"),
     )
     return runs.select("trial_id", "valid_from", "valid_to", *[F.col(f"v.{c}").alias(c) for c in TRACKED_COLUMNS])
+
+
+def registry_byte_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the registry files under its header name, as text where the
+    whole column is valid UTF-8 and as bytes elsewhere."""
+    return byte_fields(inputs.feed_lines(spark, data_dir))

@@ -75,8 +75,18 @@ def minhash_signatures(shingled: DataFrame, hashes: int = BANDS * ROWS) -> DataF
 def near_duplicate_pairs(docs: DataFrame, key: str, text: str, threshold: float = SIMILARITY) -> DataFrame:
     """(a, b, jaccard) for different keys whose title shingle sets have Jaccard >= threshold."""
     words = docs.select(F.col(key).alias("k"), title_words(F.col(text)).alias("w"))
-    shingled = words.select("k", title_shingles(F.col("w")).alias("sh")).filter(F.col("sh").isNotNull())
-    return similar_pairs(shingled, threshold)
+    shingled = words.select("k", F.array_sort(title_shingles(F.col("w"))).alias("sh")).filter(F.col("sh").isNotNull())
+    # Keys with equal sets are compared once, through the least of them.
+    members = shingled.join(shingled.groupBy("sh").agg(F.min("k").alias("first")), "sh").select("k", "first").distinct()
+    firsts = shingled.groupBy("sh").agg(F.min("k").alias("k"))
+    pairs = similar_pairs(firsts.select("k", "sh"), threshold)
+    between = pairs.join(members.select(F.col("first").alias("a"), F.col("k").alias("ka")), "a").join(
+        members.select(F.col("first").alias("b"), F.col("k").alias("kb")), "b"
+    )
+    same = members.select("first", F.col("k").alias("ka")).join(members.select("first", F.col("k").alias("kb")), "first")
+    return between.select(F.least("ka", "kb").alias("a"), F.greatest("ka", "kb").alias("b"), "jaccard").union(
+        same.filter(F.col("ka") < F.col("kb")).select("ka", "kb", F.lit(1.0))
+    )
 
 
 def similar_pairs(shingled: DataFrame, threshold: float) -> DataFrame:
@@ -104,6 +114,32 @@ def similar_pairs(shingled: DataFrame, threshold: float) -> DataFrame:
     return scored.filter(F.col("jaccard") >= threshold).select("a", "b", "jaccard")
 
 
+def matching_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, jaccard): every key of left with every key of right whose (k, sh) sets
+    share an item and have Jaccard >= threshold.
+
+    Such sets share one of their first items when items are ordered from rare to
+    frequent, so only these are joined on."""
+    both = left.withColumn("side", F.lit("a")).unionByName(right.withColumn("side", F.lit("b")))
+    items = both.select("side", "k", F.size("sh").alias("n"), F.explode("sh").alias("item"))
+    ordered = (
+        items.join(items.groupBy("item").agg(F.count("*").alias("often")), "item")
+        .groupBy("side", "k", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("often", "item"))).alias("items"))
+    )
+    # The small term keeps rounding from shortening a prefix.
+    first = F.least(F.col("n"), F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
+    keys = ordered.select("side", "k", "n", F.explode(F.slice("items", 1, first)).alias("i")).select("side", "k", "n", "i.item")
+    end = lambda s: keys.filter(F.col("side") == s).select("item", F.col("k").alias(s), F.col("n").alias(f"n_{s}"))
+    fits = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-9
+    pairs = end("a").join(end("b"), "item").filter(fits).select("a", "b").distinct()
+    scored = pairs.join(left.select(F.col("k").alias("a"), F.col("sh").alias("sa")), "a").join(
+        right.select(F.col("k").alias("b"), F.col("sh").alias("sb")), "b"
+    )
+    jaccard = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    return scored.select("a", "b", jaccard.alias("jaccard")).filter(F.col("jaccard") >= threshold)
+
+
 def near_duplicate_trials(spark: SparkSession, data_dir: str, threshold: float = SIMILARITY) -> DataFrame:
     """Pairs of different current trials whose titles are near duplicates."""
     latest = (

@@ -40,6 +40,26 @@ def all_trial_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     return interventions(usable_latest(inputs.study_docs(spark, data_dir)))
 
 
+def compound_trial_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compound and trial, whether the current registry, the trial's stored
+    record or both name the compound, with the record's descriptions of its use."""
+    listed = inputs.resolved(spark, data_dir).select(
+        "compound_name", "trial_id", F.lit(True).alias("in_registry"), F.lit(False).alias("in_record"),
+        F.lit(None).cast("string").alias("description"),
+    )
+    used = all_trial_interventions(spark, data_dir).select("trial_id", F.inline("interventions"))
+    synonyms = inputs.synonyms(spark, data_dir).select("compound_name", "synonym").distinct()
+    recorded = used.join(synonyms, F.lower("name") == F.col("synonym")).select(
+        "compound_name", "trial_id", F.lit(False).alias("in_registry"), F.lit(True).alias("in_record"), "description"
+    )
+    both = listed.unionByName(recorded).filter(F.col("compound_name").isNotNull() & F.col("trial_id").isNotNull())
+    return both.groupBy("compound_name", "trial_id").agg(
+        F.bool_or("in_registry").alias("in_registry"),
+        F.bool_or("in_record").alias("in_record"),
+        F.array_sort(F.collect_set("description")).alias("descriptions"),
+    )
+
+
 def write_interventions(pairs: DataFrame, path: str) -> None:
     """Headerless CSV of trial code and its pairs as JSON text."""
     write_csv(pairs.select("trial_id", F.to_json("interventions").alias("interventions")), path)
@@ -76,7 +96,7 @@ def study_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fetch_errors(errors: DataFrame, path: str) -> None:
-    errors.write.mode("overwrite").parquet(path)
+    errors.write.parquet(path)
 
 
 def code_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

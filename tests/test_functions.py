@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curalink.functions import display, encoding, text
 from curalink.functions.csv import csv_fields
 from curalink.functions.json import find_all, parse_json
-from curalink.plans.curation import deletion_variants
+from curalink.plans.curation import possible_pieces, text_pieces
 from curalink.sources.responses import drug_pairs
 
 
@@ -165,10 +165,10 @@ def _edit_distance(a: str, b: str) -> int:
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.text(alphabet="abc", max_size=6), st.text(alphabet="abc", max_size=6))
-def test_deletion_variants_find_every_pair_within_two_edits(spark, a, b):
+@given(st.text(alphabet="abc", max_size=9), st.text(alphabet="abc", max_size=9))
+def test_pieces_find_every_pair_within_two_edits(spark, a, b):
     df = spark.createDataFrame([(a, b)], "a string, b string")
-    row = df.select(deletion_variants(F.col("a")).alias("va"), deletion_variants(F.col("b")).alias("vb")).first()
+    row = df.select(possible_pieces(F.col("a")).alias("va"), text_pieces(F.col("b")).alias("vb")).first()
     share = bool(set(row["va"]) & set(row["vb"]))
     if _edit_distance(a, b) <= 2:
         assert share

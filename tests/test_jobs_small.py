@@ -210,3 +210,43 @@ def test_streams_read_folder_tables(spark, tiny_dir):
     got = {r.trial_id: r.active for r in run(spark, tiny_dir, "registry_feed_stream")}
     assert got == {r.trial_id: r.active for r in run(spark, tiny_dir, "registry_snapshot_merge")}
     assert {r.name_key for r in run(spark, tiny_dir, "cid_reply_stream")} == {"abc", "nd: walk", "foo"}
+
+
+def test_catalog_update_proposals(spark, tiny_dir):
+    got = sorted(tuple(r) for r in run(spark, tiny_dir, "catalog_update_proposals"))
+    assert got == [("7", ["ABC"], [], "add_compound", 1), ("8", ["ABC"], [], "add_compound", 1)]
+
+
+def test_compound_trial_evidence(spark, tiny_dir):
+    got = sorted(tuple(r) for r in run(spark, tiny_dir, "compound_trial_evidence"))
+    assert got == [
+        ("Baz", "NCT03", True, False, []), ("Foo", "NCT01", True, True, ["d1"]),
+        ("Foo", "NCT02", True, False, []), ("Foo", "NCT03", True, False, []),
+    ]
+
+
+def test_registry_byte_table(spark, tiny_dir):
+    rows = {(r.feed_file, r.line_no, r.pos): r for r in run(spark, tiny_dir, "registry_byte_table")}
+    # Lines 2 and 3 of the first file and one line of each other file, of 7 fields each.
+    assert len(rows) == 28
+    title = rows[(NEW_A, 2, 1)]
+    assert (title.column_name, title.text, bytes(title.raw)) == ("Title", None, b"Title \x93q\x81")
+    assert bytes(rows[(NEW_A, 3, 1)].raw) == b"T2"
+    assert (rows[(OLD, 2, 1)].text, rows[(OLD, 2, 1)].raw) == ("Old", None)
+    assert rows[(OLD, 2, 6)].text == ""
+
+
+def test_alias_conflicts_name_the_compound_with_most_trials(spark, tiny_dir, tmp_path):
+    from curalink import tables
+
+    for name in ("trial_feed_lines", "spelling_fixes"):
+        tables.read_table(spark, tiny_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    # Foo is listed in three trials, Baz in one; Qux and Zed are listed nowhere.
+    catalog = [CATALOG_HEADER, "1,Foo,both,", "1,Baz,both,", "1,Zed,none,", "1,Qux,none,"]
+    catalog = ["Drug sheet,,", "Curated list", ",,,,", catalog[0], "Antivirals", *[c + "," * 14 for c in catalog[1:]]]
+    spark.createDataFrame(
+        [("cat.csv", i + 1, line) for i, line in enumerate(catalog)], "export_file string, line_no bigint, line string"
+    ).write.parquet(f"{tmp_path}/catalog_lines.parquet")
+    got = sorted(tuple(r) for r in run(spark, str(tmp_path), "alias_conflict_resolution"))
+    # A mention of the shared name would count for both; none is mentioned here.
+    assert got == [("both", "Foo", 3, 1), ("none", None, 0, 0)]

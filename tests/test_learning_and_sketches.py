@@ -70,3 +70,22 @@ def test_similar_pairs_match_brute_force(spark):
     assert set(got) <= set(brute)
     assert {p for p, j in brute.items() if j >= 0.9} <= set(got)
     assert all(abs(got[p] - brute[p]) < 1e-12 for p in got)
+
+
+def test_matching_pairs_are_complete(spark):
+    import random
+
+    rng = random.Random(5)
+    sets = lambda n: [(f"k{i}", sorted(rng.sample("abcdefghij", rng.randint(1, 8)))) for i in range(n)]
+    left, right = sets(40), sets(40)
+    frame = lambda rows: spark.createDataFrame(rows, "k string, sh array<string>")
+    for threshold in (0.3, 0.45, 0.8):
+        got = {(r.a, r.b) for r in sketches.matching_pairs(frame(left), frame(right), threshold).collect()}
+        want = {(a, b) for a, x in left for b, y in right if len({*x} & {*y}) / len({*x} | {*y}) >= threshold}
+        assert got == want
+
+
+def test_equal_titles_are_all_paired(spark):
+    rows = [(f"t{i}", "one trial of some drug in adults") for i in range(30)] + [("x", "another thing entirely here"), ("y", None)]
+    pairs = sketches.near_duplicate_pairs(spark.createDataFrame(rows, "k string, t string"), "k", "t", 0.9).collect()
+    assert len({(p.a, p.b) for p in pairs}) == len(pairs) == 30 * 29 // 2 and all(p.a < p.b and p.jaccard == 1 for p in pairs)

@@ -8,6 +8,9 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from curalink.plans import candidates, curation, reports, studies
 from curalink.sources.catalog import HEADER_OF
 
@@ -24,7 +27,8 @@ def test_candidate_table_tsv_round_trip(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="curalink-sink-"), "candidates")
     table = candidates.candidate_table(spark, small_dir)
     candidates.write_candidate_table(table, out)
-    candidates.write_candidate_table(table, out)  # overwrites as a whole
+    with pytest.raises(AnalysisException):  # an earlier output is never replaced
+        candidates.write_candidate_table(table, out)
     rows = []
     header = None
     for text in read_parts(out):
