@@ -172,32 +172,39 @@ def missing_queue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_EDITS = 2
 
 
-def _piece_start(length: F.Column, i: int) -> F.Column:
-    """Zero-based start of the i-th of MAX_EDITS + 1 pieces of a text."""
-    return F.floor(length * i / (MAX_EDITS + 1)).cast("int")
+def _piece(n: F.Column, i: F.Column) -> tuple[F.Column, F.Column]:
+    """Zero-based start and length of the i-th of MAX_EDITS + 1 pieces of a text of length n."""
+    start = lambda i: F.floor(n * i / (MAX_EDITS + 1)).cast("int")
+    return start(i), start(i + 1) - start(i)
 
 
 def text_pieces(text: F.Column) -> F.Column:
     """The text's pieces as (length of the text, number of the piece, piece)."""
     n = F.length(text)
-    piece = lambda i: F.substring(text, _piece_start(n, i) + 1, _piece_start(n, i + 1) - _piece_start(n, i))
-    return F.array(*[F.struct(n.alias("n"), F.lit(i).alias("i"), piece(i).alias("piece")) for i in range(MAX_EDITS + 1)])
+
+    def piece(i: F.Column) -> F.Column:
+        start, size = _piece(n, i)
+        return F.struct(n.alias("n"), i.alias("i"), F.substring(text, start + 1, size).alias("piece"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(MAX_EDITS)), piece)
 
 
 def possible_pieces(text: F.Column) -> F.Column:
     """Pieces that a text within MAX_EDITS edits of this one may have. Each edit
     touches one piece, so one survives, moved by at most MAX_EDITS places."""
-    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
-    found = []
-    for longer in shifts:
-        n = F.length(text) + longer
-        for i in range(MAX_EDITS + 1):
-            size = _piece_start(n, i + 1) - _piece_start(n, i)
-            for shift in shifts:
-                start = _piece_start(n, i) + shift
-                inside = (n >= 0) & (start >= 0) & (start + size <= F.length(text))
-                found.append(F.when(inside, F.struct(n.alias("n"), F.lit(i).alias("i"), F.substring(text, start + 1, size).alias("piece"))))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    shifts = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
+
+    def piece(n: F.Column, i: F.Column, shift: F.Column) -> F.Column:
+        start, size = _piece(n, i)
+        start = start + shift
+        inside = (n >= 0) & (start >= 0) & (start + size <= F.length(text))
+        return F.when(inside, F.struct(n.alias("n"), i.alias("i"), F.substring(text, start + 1, size).alias("piece")))
+
+    numbers = F.sequence(F.lit(0), F.lit(MAX_EDITS))
+    moved = lambda n, i: F.transform(shifts, lambda shift: piece(n, i, shift))
+    of_length = lambda n: F.flatten(F.transform(numbers, lambda i: moved(n, i)))
+    found = F.flatten(F.transform(shifts, lambda longer: of_length(F.length(text) + longer)))
+    return F.array_distinct(F.array_compact(found))
 
 
 def correction_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

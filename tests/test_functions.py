@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -164,14 +165,17 @@ def _edit_distance(a: str, b: str) -> int:
     return prev[-1]
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.text(alphabet="abc", max_size=9), st.text(alphabet="abc", max_size=9))
-def test_pieces_find_every_pair_within_two_edits(spark, a, b):
-    df = spark.createDataFrame([(a, b)], "a string, b string")
-    row = df.select(possible_pieces(F.col("a")).alias("va"), text_pieces(F.col("b")).alias("vb")).first()
-    share = bool(set(row["va"]) & set(row["vb"]))
-    if _edit_distance(a, b) <= 2:
-        assert share
+def test_pieces_find_every_pair_within_two_edits(spark):
+    rng = random.Random(3)
+    text = lambda: "".join(rng.choices("abc", k=rng.randint(0, 9)))
+    pairs = [(text(), text()) for _ in range(1500)]
+    long = "x" * 250 + "y" * 250
+    pairs.append((long, long[3:] + "zz"))
+    pairs.append((long, long[2:]))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    rows = df.select("a", "b", F.arrays_overlap(possible_pieces(F.col("a")), text_pieces(F.col("b"))).alias("share")).collect()
+    near = [r for r in rows if _edit_distance(r["a"], r["b"]) <= 2]
+    assert len(near) > 100 and all(r["share"] for r in near)
 
 
 def test_json_values_roundtrip_text():
