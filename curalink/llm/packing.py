@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curalink.llm.common import broadcast_within
+from curalink.llm.jaccard_join import similar_groups
 from curalink.session import checkpoint_dir, ship_package
 from curalink.tables import read_table
 
@@ -102,6 +104,19 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return pack(docs, F.octet_length("text") + 1, F.sha2("text", 256))
 
 
+def pack_near_copies_apart(docs: DataFrame) -> DataFrame:
+    """Like pack_documents, but texts that share four fifths of their five-word
+    shingles, directly or through others, are copies too."""
+    # Ids may be null or shared, so texts are grouped by their hash; equal hashes
+    # are taken as equal texts. Null texts have none and are copies of nothing.
+    own = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    groups = similar_groups(docs.select(own.alias("own"), "text"), words=5, percent=80, id_col="own")
+    led = groups.filter(F.col("own") != F.col("component_id")).groupBy("own").agg(F.min("component_id").alias("leader")).checkpoint()
+    sizes = docs.select("doc_id", "source", (F.octet_length("text") + 1).alias("length"), own.alias("own"))
+    clustered = sizes.join(broadcast_within(led, F.lit(16)), "own", "left")
+    return pack(clustered, F.col("length"), F.coalesce("leader", "own"))
+
+
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences that hold no two near copies."""
+    return pack_near_copies_apart(read_table(spark, data_dir, "documents"))

@@ -92,3 +92,17 @@ def test_packing_keeps_every_byte_and_no_conflicts(spark):
         wanted[doc] += len(text.encode()) + 1 if text is not None else 0
     assert parts == wanted
     assert packing.pack_documents(frame.limit(0)).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark):
+    rng = random.Random(6)
+    base = [f"w{rng.randint(0, 10**6)}" for _ in range(60)]
+    # Made-up near copies: each has another last word. Ids are null or shared.
+    rows = [(i // 2 if i % 3 else None, " ".join([*base[:-1], f"end{i}"]), f"copy{i}") for i in range(12)]
+    rows += [(100 + i, " ".join(f"u{rng.randint(0, 10**6)}" for _ in range(60)), f"other{i}") for i in range(12)]
+    rows += [(200, " ", "blank1"), (201, " ", "blank2"), (202, None, "none")]
+    packed = packing.pack_near_copies_apart(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    copies = {r[0] for r in rows[:12]}
+    assert sorted((sum(d in copies for d in r["doc_ids"]) for r in packed), reverse=True) == [1] * 12
+    assert all(not {200, 201} <= set(r["doc_ids"]) for r in packed)
+    assert sum(r["used"] for r in packed) == sum(len(t.encode()) + 1 for _, t, _ in rows if t is not None)
