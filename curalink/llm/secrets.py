@@ -30,6 +30,13 @@ class SecretRule:
     min_chars: int = 1
 
 
+#: A private key from its header to the END line of the same type; the header alone
+#: if none follows before the next header.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----)?"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -38,7 +45,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
-    SecretRule("key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("key", PRIVATE_KEY),
 )
 
 #: Patterns that branch into more alternatives than this are cut short there: the
