@@ -1,21 +1,24 @@
 """Document fingerprints by winnowing.
 
-Every run of k words is hashed; in every window of w neighbouring hashes the
-least is kept, the rightmost one on ties. Two texts that share at least
-k + w - 1 words in a row share a window, so they keep the same hash there. The
-word position of each kept hash stays with it, so a match can be located and
-extended.
+Every run of k characters is hashed, white space left out; in every window of w
+neighbouring hashes the least is kept, the rightmost one on ties. Two texts that
+share at least k + w - 1 characters in a row share a window, so they keep the same
+hash there. The position of each kept hash stays with it, so a match can be located
+and extended. Lists of words can be winnowed in the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curalink.llm.common import all_matches, ascii_lower, let
+from curalink.llm.common import ascii_lower, let
 
-GRAM_WORDS = 3
-WINDOW_GRAMS = 8
+#: Short enough that even a text of two words keeps several hashes.
+GRAM_CHARS = 5
+WINDOW_GRAMS = 4
 
 #: Spark arrays hold fewer than 2**31 values; the low 31 bits rank positions.
 POSITIONS = (1 << 31) - 1
@@ -35,38 +38,49 @@ def gram_hashes(words: Column, k: int) -> Column:
     return let(hashes, rolled)
 
 
-def winnow(words: Column, k: int = GRAM_WORDS, w: int = WINDOW_GRAMS) -> Column:
-    """The kept hashes as array<struct<hash, pos>> in order of position (the
-    index of the first word of the run). No words, no hashes; fewer than
-    k + w - 1 words form one window."""
+def character_runs(text: Column, k: int) -> Column:
+    """Every run of k characters, white space left out and A-Z lower-cased; a shorter
+    text is one run, a null or blank one has none."""
+
+    def runs(t: Column) -> Column:
+        short = F.when(F.char_length(t) > 0, F.array(t)).otherwise(F.array().cast("array<string>"))
+        # The run is looked ahead for; the match itself is one character long.
+        return F.when(F.char_length(t) < k, short).otherwise(F.regexp_extract_all(t, F.lit(rf"(?s)(?=(.{{{k}}}))."), F.lit(1)))
+
+    return let(F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+", ""), runs)
+
+
+def keep_least(grams: Column, hashed: Callable[[Column], Column], w: int) -> Column:
+    """The least hashes of all windows of w grams as array<struct<hash, pos>> in
+    order of position; fewer than w grams form one window."""
+    last = F.lit(POSITIONS).cast("long")
+    # Upper hash bits decide; below them, later positions rank lower.
+    ranked = F.transform(grams, lambda g, i: F.shiftleft(F.shiftright(hashed(g), 31), 31).bitwiseOR(last - i))
+
+    def least(r: Column) -> Column:
+        def lowest(x: Column, i: Column) -> Column:
+            # Naming the few values of a narrow window is faster than slicing them out.
+            return F.least(x, *[F.get(r, i + F.lit(j)) for j in range(1, w)]) if w <= 4 else F.array_min(F.slice(r, i + 1, w))
+
+        return F.transform(F.slice(r, 1, F.greatest(F.size(r) - F.lit(w - 1), F.least(F.size(r), F.lit(1)))), lowest)
+
+    place = lambda r: (last - r.bitwiseAND(last)).cast("int")
+    return F.transform(
+        F.array_distinct(let(ranked, least) if w > 1 else ranked),
+        lambda r: F.struct(hashed(F.get(grams, place(r))).alias("hash"), place(r).alias("pos")),
+    )
 
-    def kept(grams: Column) -> Column:
-        # Upper hash bits decide; below them, later positions rank lower.
-        ranked = F.transform(
-            grams,
-            lambda h, i: F.shiftleft(F.shiftright(h, 31), 31).bitwiseOR(F.lit(POSITIONS).cast("long") - i),
-        )
-        least = let(
-            ranked,
-            lambda r: F.transform(
-                F.slice(r, 1, F.greatest(F.size(r) - F.lit(w - 1), F.least(F.size(r), F.lit(1)))),
-                lambda _, i: F.array_min(F.slice(r, i + 1, w)),
-            ),
-        )
-        place = lambda r: (F.lit(POSITIONS).cast("long") - r.bitwiseAND(F.lit(POSITIONS).cast("long"))).cast("int")
-        return F.transform(
-            F.array_distinct(least if w > 1 else ranked),
-            lambda r: F.struct(F.get(grams, place(r)).alias("hash"), place(r).alias("pos")),
-        )
 
-    return let(gram_hashes(words, k), kept)
+def winnow(words: Column, k: int, w: int) -> Column:
+    """The kept hashes of a list of words; pos is the index of the first word of the
+    run. No words, no hashes; fewer than k + w - 1 words form one window."""
+    return let(gram_hashes(words, k), lambda grams: keep_least(grams, lambda h: h, w))
 
 
-def fingerprint(text: Column, k: int = GRAM_WORDS, w: int = WINDOW_GRAMS) -> Column:
-    """The winnowed hashes of a whole text. Words are runs of characters other
-    than ASCII white space, with A-Z lower-cased. A null or blank text has an
-    empty fingerprint."""
-    return winnow(all_matches(ascii_lower(text), r"[^\x20\x09-\x0D]+"), k, w)
+def fingerprint(text: Column, k: int = GRAM_CHARS, w: int = WINDOW_GRAMS) -> Column:
+    """The winnowed hashes of a whole text; pos counts characters other than ASCII
+    white space. A null or blank text has an empty fingerprint."""
+    return let(character_runs(text, k), lambda grams: keep_least(grams, F.xxhash64, w))
 
 
 def fingerprint_text(prints: Column) -> Column:
@@ -88,7 +102,7 @@ def likeness(left: Column, right: Column) -> Column:
     )
 
 
-def with_fingerprints(df, columns: dict[str, str], k: int = GRAM_WORDS, w: int = WINDOW_GRAMS):
+def with_fingerprints(df, columns: dict[str, str], k: int = GRAM_CHARS, w: int = WINDOW_GRAMS):
     """Adds a fingerprint column for each text column: {text column: new column}.
     Other columns stay as they are; a column of a new name is replaced."""
     return df.withColumns({new: fingerprint(F.col(text), k, w) for text, new in columns.items()})
