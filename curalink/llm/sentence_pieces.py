@@ -25,7 +25,7 @@ from curalink.tables import read_table
 
 SPACE = "▁"
 #: Characters of words that a task's table holds at most between two texts.
-TABLE_CHARACTERS = 1 << 22
+TABLE_CHARACTERS = 1 << 21
 
 
 def load_model(content: bytes):
@@ -118,9 +118,9 @@ def with_decoded_text(docs: DataFrame, model_file: str, ids_col: str = "token_id
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model(shared.value)
         for lists in batches:
-            ids = lists.values.to_numpy(zero_copy_only=False).tolist()
-            ends = lists.offsets.to_pylist()
-            yield pa.array([model.decode(ids[a:b]) if a < b else "" for a, b in zip(ends, ends[1:])], pa.string())
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            # One text's ids at a time become Python numbers, which take nine times the room.
+            yield pa.array([model.decode(ids[a:b].tolist()) if a < b else "" for a, b in zip(ends, ends[1:])], pa.string())
 
     rows = docs.select(F.struct("*").alias("row"))
     return rows.select(replace_columns("row", rows, {"decoded": decode(F.col("row").getField(ids_col))}))
