@@ -7,6 +7,9 @@ Parameters of a job (for example page, query, needles, style, key, phi, n)
 are given with --set; values are read as JSON when they parse (numbers,
 lists such as '["NCT0","EUCTR"]'), else as plain text.
 
+--raw first loads a folder of downloaded files (with the subfolders registry, catalog,
+ignore_list and code_list) into new tables of DATA_DIR.
+
 --out writes to a new folder; one that exists is refused. Jobs whose result is
 published as a file of its own layout are written in that layout.
 """
@@ -19,9 +22,10 @@ import json
 from functools import partial
 
 from curalink.jobs import JOBS
-from curalink.operators.upsert import exists
+from curalink.operators.states import exists
 from curalink.plans.candidates import write_candidate_table
 from curalink.plans.curation import write_ignore_list, write_missing_report
+from curalink.plans.raw_load import load_tables
 from curalink.plans.reports import write_html_rows
 from curalink.plans.studies import write_interventions
 from curalink.session import local_session
@@ -51,6 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
+    parser.add_argument("--raw", metavar="FOLDER", help="load these raw files into DATA_DIR first")
     parser.add_argument("--out", help="write the result to this new folder")
     parser.add_argument("--format", choices=[*FORMATS, "html"], default="parquet", help="format of --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
@@ -65,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session()
     if args.out and exists(spark, args.out):
         parser.error(f"{args.out} exists")
+    if args.raw:
+        load_tables(spark, args.raw, args.data_dir)
     df = JOBS[args.job](spark, args.data_dir, **params)
     if args.out:
         write(df, args.out)

@@ -44,6 +44,11 @@ def has_cp1252_undefined(raw: Column | str) -> Column:
     return latin1_text(raw).rlike(UNDEFINED_CLASS)
 
 
+def reads_differently(raw: Column | str) -> Column:
+    """True when windows-1252 and ISO-8859-1 give different texts for the bytes."""
+    return latin1_text(raw).rlike("[\\x80-\\x9F]")
+
+
 def has_non_ascii(raw: Column | str) -> Column:
     """True when the bytes hold a byte of 0x80 or more."""
     return latin1_text(raw).rlike("[\\x80-\\xFF]")

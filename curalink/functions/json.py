@@ -3,7 +3,7 @@
 Spark's JSON path has no recursive descent that keeps document order
 (``$..key`` is unsupported and variant functions sort object keys), so this is
 an Arrow-batched pandas UDF: each document is parsed once and searched for
-several keys at the same time. It is the only Python step of the library.
+several keys at the same time.
 
 Walk rule, for a key K: at each object member whose key is K, emit its value
 (a string as is, anything else as compact JSON text), then descend into the
@@ -138,6 +138,34 @@ def has_key_anywhere(doc, key: str) -> bool:
     return False
 
 
+def all_strings(doc) -> list[str]:
+    """Every string value at any depth, each once; member names are not values."""
+    found: dict[str, None] = {}
+    stack = [doc]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, _Object):
+            stack.extend(value for _, value in node)
+        elif isinstance(node, list):
+            stack.extend(node)
+        elif isinstance(node, str) and not isinstance(node, _Number):
+            found[_emit(node)] = None
+    return list(found)
+
+
+def json_strings(doc: Column | str) -> Column:
+    """array<string> of the distinct string values of a document; null for text that
+    is not JSON."""
+    ship_package()
+
+    @F.pandas_udf("array<string>")
+    def strings(bodies: pd.Series) -> pd.Series:
+        parsed = (parse_json(body) for body in bodies)
+        return pd.Series([all_strings(doc) if ok else None for doc, ok in parsed], dtype="object")
+
+    return strings(col_of(doc))
+
+
 def json_key_values(doc: Column | str, keys: Sequence[str], presence: Sequence[str] = ()) -> Column:
     """struct(valid, <key>: array<string> per key, has_<key>: boolean per
     presence key). For text that is not JSON, valid is false and the rest null."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from curalink.plans import candidates, curation, incremental, learning, mention_audits, registry_audits, reports, sketches, studies
+from curalink.plans import candidates, curation, incremental, learning, mention_audits, missed_links, publishing, raw_load, registry_audits, reports, sketches, studies
 from curalink.streaming import streams
 
 JOBS = {
@@ -68,6 +68,10 @@ JOBS = {
     "affinity_measurements": reports.affinity_measurements,
     "registry_snapshot_merge": incremental.registry_snapshot_merge,
     "candidate_table_merge": incremental.candidate_table_merge,
+    "candidate_table_merge_log": incremental.candidate_table_merge_log,
+    "unlisted_compound_trials": missed_links.unlisted_compound_trials,
+    "publish_data_files": publishing.publish_data_files,
+    "raw_file_load": raw_load.raw_file_load,
     "approx_distinct_drugs_by_snapshot": sketches.approx_distinct_drugs_by_snapshot,
     "approx_top_drugs": sketches.approx_top_drugs,
     "near_duplicate_trials": sketches.near_duplicate_trials,
@@ -75,6 +79,7 @@ JOBS = {
     "mention_count_stream": streams.mention_count_stream,
     "study_docs_stream": streams.study_docs_stream,
     "cid_reply_stream": streams.cid_reply_stream,
+    "trial_evidence_stream": streams.trial_evidence_stream,
     "non_drug_token_classifier": learning.non_drug_token_classifier,
     "compound_name_matcher": learning.compound_name_matcher,
     "ignore_reason_predictor": learning.ignore_reason_predictor,

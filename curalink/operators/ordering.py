@@ -14,6 +14,22 @@ from curalink.session import checkpoint_dir
 SLICE_LINES = 1 << 16
 
 
+def sorted_slices(
+    df: DataFrame, keys: list[str], file_col: str, line_col: str, order_cols: list[str], value_col: str, sep: str = ", "
+) -> DataFrame:
+    """(*keys, file, _slice, _part): per key and slice of a file (SLICE_LINES lines), the
+    non-null values joined by sep in (line, *order_cols) order."""
+    values = df.filter(F.col(value_col).isNotNull()).withColumn("_slice", F.floor(F.col(line_col) / F.lit(SLICE_LINES)))
+    ordered = F.array_sort(F.collect_list(F.struct(line_col, *order_cols, value_col)))
+    return values.groupBy(*keys, file_col, "_slice").agg(F.array_join(F.transform(ordered, lambda x: x[value_col]), sep).alias("_part"))
+
+
+def join_slices(slices: DataFrame, keys: list[str], file_col: str, sep: str = ", ", out: str = "joined") -> DataFrame:
+    """Per key, the texts of its slices joined in the order of file and slice."""
+    ordered = F.array_sort(F.collect_list(F.struct(file_col, "_slice", "_part")))
+    return slices.groupBy(*keys).agg(F.array_join(F.transform(ordered, lambda x: x["_part"]), sep).alias(out))
+
+
 def ordered_join(
     df: DataFrame,
     keys: list[str],
@@ -26,29 +42,10 @@ def ordered_join(
 ) -> DataFrame:
     """Per key, the non-null values joined by sep in (file, line, *order_cols) order.
 
-    Level one sorts and joins each slice of a group (one file, SLICE_LINES
-    lines); level two joins the slices' texts in slice order. A group listed in
-    a third of all lines is thus sorted in many tasks, and only its final text
-    is assembled in one.
+    Slices are sorted and joined first, then their texts. A group listed in a third of
+    all lines is thus sorted in many tasks, and only its final text is assembled in one.
     """
-    values = df.filter(F.col(value_col).isNotNull()).withColumn(
-        "_slice", F.floor(F.col(line_col) / F.lit(SLICE_LINES))
-    )
-    first = values.groupBy(*keys, file_col, "_slice").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct(line_col, *order_cols, value_col))),
-                lambda x: x[value_col],
-            ),
-            sep,
-        ).alias("_part")
-    )
-    return first.groupBy(*keys).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct(file_col, "_slice", "_part"))), lambda x: x["_part"]),
-            sep,
-        ).alias(out)
-    )
+    return join_slices(sorted_slices(df, keys, file_col, line_col, order_cols, value_col, sep), keys, file_col, sep, out)
 
 
 def dense_positions(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curalink.functions.display import tag_status
 from curalink.functions.text import join_list
 from curalink.operators.linking import compound_synonyms, resolve_mentions
-from curalink.operators.ordering import ordered_join
+from curalink.operators.ordering import join_slices, ordered_join, sorted_slices
 from curalink.plans import inputs
 from curalink.sources.catalog import CATALOG_COLUMNS, HEADER_OF
 from curalink.sources.sinks import write_tsv
@@ -33,13 +33,19 @@ def shape_candidates(catalog: DataFrame, trials: DataFrame) -> DataFrame:
     ).select(*CANDIDATE_COLUMNS)
 
 
-def exact_trials(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(_key, trials_html) per raw drug spelling that equals a compound name
-    exactly: the IDs of its resolved rows, repeats kept, in registry order.
-    Spellings that no catalog row can take are dropped before aggregating."""
+def exact_trial_slices(resolved: DataFrame, catalog: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Slices (see sorted_slices) of the trial lists per raw drug spelling that equals a
+    compound name exactly. Spellings that no catalog row can take are dropped before
+    aggregating."""
     names = catalog.select(F.col("compound_name").alias("drug")).filter(F.col("drug").isNotNull()).distinct()
     rows = resolved.join(names, "drug", "left_semi")
-    grouped = ordered_join(rows, ["drug"], "feed_file", "line_no", ["pos", "compound_name"], "ID", out="trials_html")
+    return sorted_slices(rows, ["drug", *keep], "feed_file", "line_no", ["pos", "compound_name"], "ID")
+
+
+def exact_trials(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(_key, trials_html) per exact spelling: the IDs of its resolved rows, repeats
+    kept, in registry order."""
+    grouped = join_slices(exact_trial_slices(resolved, catalog), ["drug"], "feed_file", out="trials_html")
     return grouped.withColumnRenamed("drug", "_key")
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curalink.functions.json import json_key_values
+from curalink.functions.json import json_key_values, json_strings
 
 INTERVENTION_TYPE = "InterventionType"
 INTERVENTION_NAME = "InterventionName"
@@ -43,6 +43,12 @@ def usable_latest(docs: DataFrame) -> DataFrame:
     return latest_by(usable, ["trial_id"], ["fetched_at", "response_id"], ["response_id", *INTERVENTION_KEYS])
 
 
+def latest_record_strings(docs: DataFrame) -> DataFrame:
+    """(trial_id, strings): all string values in the latest usable response of each trial."""
+    parsed = docs.filter(F.col("http_status") == 200).withColumn("strings", json_strings("body"))
+    return latest_by(parsed.filter(F.col("strings").isNotNull()), ["trial_id"], ["fetched_at", "response_id"], ["strings"])
+
+
 def drug_pairs(types: str, names: str, descriptions: str, marker: str = "Drug") -> F.Column:
     """array<struct<name, description>> at each position whose type contains the
     marker (case-sensitive); an index past a list's end gives null."""

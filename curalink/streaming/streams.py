@@ -1,12 +1,15 @@
 """Structured Streaming jobs over arriving feed rows.
 
-Each job reads a table folder as a file stream and handles every micro-batch
-with foreachBatch: it turns the batch into mergeable per-key state and upserts
-it into bucketed parquet tables (curalink.operators.upsert). Every batch is
-recorded under its epoch id, and every merge rule is idempotent, so a query
-restarted from its checkpoint replays at most the last batch without loss or
-double counting. Order of arrival never decides a value: the state keeps the
-ordering keys (snapshot date, fetch time, ids) and the merge picks by them.
+Each job reads a table folder as a file stream and handles every micro-batch with
+foreachBatch: the batch becomes mergeable states per key, which are appended to
+plain Parquet (curalink.operators.states) and combined when the table is read. All
+combinations ignore repeats, so a query restarted from its checkpoint replays at most
+the last batch without loss or double counting. Order of arrival never decides a
+value: the states keep the ordering keys (snapshot date, fetch time, ids).
+
+Registry lines may arrive before the rest of their file, whose encoding depends on all
+of its lines. States of lines that the encodings read differently are kept for both,
+and reading takes those that fit the file as it is known by then.
 """
 
 from __future__ import annotations
@@ -17,16 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curalink import tables
-from curalink.functions.encoding import has_cp1252_undefined
 from curalink.operators.linking import compound_synonyms, resolve_mentions, trial_mentions
-from curalink.operators.upsert import applied_batches, exists, merge_batch, read_table
+from curalink.operators.states import append, stored
 from curalink.plans import inputs
-from curalink.plans.incremental import TRIAL_VALUES, trial_table
-from curalink.session import checkpoint_dir, state_dir
-from curalink.sources.registry import LINE_COLUMNS, distinct_lines, parse_fields, typed_rows, is_data_line
+from curalink.plans.incremental import latin1_file_names, rows_either_way, settled, stored_trials, trial_states, way_keys
+from curalink.session import state_dir
 from curalink.sources.responses import INTERVENTION_KEYS, cid_tokens, drug_pairs, with_key_values
-from curalink.functions.encoding import decode_feed
-from curalink.functions.text import delete_cr
 
 
 def table_stream(
@@ -73,237 +72,133 @@ def _source(spark: SparkSession, data_dir: str, name: str, source: str | None, p
 
 # Compound-id lookups ---------------------------------------------------------
 
-def _reply_state(replies: DataFrame) -> DataFrame:
-    decide = F.struct(
-        F.col("http_status").isin(200, 404).alias("definite"),
-        "fetched_at",
-        "reply_id",
-        "http_status",
-        "body",
-    )
+def reply_states(replies: DataFrame) -> DataFrame:
+    """Per name, the reply that decides among those given."""
+    decide = F.struct(F.col("http_status").isin(200, 404).alias("definite"), "fetched_at", "reply_id", "http_status", "body")
     return replies.groupBy(F.lower("query_name").alias("name_key")).agg(F.max(decide).alias("d"))
 
 
-def _combine_replies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("name_key").agg(F.max("d").alias("d"))
-
-
-def cid_lookup_from_state(state: DataFrame) -> DataFrame:
-    cids = F.when(F.col("d.http_status") == 200, cid_tokens(F.col("d.body"))).otherwise(F.array().cast("array<string>"))
-    return state.select("name_key", cids.alias("cids"), F.col("d.http_status").alias("http_status"),
-                        F.col("d.fetched_at").alias("fetched_at"))
-
-
 def cid_reply_stream(
     spark: SparkSession, data_dir: str, table: str | None = None, source: str | None = None,
     pattern: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
-    """Lookup cache upserted from lookup replies as they arrive; returns the cache."""
+    """Lookup cache kept from lookup replies as they arrive; returns the cache."""
     table = table or state_dir(spark, "cid_lookup")
     stream = _source(spark, data_dir, tables.CID_REPLIES, source, pattern, max_files)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, table, _reply_state(batch), ["name_key"], _combine_replies, batch_id=f"epoch-{epoch}")
-
-    run_until_caught_up(stream, handle, f"{table}/_stream")
-    return cid_lookup_from_state(read_table(spark, table, "name_key string, d struct<definite:boolean,fetched_at:timestamp,reply_id:bigint,http_status:int,body:string>"))
+    run_until_caught_up(stream, lambda batch, epoch: append(reply_states(batch), f"{table}/replies"), f"{table}/_stream")
+    schema = reply_states(tables.read_table(spark, data_dir, tables.CID_REPLIES)).schema
+    found = stored(spark, f"{table}/replies", schema).groupBy("name_key").agg(F.max("d").alias("d"))
+    cids = F.when(F.col("d.http_status") == 200, cid_tokens(F.col("d.body"))).otherwise(F.array().cast("array<string>"))
+    return found.select("name_key", cids.alias("cids"), "d.http_status", "d.fetched_at")
 
 
 # Trial-record documents -----------------------------------------------------
 
-def _study_state(docs: DataFrame) -> DataFrame:
+def usable_interventions(docs: DataFrame) -> DataFrame:
+    """The intervention lists of every usable response."""
     parsed = with_key_values(docs.filter(F.col("http_status") == 200), INTERVENTION_KEYS)
-    usable = parsed.filter(F.col("parsed.valid"))
-    return usable.groupBy("trial_id").agg(
-        F.max_by(F.struct(*[F.col(f"parsed.{k}").alias(k) for k in INTERVENTION_KEYS]),
-                 F.struct("fetched_at", "response_id")).alias("v"),
-        F.max(F.struct("fetched_at", "response_id")).alias("o"),
-    )
+    return parsed.filter("parsed.valid").select("trial_id", "fetched_at", "response_id", *[F.col(f"parsed.{k}").alias(k) for k in INTERVENTION_KEYS])
 
 
-def _combine_studies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("trial_id").agg(F.max_by("v", "o").alias("v"), F.max("o").alias("o"))
-
-
-def interventions_from_state(state: DataFrame) -> DataFrame:
-    flat = state.select("trial_id", *[F.col(f"v.{k}").alias(k) for k in INTERVENTION_KEYS])
-    pairs = drug_pairs(*INTERVENTION_KEYS)
-    return flat.select("trial_id", pairs.alias("interventions")).filter(F.size("interventions") > 0)
+def study_states(docs: DataFrame) -> DataFrame:
+    """Per trial, the intervention lists of the latest usable response among those given."""
+    order = F.struct("fetched_at", "response_id")
+    return usable_interventions(docs).groupBy("trial_id").agg(F.max_by(F.struct(*INTERVENTION_KEYS), order).alias("v"), F.max(order).alias("o"))
 
 
 def study_docs_stream(
     spark: SparkSession, data_dir: str, table: str | None = None, source: str | None = None,
     pattern: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
-    """Drug interventions upserted per trial as responses arrive; the newest
-    usable response wins even when it arrives before an older one."""
+    """Drug interventions kept per trial as responses arrive; the newest usable
+    response wins even when it arrives before an older one."""
     table = table or state_dir(spark, "interventions")
     stream = _source(spark, data_dir, tables.STUDY_DOCS, source, pattern, max_files)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, table, _study_state(batch), ["trial_id"], _combine_studies, batch_id=f"epoch-{epoch}")
-
-    run_until_caught_up(stream, handle, f"{table}/_stream")
-    schema = ("trial_id string, v struct<" + ",".join(f"{k}:array<string>" for k in INTERVENTION_KEYS)
-              + ">, o struct<fetched_at:timestamp,response_id:bigint>")
-    return interventions_from_state(read_table(spark, table, schema))
+    run_until_caught_up(stream, lambda batch, epoch: append(study_states(batch), f"{table}/studies"), f"{table}/_stream")
+    schema = study_states(tables.read_table(spark, data_dir, tables.STUDY_DOCS)).schema
+    latest = stored(spark, f"{table}/studies", schema).groupBy("trial_id").agg(F.max_by("v", "o").alias("v")).select("trial_id", "v.*")
+    return latest.select("trial_id", drug_pairs(*INTERVENTION_KEYS).alias("interventions")).filter(F.size("interventions") > 0)
 
 
 # Registry lines --------------------------------------------------------------
 
-class FeedState:
-    """Stored lines and per-file encoding decisions of a registry stream.
-
-    Lines are staged with the epoch that brought them; a file's fallback flag
-    records the first epoch in which an undefined byte was seen. Decoding a
-    batch uses the flag as of the end of the batch, and when a file's flag
-    turns on, its earlier lines are decoded again, so every file ends up
-    decoded as a whole however its lines were batched.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.lines = f"{root}/lines"
-        self.flags = f"{root}/flags"
-
-    def decode_batch(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """Parsed rows of this epoch's new lines plus re-decoded lines of files
-        whose fallback flag turned on in this epoch, with column `epoch`.
-
-        Staged lines are stored partitioned by feed file, and only the files
-        present in the batch are read back (a re-delivered row belongs to one
-        of them), so a batch costs its own files, not the whole feed."""
-        spark = self.spark
-        lines = distinct_lines(batch)
-        # File names of this batch (metadata, one per feed file) prune the staged partitions.
-        names = [r["feed_file"] for r in lines.select("feed_file").distinct().collect()]
-        earlier = None
-        if exists(spark, self.lines):
-            staged = spark.read.parquet(self.lines).filter(F.col("feed_file").isin(names))
-            earlier = staged.filter(F.col("epoch") < epoch)
-            lines = lines.join(earlier.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-        lines = lines.withColumn("epoch", F.lit(epoch)).checkpoint(eager=True)
-        already = exists(spark, self.lines) and (
-            spark.read.parquet(self.lines).filter(F.col("epoch") == epoch).limit(1).count() > 0
-        )
-        if not already:
-            lines.write.mode("append").partitionBy("feed_file").parquet(self.lines)
-
-        seen = lines.groupBy("feed_file").agg(
-            F.when(F.bool_or(has_cp1252_undefined("line")), F.lit(epoch)).alias("first_latin1")
-        )
-        merge_batch(spark, self.flags, seen, ["feed_file"],
-                    lambda rows: rows.groupBy("feed_file").agg(F.min("first_latin1").alias("first_latin1")),
-                    batch_id=f"epoch-{epoch}")
-        flags = read_table(spark, self.flags).filter(F.col("feed_file").isin(names)).select(
-            "feed_file", (F.col("first_latin1").isNotNull() & (F.col("first_latin1") <= epoch)).alias("latin1"),
-            (F.col("first_latin1") == epoch).alias("_turned_on"),
-        )
-        todo = lines.select(*LINE_COLUMNS)
-        if earlier is not None:
-            turned = flags.filter("_turned_on").select("feed_file")
-            todo = todo.unionByName(earlier.join(turned, "feed_file", "left_semi").select(*LINE_COLUMNS))
-        decoded = todo.join(flags.select("feed_file", "latin1"), "feed_file").withColumn(
-            "text", delete_cr(decode_feed("line", "latin1"))
-        )
-        return typed_rows(parse_fields(decoded.filter(is_data_line()))).withColumn("epoch", F.lit(epoch))
-
-
-def _trial_state(rows: DataFrame) -> DataFrame:
-    order = F.struct("snapshot_date", "feed_file", "line_no", "epoch")
-    return (
-        rows.filter(F.col("trial_id").isNotNull())
-        .groupBy("trial_id")
-        .agg(
-            F.max_by(F.struct(*TRIAL_VALUES), order).alias("v"),
-            F.max(order).alias("o"),
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
-        )
-    )
-
-
-def _combine_trial_state(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("trial_id").agg(
-        F.max_by("v", "o").alias("v"), F.max("o").alias("o"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-    )
+def follow_registry(
+    spark: SparkSession, data_dir: str, root: str, name: str, states: Callable[[DataFrame], DataFrame],
+    source: str | None, pattern: str | None, max_files: int | None,
+) -> None:
+    """Appends the states of arriving registry lines to root/name, and the names of
+    files that turn out to be ISO-8859-1 to root/latin1."""
 
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        append(latin1_file_names(batch), f"{root}/latin1")
+        append(states(rows_either_way(batch)), f"{root}/{name}")
+        batch.unpersist()
 
-def _feed_stream(spark, data_dir, source, pattern, max_files) -> DataFrame:
-    return _source(spark, data_dir, tables.TRIAL_FEED_LINES, source, pattern, max_files)
+    run_until_caught_up(_source(spark, data_dir, tables.TRIAL_FEED_LINES, source, pattern, max_files), handle, f"{root}/_{name}_stream")
 
 
 def registry_feed_stream(
     spark: SparkSession, data_dir: str, table: str | None = None, source: str | None = None,
     pattern: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
-    """The trial table upserted from registry lines as they arrive; newest
-    snapshot values win whatever the arrival order."""
+    """The trial table kept from registry lines as they arrive; newest snapshot values
+    win whatever the arrival order."""
     root = table or state_dir(spark, "trial_stream")
-    checkpoint_dir(spark)
-    state = FeedState(spark, root)
-    trials = f"{root}/trials"
+    follow_registry(spark, data_dir, root, "trials", trial_states, source, pattern, max_files)
+    return stored_trials(spark, root, trial_states(rows_either_way(inputs.feed_lines(spark, data_dir))).schema)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if f"epoch-{epoch}" in applied_batches(spark, trials):
-            return
-        rows = state.decode_batch(batch, epoch)
-        merge_batch(spark, trials, _trial_state(rows), ["trial_id"], _combine_trial_state, batch_id=f"epoch-{epoch}")
 
-    run_until_caught_up(_feed_stream(spark, data_dir, source, pattern, max_files), handle, f"{root}/_stream")
-    return trial_table(read_table(spark, trials))
+def compound_mentions(rows: DataFrame, fixes: DataFrame, synonyms: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Mentions of catalog compounds, with what settled() needs."""
+    resolved = resolve_mentions(trial_mentions(rows, fixes, keep=("latin1", *keep)), synonyms)
+    return resolved.filter(F.col("compound_name").isNotNull())
 
 
 def mention_count_stream(
     spark: SparkSession, data_dir: str, table: str | None = None, source: str | None = None,
     pattern: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
-    """Per snapshot and compound, distinct trials listing it, kept current as
-    registry lines arrive (late files update their own snapshot).
-
-    The set of (snapshot, compound, trial) seen so far is append-only,
-    partitioned by snapshot date and epoch: a batch reads only the partitions
-    of its own snapshot dates, appends the triples it sees for the first
-    time, and adds their number per group to a small counts table. A replayed
-    epoch finds its partition already written and re-adds exactly those
-    triples, and the counts merge is logged per epoch, so nothing is counted
-    twice."""
+    """Per snapshot and compound, distinct trials listing it, kept current as registry
+    lines arrive; late files update their own snapshot. The stored states are the
+    distinct (snapshot, compound, trial) of each batch, counted when they are read."""
     root = table or state_dir(spark, "mention_counts")
-    checkpoint_dir(spark)
-    state = FeedState(spark, root)
-    seen_path, counts = f"{root}/seen", f"{root}/counts"
-    fixes = inputs.fixes(spark, data_dir)
-    synonyms = compound_synonyms(inputs.catalog(spark, data_dir))
+    fixes, synonyms = inputs.fixes(spark, data_dir), compound_synonyms(inputs.catalog(spark, data_dir))
     group = ["snapshot_date", "compound_name"]
+    states = lambda rows: compound_mentions(rows, fixes, synonyms, ("snapshot_date",)).select(*group, "trial_id", *way_keys()).distinct()
+    follow_registry(spark, data_dir, root, "mentions", states, source, pattern, max_files)
+    seen = stored(spark, f"{root}/mentions", states(rows_either_way(inputs.feed_lines(spark, data_dir))).schema)
+    return settled(seen, stored(spark, f"{root}/latin1", "of_file string")).groupBy(*group).agg(F.count_distinct("trial_id").alias("trials"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        bid = f"epoch-{epoch}"
-        if bid in applied_batches(spark, counts):
-            return
-        rows = state.decode_batch(batch, epoch)
-        resolved = resolve_mentions(trial_mentions(rows, fixes, keep=("snapshot_date",)), synonyms)
-        found = resolved.filter(F.col("compound_name").isNotNull()).select(*group, "trial_id").distinct()
-        found = found.checkpoint(eager=True)
-        dates = [r["snapshot_date"] for r in found.select("snapshot_date").distinct().collect()]
-        written = exists(spark, seen_path) and (
-            spark.read.parquet(seen_path).filter(F.col("epoch") == epoch).limit(1).count() > 0
-        )
-        if not written:
-            fresh = found
-            if exists(spark, seen_path):
-                earlier = spark.read.parquet(seen_path).filter(F.col("snapshot_date").isin(dates) & (F.col("epoch") < epoch))
-                fresh = found.join(earlier.select(*group, "trial_id"), [*group, "trial_id"], "left_anti")
-            fresh.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("snapshot_date", "epoch").parquet(seen_path)
-        new_triples = spark.read.parquet(seen_path).filter(F.col("snapshot_date").isin(dates) & (F.col("epoch") == epoch))
-        increments = new_triples.groupBy(*group).agg(
-            F.count("trial_id").alias("trials"), F.lit(True).alias("_seen")
-        )
-        merge_batch(spark, counts, increments, group,
-                    lambda r: r.groupBy(*group).agg(F.sum("trials").alias("trials"), F.lit(True).alias("_seen")),
-                    batch_id=bid)
-
-    run_until_caught_up(_feed_stream(spark, data_dir, source, pattern, max_files), handle, f"{root}/_stream")
-    return read_table(spark, counts, "snapshot_date date, compound_name string, trials bigint, _seen boolean").select(
-        *group, F.col("trials").cast("bigint").alias("trials")
-    )
+
+# Both sources ----------------------------------------------------------------
+
+def trial_evidence_stream(
+    spark: SparkSession, data_dir: str, table: str | None = None, sources: dict[str, str] | None = None,
+    pattern: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Per catalog compound and trial, when a registry file and when a stored trial
+    record first named the compound, kept from both as they arrive. ``sources`` may name
+    other folders to watch, by table."""
+    root, sources = table or state_dir(spark, "trial_evidence"), sources or {}
+    fixes, synonyms = inputs.fixes(spark, data_dir), compound_synonyms(inputs.catalog(spark, data_dir))
+    pair = ["compound_name", "trial_id"]
+
+    def listed(rows: DataFrame) -> DataFrame:
+        found = compound_mentions(rows, fixes, synonyms, ("fetched_at",)).filter(F.col("trial_id").isNotNull())
+        return found.groupBy(*pair, *way_keys()).agg(F.min("fetched_at").alias("registry_at"))
+
+    def recorded(docs: DataFrame) -> DataFrame:
+        used = usable_interventions(docs).select("trial_id", "fetched_at", F.inline(drug_pairs(*INTERVENTION_KEYS)))
+        found = used.join(synonyms, F.lower("name") == F.col("synonym")).filter(F.col("compound_name").isNotNull() & F.col("trial_id").isNotNull())
+        return found.groupBy(*pair).agg(F.min("fetched_at").alias("record_at"))
+
+    follow_registry(spark, data_dir, root, "listed", listed, sources.get(tables.TRIAL_FEED_LINES), pattern, max_files)
+    docs = _source(spark, data_dir, tables.STUDY_DOCS, sources.get(tables.STUDY_DOCS), pattern, max_files)
+    run_until_caught_up(docs, lambda batch, epoch: append(recorded(batch), f"{root}/recorded"), f"{root}/_recorded_stream")
+
+    registry = stored(spark, f"{root}/listed", listed(rows_either_way(inputs.feed_lines(spark, data_dir))).schema)
+    registry = settled(registry, stored(spark, f"{root}/latin1", "of_file string"))
+    records = stored(spark, f"{root}/recorded", recorded(inputs.study_docs(spark, data_dir)).schema)
+    both = registry.unionByName(records, allowMissingColumns=True)
+    return both.groupBy(*pair).agg(F.min("registry_at").alias("registry_at"), F.min("record_at").alias("record_at"))

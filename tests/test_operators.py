@@ -4,13 +4,12 @@ that spans many slices and partitions."""
 from __future__ import annotations
 
 import random
-import tempfile
 
 from pyspark.sql import functions as F
 
 from curalink.operators.graph import connected_components, star_edges
 from curalink.operators.ordering import SLICE_LINES, dense_positions, ordered_join
-from curalink.operators.upsert import merge_batch, read_table
+from curalink.operators.states import append, stored
 
 
 def test_ordered_join_hot_key_over_many_slices(spark):
@@ -73,16 +72,12 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
-def test_merge_batch_is_idempotent_and_keyed(spark):
-    table = tempfile.mkdtemp(prefix="curalink-upsert-")
-
-    def combine(rows):
-        return rows.groupBy("k").agg(F.max("v").alias("v"))
-
-    first = spark.createDataFrame([(i, i) for i in range(100)], "k int, v int")
-    assert merge_batch(spark, table, first, ["k"], combine, batch_id="b1", buckets=8)
+def test_states_of_batches_combine_whatever_is_repeated(spark, tmp_path):
+    folder = str(tmp_path / "states")
+    latest = lambda: {r.k: r.v for r in stored(spark, folder, "k int, v int").groupBy("k").agg(F.max("v").alias("v")).collect()}
+    assert latest() == {}
+    append(spark.createDataFrame([(i, i) for i in range(100)], "k int, v int"), folder)
     second = spark.createDataFrame([(i, 1000 + i) for i in range(0, 100, 10)], "k int, v int")
-    assert merge_batch(spark, table, second, ["k"], combine, batch_id="b2", buckets=8)
-    assert not merge_batch(spark, table, second, ["k"], combine, batch_id="b2", buckets=8)
-    got = {r.k: r.v for r in read_table(spark, table).collect()}
-    assert got == {i: (1000 + i if i % 10 == 0 else i) for i in range(100)}
+    for _ in range(2):
+        append(second, folder)
+        assert latest() == {i: (1000 + i if i % 10 == 0 else i) for i in range(100)}
