@@ -76,7 +76,7 @@ def split_dropping_trailing(c: Column | str, sep: str) -> Column:
     inner ones; null or all-empty text gives an empty list."""
     c = col_of(c)
     quoted = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in sep)
-    trimmed = F.regexp_replace(c, f"({quoted})+$", "")
+    trimmed = F.regexp_replace(c, f"({quoted})+\\z", "")
     return F.when(trimmed.isNull() | (trimmed == ""), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, quoted, -1)
     )

@@ -84,25 +84,34 @@ def non_drug_pipeline() -> Pipeline:
     )
 
 
-def train_non_drug(spark: SparkSession, data_dir: str):
+def saved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled tokens with their characters, saved once: fitting, evaluation and
+    scoring then read them instead of parsing the registry again."""
     checkpoint_dir(spark)
-    # Saved once: fitting, evaluation and scoring then read it instead of re-parsing the registry.
-    labelled = with_chars(labelled_tokens(spark, data_dir), "text").checkpoint(eager=True)
-    model = non_drug_pipeline().fit(labelled.filter(~F.col("holdout")))
-    return model, labelled
+    return with_chars(labelled_tokens(spark, data_dir), "text").checkpoint(eager=True)
+
+
+def fit_non_drug(labelled: DataFrame):
+    return non_drug_pipeline().fit(labelled.filter(~F.col("holdout")))
 
 
 def non_drug_holdout_auc(spark: SparkSession, data_dir: str) -> float:
     """Area under the ROC curve of the classifier on the held-out texts."""
-    model, labelled = train_non_drug(spark, data_dir)
-    scored = model.transform(labelled.filter("holdout"))
+    labelled = saved_labels(spark, data_dir)
+    scored = fit_non_drug(labelled).transform(labelled.filter("holdout"))
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
 
 
 def non_drug_token_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue name, the probability that it is a non-drug intervention."""
-    model, _ = train_non_drug(spark, data_dir)
+    """Per queue name, the probability that it is a non-drug intervention. Where the
+    registry has labelled tokens of one kind only, that kind is all there is to
+    predict; without any, the probability is a half."""
     queue = with_chars(current_missing_names(spark, data_dir), "Drugs")
+    labelled = saved_labels(spark, data_dir)
+    kinds = [r["label"] for r in labelled.filter(~F.col("holdout")).select("label").distinct().collect()]  # at most two
+    if len(kinds) < 2:
+        return queue.select("Drugs", F.lit(kinds[0] if kinds else 0.5).alias("p_non_drug"))
+    model = fit_non_drug(labelled)
     scored = model.transform(queue)
     return scored.select("Drugs", vector_to_array("probability")[1].alias("p_non_drug"))
 
@@ -138,12 +147,16 @@ def _with_context(names: DataFrame, context: DataFrame) -> DataFrame:
 
 def ignore_reason_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue name, the most likely ignore reason learned from the ignore list.
-    Reasons that give a substance id (sid:...) count as one reason, sid."""
+    Reasons that give a substance id (sid:...) count as one reason, sid. The prediction
+    is null where the ignore list gives no reasons to learn from."""
     checkpoint_dir(spark)
     context = mention_context(spark, data_dir).checkpoint(eager=True)
     reason = F.when(F.col("Reason").startswith("sid:"), "sid").otherwise(F.col("Reason"))
     reasons = inputs.ignored(spark, data_dir).filter(F.col("Reason").isNotNull()).withColumn("Reason", reason)
     train = _with_context(reasons, context).checkpoint(eager=True)
+    if train.isEmpty():
+        unknown = [F.lit(None).cast("string").alias("predicted_reason"), F.lit(None).cast("double").alias("confidence")]
+        return current_missing_names(spark, data_dir).select("Drugs", *unknown)
     indexer = StringIndexer(inputCol="Reason", outputCol="label", handleInvalid="skip").fit(train)
     pipeline = Pipeline(
         stages=[

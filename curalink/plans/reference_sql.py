@@ -642,7 +642,7 @@ _CELL_BYTES = "from_hex(array_to_string(list_transform(string_split(c, ''), lamb
 REGISTRY_COLUMN_ENCODINGS_SQL = f"""WITH {REGISTRY_STAGES},
 latin AS (
   SELECT feed_file, line_no,
-         string_split(regexp_replace(array_to_string(list_transform(b, lambda x: chr(x)), ''), '\\r+$', ''), chr(9)) AS cells
+         string_split(trim(array_to_string(list_transform(b, lambda x: chr(x)), ''), chr(13)), chr(9)) AS cells
   FROM reg_bytes
 ),
 kept AS (SELECT * FROM latin WHERE len(cells) >= 2),
@@ -662,9 +662,9 @@ body AS (
   FROM valid v JOIN heads h ON v.feed_file = h.feed_file AND v.line_no > h.header_line
 ),
 counts AS (SELECT feed_file, pos, count(*) AS cells, count(*) FILTER (WHERE NOT ok) AS invalid_cells FROM body GROUP BY 1, 2)
-SELECT n.feed_file, n.column_name, coalesce(c.cells, 0) AS cells, coalesce(c.invalid_cells, 0) AS invalid_cells,
-       coalesce(c.invalid_cells, 0) = 0 AS utf8
-FROM names n LEFT JOIN counts c USING (feed_file, pos)"""
+SELECT coalesce(n.feed_file, c.feed_file) AS feed_file, n.column_name, coalesce(sum(c.cells), 0)::BIGINT AS cells,
+       coalesce(sum(c.invalid_cells), 0)::BIGINT AS invalid_cells, coalesce(sum(c.invalid_cells), 0) = 0 AS utf8
+FROM names n FULL JOIN counts c ON n.feed_file = c.feed_file AND n.pos = c.pos GROUP BY 1, 2"""
 
 
 ALIAS_GROUPS_SQL = f"""WITH RECURSIVE {CATALOG_STAGES.lstrip()},

@@ -7,12 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curalink.functions.encoding import has_cp1252_undefined, has_non_ascii, is_valid_utf8, latin1_text, utf8_hex
+from curalink.functions.encoding import has_cp1252_undefined, has_non_ascii, is_valid_utf8, utf8_hex
 from curalink.functions.text import contains_any, map_flag
 from curalink.operators.clean import drop_null_columns
 from curalink.operators.ordering import first_rows
 from curalink.plans import inputs
-from curalink.sources.raw_tsv import byte_fields
+from curalink.sources.raw_tsv import byte_cells, byte_fields
 from curalink.sources.registry import (
     FEED_COLUMNS,
     INGEST_COLUMNS,
@@ -109,35 +109,23 @@ def feed_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_column_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and column, whether every raw cell is valid UTF-8. Lines are split
-    on tab bytes with no quoting; lines of fewer than two fields are skipped; the
-    first kept line names the columns."""
+    """Per file and column name, whether every raw cell is valid UTF-8. Columns of the
+    same name count together, and so do all cells past the header, under a null name.
+
+    Cells are counted per file and position before names are attached."""
     lines = distinct_lines(inputs.feed_lines(spark, data_dir))
-    # One character per byte, so splitting text splits bytes; cells are re-encoded to test them.
-    cells = F.split(F.regexp_replace(latin1_text("line"), "\r+$", ""), "\t", -1)
-    kept = lines.select("feed_file", "line_no", cells.alias("cells")).filter(F.size("cells") >= 2)
-    headers = kept.groupBy("feed_file").agg(
-        F.min_by("cells", "line_no").alias("names"), F.min("line_no").alias("header_line")
-    )
-    body = kept.join(headers, "feed_file").filter(F.col("line_no") > F.col("header_line"))
-    exploded = body.select(
-        "feed_file", "names", F.posexplode("cells").alias("pos", "cell")
-    ).filter(F.col("pos") < F.size("names"))
-    valid = is_valid_utf8(F.encode(F.col("cell"), "ISO-8859-1"))
-    per_col = exploded.groupBy("feed_file", "pos").agg(
-        F.count(F.lit(1)).alias("cells"), F.count_if(~valid).alias("invalid_cells")
+    kept = byte_cells(lines, "feed_file", "line_no", "line")
+    headers = kept.groupBy("feed_file").agg(F.min("line_no").alias("header_line"), F.min_by("cells", "line_no").alias("names"))
+    cells = kept.join(headers.select("feed_file", "header_line"), "feed_file").filter(F.col("line_no") > F.col("header_line"))
+    counted = cells.select("feed_file", F.posexplode("cells").alias("pos", "cell")).groupBy("feed_file", "pos").agg(
+        F.count("*").alias("cells"), F.count_if(~is_valid_utf8("cell")).alias("invalid_cells")
     )
-    names = headers.select(
-        "feed_file",
-        F.posexplode(F.transform("names", lambda n: F.decode(F.encode(n, "ISO-8859-1"), "UTF-8"))).alias("pos", "column_name"),
-    )
-    counted = names.join(per_col, ["feed_file", "pos"], "left").select(
-        "feed_file",
-        "column_name",
-        F.coalesce("cells", F.lit(0)).alias("cells"),
-        F.coalesce("invalid_cells", F.lit(0)).alias("invalid_cells"),
+    named = headers.select("feed_file", F.posexplode("names").alias("pos", "name"))
+    columns = named.select("feed_file", "pos", F.make_valid_utf8(F.col("name").cast("string")).alias("column_name"))
+    per_name = columns.join(counted, ["feed_file", "pos"], "full_outer").groupBy("feed_file", "column_name").agg(
+        F.coalesce(F.sum("cells"), F.lit(0)).alias("cells"), F.coalesce(F.sum("invalid_cells"), F.lit(0)).alias("invalid_cells")
     )
-    return counted.withColumn("utf8", F.col("invalid_cells") == 0)
+    return per_name.withColumn("utf8", F.col("invalid_cells") == 0)
 
 
 def quarantine_reasons(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate and similarity jobs over registry mentions and titles:
 distinct drug names per snapshot (HyperLogLog++), heavy-hitter drug names,
-and near-duplicate trial titles (MinHash with banding)."""
+and near-duplicate trial titles."""
 
 from __future__ import annotations
 
@@ -34,10 +34,7 @@ def approx_top_drugs(spark: SparkSession, data_dir: str, phi: float = 0.01) -> D
     return counts.filter(F.col("mentions") >= F.lit(phi) * total)
 
 
-# MinHash signature: BANDS bands of ROWS hashes each. A pair with Jaccard 0.9
-# shares a band with probability 1 - (1 - 0.9**5)**10 > 0.999.
-BANDS = 10
-ROWS = 5
+# Share of three-word runs that near-duplicate titles have in common.
 SIMILARITY = 0.9
 
 
@@ -63,23 +60,15 @@ def title_shingles(words: F.Column) -> F.Column:
     return F.when(n > 0, F.array_distinct(shingles))
 
 
-def minhash_signatures(shingled: DataFrame, hashes: int = BANDS * ROWS) -> DataFrame:
-    """(k, sig): per key, the minimum of each seeded hash over its shingles.
-    One row per (key, shingle) with plain aggregates, so hashing runs in
-    generated code and is combined map-side."""
-    per_shingle = shingled.select("k", F.explode("sh").alias("s"))
-    mins = [F.min(F.xxhash64(F.col("s"), F.lit(seed))).alias(f"_m{seed}") for seed in range(hashes)]
-    return per_shingle.groupBy("k").agg(*mins).select("k", F.array(*[f"_m{i}" for i in range(hashes)]).alias("sig"))
-
-
 def near_duplicate_pairs(docs: DataFrame, key: str, text: str, threshold: float = SIMILARITY) -> DataFrame:
-    """(a, b, jaccard) for different keys whose title shingle sets have Jaccard >= threshold."""
+    """(a, b, jaccard) for different keys whose title shingle sets have Jaccard >= threshold.
+    The result holds all pairs, so it grows with the square of the number of equal titles."""
     words = docs.select(F.col(key).alias("k"), title_words(F.col(text)).alias("w"))
     shingled = words.select("k", F.array_sort(title_shingles(F.col("w"))).alias("sh")).filter(F.col("sh").isNotNull())
     # Keys with equal sets are compared once, through the least of them.
     members = shingled.join(shingled.groupBy("sh").agg(F.min("k").alias("first")), "sh").select("k", "first").distinct()
     firsts = shingled.groupBy("sh").agg(F.min("k").alias("k"))
-    pairs = similar_pairs(firsts.select("k", "sh"), threshold)
+    pairs = matching_pairs(firsts, firsts, threshold).filter(F.col("a") < F.col("b"))
     between = pairs.join(members.select(F.col("first").alias("a"), F.col("k").alias("ka")), "a").join(
         members.select(F.col("first").alias("b"), F.col("k").alias("kb")), "b"
     )
@@ -89,31 +78,6 @@ def near_duplicate_pairs(docs: DataFrame, key: str, text: str, threshold: float
     )
 
 
-def similar_pairs(shingled: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, jaccard) for keys a < b of (k, sh) rows whose shingle sets have
-    Jaccard >= threshold. Candidates share a whole MinHash band (an equi-join on
-    band hash); each candidate's exact Jaccard is then computed."""
-    signed = minhash_signatures(shingled)
-    bands = signed.select(
-        "k",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)).alias("h")),
-            )
-        ).alias("bh"),
-    ).select("k", "bh.band", "bh.h")
-    left = bands.select(F.col("k").alias("a"), "band", "h")
-    right = bands.select(F.col("k").alias("b"), "band", "h")
-    candidates = left.join(right, ["band", "h"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sa = shingled.select(F.col("k").alias("a"), F.col("sh").alias("sa"))
-    sb = shingled.select(F.col("k").alias("b"), F.col("sh").alias("sb"))
-    scored = candidates.join(sa, "a").join(sb, "b").withColumn(
-        "jaccard", F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    )
-    return scored.filter(F.col("jaccard") >= threshold).select("a", "b", "jaccard")
-
-
 def matching_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """(a, b, jaccard): every key of left with every key of right whose (k, sh) sets
     share an item and have Jaccard >= threshold.

@@ -59,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -71,7 +71,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="curalink-code-"), "curalink.zip")
@@ -82,7 +82,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("curalink", os.path.relpath(full, root)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def state_dir(spark: SparkSession, name: str) -> str:
