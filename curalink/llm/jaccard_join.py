@@ -23,21 +23,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curalink.llm.common import broadcast_within
+from curalink.llm.repeated_values import exploded_repeats
 from curalink.llm.shingles import shingle_sets
 from curalink.operators.graph import connected_components
 from curalink.session import checkpoint_dir, ship_package
 from curalink.tables import read_table
 
-#: A shingle is frequent if at least one document in so many holds it. The table of
-#: frequent shingles has at most so many times the mean size of a set as entries.
+#: A shingle is frequent if at least one document in so many holds it.
 FREQUENT_SHARE = 8000
+#: Frequent shingles are counted by so many leading bits of their hash.
+ORDER_BITS = 20
 #: A parity bitmap of 256 places for every set, as four numbers.
 FOLDS = ("fold0", "fold1", "fold2", "fold3")
 
 
-def _frequent(docs: DataFrame, words: int) -> pd.DataFrame:
-    """(shingle, n), at least one document in FREQUENT_SHARE; rarer ones may be
-    missed or undercounted, which changes the order but no result."""
+def _frequency(docs: DataFrame, words: int) -> np.ndarray:
+    """How often frequent shingles occur, by the first ORDER_BITS of their hash. Rarer
+    ones may be missed or undercounted and others share a count, which changes the
+    order but no result."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -48,34 +51,27 @@ def _frequent(docs: DataFrame, words: int) -> pd.DataFrame:
 
     total = docs.count()
     found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return found.filter(F.col("n") >= max(3, total // FREQUENT_SHARE)).toArrow().to_pandas()
+    frequent = found.filter(F.col("n") >= max(3, total // FREQUENT_SHARE))
+    leading = F.shiftrightunsigned("shingle", 64 - ORDER_BITS).cast("int")
+    counts = frequent.groupBy(leading.alias("at")).agg(F.sum("n").alias("n")).toArrow()  # at most 2 ** ORDER_BITS rows
+    table = np.zeros(1 << ORDER_BITS, np.int64)
+    table[counts["at"].to_numpy()] = counts["n"].to_numpy()
+    return table
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, n, node, grp, bits, prefix): the size of a document's set, hashes of
     the set and of its group, a parity bitmap and the first shingles."""
-    often = _frequent(docs, words).sort_values("shingle")
-    known = docs.sparkSession.sparkContext.broadcast(
-        (often["shingle"].to_numpy().view(np.uint64), often["n"].to_numpy()) if len(often) else None
-    )
+    known = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = known.value
-        if table is not None:
-            order = np.argsort(table[0])
-            table = table[0][order], table[1][order]
         for batch in batches:
             out = []
             for row, own in zip(batch["id"], shingle_sets(batch["text"].tolist(), words)):
                 n = len(own)
                 first = n - -(-percent * n // 100) + 1 if n else 0
-                ordered = own
-                if table is not None and n:
-                    at = np.minimum(np.searchsorted(table[0], own), len(table[0]) - 1)
-                    rank = np.where(table[0][at] == own, table[1][at], 0)
-                    if rank.any():
-                        ordered = own[np.argsort(rank, kind="stable")]
-                prefix = ordered[:first]
+                often = known.value[own >> np.uint64(64 - ORDER_BITS)]
+                prefix = (own[np.argsort(often, kind="stable")] if often.any() else own)[:first]
                 folds = np.packbits((np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(np.uint8)).view(np.int64)
                 size = max(64, 1 << n.bit_length())
                 parity = (np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
@@ -153,7 +149,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     members = classes.join(groups.filter("members > 1").select("grp", "leader"), "grp", "left").select(
         "num", "n", *FOLDS, F.coalesce("leader", "num").alias("leader")
     ).checkpoint()
-    index = groups.select(F.posexplode("prefix").alias("place", "shingle"), "leader", "n")
+    index = exploded_repeats(groups.select("leader", "n", "prefix"), "prefix", "shingle", "place")
     # The hub has the fewest rare shingles of its own: it is the plainest copy.
     hubs = index.groupBy("shingle").agg(F.min(F.struct("place", "leader", "n")).alias("hub"), F.count("*").alias("groups")).filter("groups > 1")
     shared = index.join(hubs.select("shingle", "hub"), "shingle").checkpoint()

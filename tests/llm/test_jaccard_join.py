@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from curalink.llm.jaccard_join import similar_groups
+from curalink.llm.repeated_values import exploded_repeats
 
 
 def brute(rows, words, percent):
@@ -53,3 +55,17 @@ def test_components_equal_all_pairs(spark, words, percent):
 
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_values_are_never_left_out(spark):
+    rng = random.Random(2)
+    values = [rng.randrange(-(2**63), 2**63) for _ in range(3000)]
+    rows = [(i, [values[i], *rng.sample(values[:300], rng.randint(0, 4))]) for i in range(300, 3000)] + [(1, []), (None, values[:1])]
+    frame = spark.createDataFrame(rows, "n long, own array<long>").repartition(7)
+    held = Counter(v for _, own in rows for v in own)
+    found = [tuple(r) for r in exploded_repeats(frame, "own", "value", "place").collect()]
+    every = {(n, v, place) for n, own in rows for place, v in enumerate(own)}
+    repeats = {row for row in every if held[row[1]] > 1}
+    assert len(found) == len(set(found)) and repeats <= set(found) <= every
+    assert len(found) < len(repeats) + 100  # hardly any single value gets through
+    assert exploded_repeats(frame.limit(0), "own", "value", "place").count() == 0
