@@ -9,6 +9,7 @@ their similarity as weight.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,9 +120,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             counts = term_counts(batch["text"].tolist()).astype(np.float16)
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "terms": [c.tobytes() for c in counts]})
 
-    found = texts.mapInPandas(count, "id long, label int, terms binary").dropDuplicates(["id"]).toPandas().sort_values("id")
-    counts = np.frombuffer(b"".join(map(bytes, found["terms"])), np.float16).reshape(-1, TERMS)
-    return NeighbourVote(counts, found["label"].to_numpy())
+    def learn(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("id")
+        counts = np.frombuffer(b"".join(map(bytes, found["terms"])), np.float16).reshape(-1, TERMS)
+        return pd.DataFrame({"model": [pickle.dumps(NeighbourVote(counts, found["label"].to_numpy()))]})
+
+    counted = texts.mapInPandas(count, "id long, label int, terms binary").dropDuplicates(["id"])
+    # One task learns from the bounded sample; only the small model comes to the driver.
+    learnt = counted.groupBy(F.lit(0).alias("all")).applyInPandas(learn, "model binary").first()
+    return pickle.loads(learnt[0]) if learnt else NeighbourVote(np.zeros((0, TERMS), np.float16), np.zeros(0))
 
 
 def with_quality(docs: DataFrame, model: NeighbourVote, text_col: str = "text") -> DataFrame:
