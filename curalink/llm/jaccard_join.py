@@ -60,8 +60,8 @@ def _frequency(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, node, grp, bits, prefix): the size of a document's set, hashes of
-    the set and of its group, a parity bitmap and the first shingles."""
+    """(id, n, node, grp, bits, prefix, ..., row): the size of a document's set, hashes
+    of the set and of its group, parity bitmaps, the first shingles and a row number."""
     known = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +82,8 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pd.DataFrame(out, columns=["id", "n", "node", "grp", "bits", "prefix", *FOLDS])
 
     folds = "".join(f", {name} long" for name in FOLDS)
-    return docs.mapInPandas(rows, f"id long, n long, node binary, grp binary, bits array<long>, prefix array<long>{folds}").checkpoint()
+    found = docs.mapInPandas(rows, f"id long, n long, node binary, grp binary, bits array<long>, prefix array<long>{folds}")
+    return found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
 
 def _fewest_apart(a: Column, b: Column) -> Column:
@@ -144,12 +145,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         .checkpoint()
     )
     leaders = classes.groupBy("grp").agg(F.min("num").alias("leader"), F.count("*").alias("members"))
-    firsts = filled.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    groups = firsts.join(leaders, "grp").select("grp", "leader", "members", "n", "prefix").checkpoint()
+    heads = filled.groupBy("grp").agg(F.min("row").alias("row"))
+    groups = leaders.join(heads, "grp").checkpoint()
     members = classes.join(groups.filter("members > 1").select("grp", "leader"), "grp", "left").select(
         "num", "n", *FOLDS, F.coalesce("leader", "num").alias("leader")
     ).checkpoint()
-    index = exploded_repeats(groups.select("leader", "n", "prefix"), "prefix", "shingle", "place")
+    # One row stands for each group; its shingles are read where they were saved.
+    first_rows = filled.select("row", "n", "prefix").join(broadcast_within(groups.select("row", "leader"), F.lit(16)), "row")
+    index = exploded_repeats(first_rows.select("leader", "n", "prefix"), "prefix", "shingle", "place")
     # The hub has the fewest rare shingles of its own: it is the plainest copy.
     hubs = index.groupBy("shingle").agg(F.min(F.struct("place", "leader", "n")).alias("hub"), F.count("*").alias("groups")).filter("groups > 1")
     shared = index.join(hubs.select("shingle", "hub"), "shingle").checkpoint()

@@ -22,7 +22,8 @@ SEGMENTS = 256
 
 
 def places(values: np.ndarray) -> np.ndarray:
-    return (values.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+    """The low bits of hashes; the high ones may be alike where lists are sorted and cut."""
+    return values & np.int64((1 << PLACE_BITS) - 1)
 
 
 def is_marked(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
