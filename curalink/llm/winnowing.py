@@ -20,6 +20,8 @@ from curalink.llm.common import ascii_lower, let
 GRAM_CHARS = 5
 WINDOW_GRAMS = 4
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 #: Spark arrays hold fewer than 2**31 values; the low 31 bits rank positions.
 POSITIONS = (1 << 31) - 1
 
@@ -38,18 +40,6 @@ def gram_hashes(words: Column, k: int) -> Column:
     return let(hashes, rolled)
 
 
-def character_runs(text: Column, k: int) -> Column:
-    """Every run of k characters, white space left out and A-Z lower-cased; a shorter
-    text is one run, a null or blank one has none."""
-
-    def runs(t: Column) -> Column:
-        short = F.when(F.char_length(t) > 0, F.array(t)).otherwise(F.array().cast("array<string>"))
-        # The run is looked ahead for; the match itself is one character long.
-        return F.when(F.char_length(t) < k, short).otherwise(F.regexp_extract_all(t, F.lit(rf"(?s)(?=(.{{{k}}}))."), F.lit(1)))
-
-    return let(F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+", ""), runs)
-
-
 def keep_least(grams: Column, hashed: Callable[[Column], Column], w: int) -> Column:
     """The least hashes of all windows of w grams as array<struct<hash, pos>> in
     order of position; fewer than w grams form one window."""
@@ -77,10 +67,47 @@ def winnow(words: Column, k: int, w: int) -> Column:
     return let(gram_hashes(words, k), lambda grams: keep_least(grams, lambda h: h, w))
 
 
+def characters(text: Column) -> Column:
+    """The characters of a text without white space and with A-Z lower-cased, four bytes
+    each, so that any run of them can be cut out at once."""
+    kept = ascii_lower(F.coalesce(text, F.lit("")))
+    for space in WHITE_SPACE:
+        kept = F.replace(kept, F.lit(space), F.lit(""))
+    return F.encode(kept, "UTF-32")
+
+
+def window_minima(values: Column, w: int) -> Column:
+    """The least of every w neighbouring values, or of all if there are fewer. The spans
+    compared double in each step."""
+    def shifted(v: Column, by: int) -> Column:
+        return F.zip_with(v, F.slice(v, by + 1, F.size(v)), lambda a, b: F.least(a, b))
+
+    def grow(v: Column, span: int) -> Column:
+        return v if span == w else let(v, lambda x: grow(shifted(x, min(span, w - span)), min(2 * span, w)))
+
+    windows = F.greatest(F.size(values) - (w - 1), F.least(F.size(values), F.lit(1)))
+    return F.slice(grow(values, 1), 1, windows)
+
+
 def fingerprint(text: Column, k: int = GRAM_CHARS, w: int = WINDOW_GRAMS) -> Column:
-    """The winnowed hashes of a whole text; pos counts characters other than ASCII
-    white space. A null or blank text has an empty fingerprint."""
-    return let(character_runs(text, k), lambda grams: keep_least(grams, F.xxhash64, w))
+    """The winnowed hashes of a whole text as array<struct<hash, pos>>; pos counts
+    characters other than ASCII white space. Fewer than k characters are one run, fewer
+    than w runs one window. A null or blank text has an empty fingerprint."""
+    low = F.lit(POSITIONS)
+    run = lambda data, start: F.xxhash64(F.substring(data, start, F.lit(4 * k)))
+
+    def keep(data: Column) -> Column:
+        last = F.greatest(F.octet_length(data) - (4 * k - 1), F.lit(1))
+        starts = F.when(F.octet_length(data) > 0, F.sequence(F.lit(1), last, F.lit(4))).otherwise(F.array().cast("array<int>"))
+        # The upper bits of a hash decide; below them, later runs rank lower.
+        ranked = F.transform(starts, lambda start: run(data, start).bitwiseOR(low) - start)
+        start_of = lambda rank: (low - rank.bitwiseAND(low)).cast("int")
+        return F.transform(
+            F.array_distinct(let(ranked, lambda r: window_minima(r, w))),
+            lambda rank: F.struct(run(data, start_of(rank)).alias("hash"), F.shiftright(start_of(rank), 2).alias("pos")),
+        )
+
+    return let(characters(text), keep)
 
 
 def fingerprint_text(prints: Column) -> Column:
