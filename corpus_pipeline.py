@@ -23,12 +23,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each group that shares four fifths of
-    its five-word shingles. Rows without an id stay; rows that share one stand or
-    fall together."""
-    groups = jaccard_join.similar_groups(docs, words=5, percent=80)
-    extra = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint()
-    return docs.join(broadcast_within(extra, F.lit(8)), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group that shares four fifths of its five-word
+    shingles, whatever the ids. Rows are told apart by their place in the saved table
+    that the stage reads."""
+    placed = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    groups = jaccard_join.similar_groups(placed.select("row", "doc.text"), words=5, percent=80, id_col="row")
+    extra = groups.filter(F.col("row") != F.col("component_id")).select("row").checkpoint()
+    return placed.join(broadcast_within(extra, F.lit(8)), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
