@@ -14,7 +14,7 @@ from curalink.operators.linking import exclude_names, lookup_cids, resolve_menti
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
 from curalink.plans.candidates import write_candidate_table
-from curalink.sources.registry import registry_ingest, snapshot_lines
+from curalink.sources.registry import LISTING_COLUMNS, registry_ingest, snapshot_lines
 from curalink.sources.responses import DEFINITE_STATUSES
 from curalink.sources.sinks import write_tsv
 
@@ -153,7 +153,7 @@ def catalog_update_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_for_snapshot(spark: SparkSession, data_dir: str, rank: int) -> DataFrame:
     """Queue names with the rank-th newest snapshot as the current registry."""
-    registry = registry_ingest(snapshot_lines(inputs.feed_lines(spark, data_dir), rank))
+    registry = registry_ingest(snapshot_lines(inputs.feed_lines(spark, data_dir), rank), LISTING_COLUMNS)
     resolved = resolve_mentions(trial_mentions(registry, inputs.fixes(spark, data_dir)), inputs.synonyms(spark, data_dir))
     return missing_names(resolved, inputs.ignored(spark, data_dir))
 

@@ -26,7 +26,7 @@ from curalink.operators.states import append, stored
 from curalink.plans import inputs
 from curalink.plans.candidates import CANDIDATE_COLUMNS, exact_trial_slices, shape_candidates
 from curalink.session import checkpoint_dir, state_dir
-from curalink.sources.registry import is_data_line, parse_fields, registry_ingest, typed_rows
+from curalink.sources.registry import LISTING_COLUMNS, is_data_line, parse_fields, registry_ingest, typed_rows
 
 TRIAL_VALUES = ["ID", "Title", "Drugs", "Type", "Ctl", "MA", "trial_url"]
 TRIAL_COLUMNS = ["trial_id", *TRIAL_VALUES, "first_seen", "last_seen", "active"]
@@ -170,7 +170,7 @@ def apply_files(spark: SparkSession, data_dir: str, table: str) -> None:
     arrived = arrived.select("feed_file", (F.col("_n") + before).alias("applied_order"), "snapshot_date").checkpoint()
     any_new = not arrived.isEmpty()
     if any_new:
-        registry = registry_ingest(lines.join(arrived, "feed_file", "left_semi"))
+        registry = registry_ingest(lines.join(arrived, "feed_file", "left_semi"), LISTING_COLUMNS)
         mentions = trial_mentions(registry, inputs.fixes(spark, data_dir), keep=("snapshot_date",))
         resolved = resolve_mentions(mentions, compound_synonyms(catalog))
         append(exact_trial_slices(resolved, catalog, ["snapshot_date"]), f"{table}/slices", "snapshot_date")

@@ -12,7 +12,7 @@ from curalink import tables
 from curalink.operators.linking import compound_synonyms, resolve_mentions, trial_mentions
 from curalink.sources.catalog import catalog_ingest
 from curalink.sources.lists import code_list_ingest, ignore_list_ingest
-from curalink.sources.registry import current_lines, registry_ingest
+from curalink.sources.registry import INGEST_COLUMNS, LISTING_COLUMNS, current_lines, registry_ingest
 from curalink.sources.responses import cid_lookup_table
 
 
@@ -24,18 +24,18 @@ def fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.SPELLING_FIXES)
 
 
-def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry(spark: SparkSession, data_dir: str, columns: list[str] = INGEST_COLUMNS) -> DataFrame:
     """Parsed rows of every snapshot."""
-    return registry_ingest(feed_lines(spark, data_dir))
+    return registry_ingest(feed_lines(spark, data_dir), columns)
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, columns: list[str] = INGEST_COLUMNS) -> DataFrame:
     """Parsed rows of the newest snapshot (the current registry)."""
-    return registry_ingest(current_lines(feed_lines(spark, data_dir)))
+    return registry_ingest(current_lines(feed_lines(spark, data_dir)), columns)
 
 
 def mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trial_mentions(current(spark, data_dir), fixes(spark, data_dir))
+    return trial_mentions(current(spark, data_dir, LISTING_COLUMNS), fixes(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

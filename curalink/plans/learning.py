@@ -29,6 +29,7 @@ from curalink.plans import inputs
 from curalink.plans.curation import current_missing_names
 from curalink.plans.sketches import matching_pairs
 from curalink.session import checkpoint_dir
+from curalink.sources.registry import LISTING_COLUMNS
 
 NGRAM_FEATURES = 1 << 14
 CONTEXT_FEATURES = 1 << 10
@@ -59,7 +60,7 @@ def labelled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     label 1 for non-drug entries (mark and outer whitespace removed), 0 for
     tokens resolved to a compound. Every tenth text in code-point order is
     held out."""
-    tokens = fixed_tokens(inputs.current(spark, data_dir), inputs.fixes(spark, data_dir))
+    tokens = fixed_tokens(inputs.current(spark, data_dir, LISTING_COLUMNS), inputs.fixes(spark, data_dir))
     marked = F.col("drug").startswith(NON_DRUG_MARKS[0]) | F.col("drug").startswith(NON_DRUG_MARKS[1])
     non_drug = tokens.filter(marked).select(
         F.lower(strip_whitespace(F.substring("drug", len(NON_DRUG_MARKS[0]) + 1, 1 << 30))).alias("text"),

@@ -18,6 +18,7 @@ from curalink.operators.linking import (
 )
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
+from curalink.sources.registry import LISTING_COLUMNS
 
 
 def trial_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def compound_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_snapshot_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved mentions of every snapshot, with snapshot_date."""
-    mentions = mentions_of(inputs.registry(spark, data_dir), inputs.fixes(spark, data_dir), keep=("snapshot_date",))
+    mentions = mentions_of(inputs.registry(spark, data_dir, LISTING_COLUMNS), inputs.fixes(spark, data_dir), keep=("snapshot_date",))
     return resolve_mentions(mentions, inputs.synonyms(spark, data_dir))
 
 
@@ -187,7 +188,7 @@ def compound_first_listed(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current drug token as non_drug, resolved, ignored or missing; the
     first rule that applies wins."""
-    tokens = fixed_tokens(inputs.current(spark, data_dir), inputs.fixes(spark, data_dir))
+    tokens = fixed_tokens(inputs.current(spark, data_dir, LISTING_COLUMNS), inputs.fixes(spark, data_dir))
     synonyms = inputs.synonyms(spark, data_dir).select(F.col("synonym").alias("_syn")).distinct()
     ignored = inputs.ignored(spark, data_dir).select(F.col("Drugs").alias("_ign"))
     flagged = (
@@ -206,7 +207,7 @@ def mention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per spelling fix, how often it fires on the current registry and in how many trials."""
     fixes = inputs.fixes(spark, data_dir)
-    tokens = explode_tokens(inputs.current(spark, data_dir))
+    tokens = explode_tokens(inputs.current(spark, data_dir, LISTING_COLUMNS))
     hits = (
         tokens.join(fixes.select(F.col("wrong").alias("token")), "token")
         .groupBy(F.col("token").alias("wrong"))

@@ -86,9 +86,8 @@ def empty_registry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     def value(name: str) -> F.Column:
         return map_flag(name) if name in ("Ctl", "MA") else F.col(name)
 
-    counts = parsed.groupBy("feed_file").agg(
-        *[F.count_if(data & value(name).isNotNull()).alias(name) for name in FEED_COLUMNS]
-    )
+    filled = parsed.select("feed_file", "line_no", *[(data & value(name).isNotNull()).alias(name) for name in FEED_COLUMNS]).distinct()
+    counts = filled.groupBy("feed_file").agg(*[F.count_if(name).alias(name) for name in FEED_COLUMNS])
     stacked = counts.select(
         "feed_file",
         F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("non_null")) for n in FEED_COLUMNS])).alias("c"),
@@ -99,13 +98,9 @@ def empty_registry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, non-ASCII lines, lines invalid as UTF-8, lines holding
     bytes undefined in windows-1252, and the encoding the load uses."""
-    lines = distinct_lines(inputs.feed_lines(spark, data_dir))
-    return lines.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(has_non_ascii("line")).alias("non_ascii_lines"),
-        F.count_if(~is_valid_utf8("line")).alias("invalid_utf8_lines"),
-        F.count_if(has_cp1252_undefined("line")).alias("undefined_lines"),
-    ).withColumn("encoding", F.when(F.col("undefined_lines") > 0, "ISO-8859-1").otherwise("windows-1252"))
+    marks = {"non_ascii_lines": has_non_ascii("line"), "invalid_utf8_lines": ~is_valid_utf8("line"), "undefined_lines": has_cp1252_undefined("line")}
+    marked = inputs.feed_lines(spark, data_dir).select("feed_file", "line_no", *[mark.alias(name) for name, mark in marks.items()]).distinct()
+    return marked.groupBy("feed_file").agg(F.count("*").alias("lines"), *[F.count_if(name).alias(name) for name in marks]).withColumn("encoding", F.when(F.col("undefined_lines") > 0, "ISO-8859-1").otherwise("windows-1252"))
 
 
 def registry_column_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +146,12 @@ def quarantine_reasons(rows: DataFrame) -> DataFrame:
 
 def registry_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty data lines of all snapshots, one row per line and reason."""
-    return quarantine_reasons(registry_rows(inputs.feed_lines(spark, data_dir)))
+    return quarantine_reasons(registry_rows(distinct_lines(inputs.feed_lines(spark, data_dir))))
 
 
 def write_quarantined_load(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Writes the quarantine table and loads the lines that have no reason."""
-    rows = registry_rows(inputs.feed_lines(spark, data_dir))
+    rows = registry_rows(distinct_lines(inputs.feed_lines(spark, data_dir)))
     reasons = quarantine_reasons(rows)
     write_parquet(reasons, f"{out_dir}/quarantine")
     bad = spark.read.parquet(f"{out_dir}/quarantine").select("feed_file", "line_no").distinct()

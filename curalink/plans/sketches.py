@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curalink.operators.linking import trial_mentions
 from curalink.plans import inputs
+from curalink.sources.registry import LISTING_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch; 3 standard
 # deviations stay within a 3% error.
@@ -17,7 +18,7 @@ DISTINCT_RSD = 0.005
 
 def approx_distinct_drugs_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, an estimate of the distinct drug names listed (case ignored)."""
-    mentions = trial_mentions(inputs.registry(spark, data_dir), inputs.fixes(spark, data_dir), keep=("snapshot_date",))
+    mentions = trial_mentions(inputs.registry(spark, data_dir, LISTING_COLUMNS), inputs.fixes(spark, data_dir), keep=("snapshot_date",))
     return mentions.groupBy("snapshot_date").agg(
         F.approx_count_distinct(F.lower("drug"), rsd=DISTINCT_RSD).cast("double").alias("distinct_drugs")
     )

@@ -110,7 +110,7 @@ def code_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = parsed.filter(F.col("parsed.valid")).select("trial_id").distinct().withColumn("_usable", F.lit(True))
     counts = docs.groupBy("trial_id").agg(F.count(F.lit(1)).alias("responses"))
     registry = (
-        registry_ingest(current_lines(inputs.feed_lines(spark, data_dir)))
+        registry_ingest(current_lines(inputs.feed_lines(spark, data_dir)), ["feed_file", "line_no", "trial_id"])
         .select("trial_id")
         .filter(F.col("trial_id").isNotNull())
         .distinct()

@@ -2,9 +2,9 @@
 
 Each file is decoded as a whole: windows-1252, unless one of its lines holds a
 byte that windows-1252 leaves undefined, in which case the entire file is read
-as ISO-8859-1. The per-file decision is a small aggregate (one row per file)
-joined back to the lines, so a file holding a third of all lines is never
-funnelled into one task.
+as ISO-8859-1. These files are few, so they are found first and their names are part
+of the parsing expression. Lines delivered twice are removed after parsing, when only
+the columns that a job needs are left to shuffle.
 """
 
 from __future__ import annotations
@@ -34,6 +34,12 @@ INGEST_COLUMNS = [
 ]
 
 
+#: What linking needs of a registry row.
+LISTING_COLUMNS = ["feed_file", "line_no", "snapshot_date", "ID", "Drugs", "Type", "trial_id"]
+
+#: Names of ISO-8859-1 files that go into an expression; more are joined.
+NAMED_FILES = 1000
+
 LINE_COLUMNS = ["feed_file", "line_no", "line", "snapshot_date"]
 
 
@@ -45,19 +51,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def latin1_files(lines: DataFrame) -> DataFrame:
-    """(feed_file, latin1): whether a file falls back to ISO-8859-1."""
-    return lines.groupBy("feed_file").agg(F.bool_or(has_cp1252_undefined("line")).alias("latin1"))
+    """(feed_file): the files that fall back to ISO-8859-1."""
+    return lines.filter(has_cp1252_undefined("line")).select("feed_file").distinct()
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with the file's encoding decision and their CR-free text.
-    The decision is an idempotent OR, so copies do not change it and it is
-    taken from the raw lines with a map-side partial aggregate."""
-    return (
-        distinct_lines(lines)
-        .join(latin1_files(lines), "feed_file")
-        .withColumn("text", delete_cr(decode_feed("line", "latin1")))
-    )
+    """Lines with their file's encoding decision (latin1) and their CR-free text."""
+    fallback = latin1_files(lines)
+    names = [r["feed_file"] for r in fallback.limit(NAMED_FILES + 1).collect()]
+    if len(names) <= NAMED_FILES:
+        flagged = lines.withColumn("latin1", F.col("feed_file").isin(names))
+    else:
+        flagged = lines.join(fallback.withColumn("latin1", F.lit(True)), "feed_file", "left").withColumn("latin1", F.coalesce("latin1", F.lit(False)))
+    return flagged.withColumn("text", delete_cr(decode_feed("line", "latin1")))
 
 
 def is_data_line(text: str = "text") -> F.Column:
@@ -94,9 +100,10 @@ def registry_rows(lines: DataFrame) -> DataFrame:
     return typed_rows(parse_fields(decoded_lines(lines).filter(is_data_line())))
 
 
-def registry_ingest(lines: DataFrame) -> DataFrame:
-    """One typed row per data line of the registry snapshot files."""
-    return registry_rows(lines).select(*INGEST_COLUMNS)
+def registry_ingest(lines: DataFrame, columns: list[str] = INGEST_COLUMNS) -> DataFrame:
+    """One typed row per data line of the registry snapshot files, with the given
+    columns; they must include the file and the line number."""
+    return registry_rows(lines).select(*columns).distinct()
 
 
 def newest_dates(lines: DataFrame, n: int) -> list:
@@ -131,4 +138,4 @@ def current_registry(lines: DataFrame) -> DataFrame:
 
 def fallback_report(lines: DataFrame) -> DataFrame:
     """Files decoded as ISO-8859-1 because they hold bytes undefined in windows-1252."""
-    return latin1_files(lines).filter("latin1").select("feed_file")
+    return latin1_files(lines)

@@ -59,3 +59,10 @@ def test_registry_scan_prunes_unused_columns(spark, small_dir):
     plan = plan_text(JOBS["trial_mentions"](spark, small_dir))
     schemas = [part.split("\n")[0] for part in plan.split("ReadSchema")[1:]]
     assert schemas and all("fetched_at" not in s for s in schemas)
+
+
+def test_linking_shuffles_no_raw_lines_and_no_titles(spark, small_dir):
+    plan = JOBS["trial_mentions"](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    distinct = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    grouped = distinct.split("], [")[0]
+    assert "Drugs" in grouped and "Title" not in grouped and "line#" not in grouped
