@@ -6,10 +6,11 @@ fixed order; here shingles found in many documents come last. Documents with the
 same first shingles and set size form one group, and groups are matched through
 an index of these shingles.
 
-Large groups of copies never form all pairs. First every group is compared with
-one hub per shingle, which joins most copies. Only documents that are then still
-apart are compared with each other, after a bitmap comparison that rules out
-most pairs, on their full sets.
+Large groups of copies never form all pairs. Every shingle has a hub, one of the
+groups that hold it. First each group is compared with the hub that it meets most
+often, which joins most copies, then with its other hubs where both are still apart.
+Only documents that are apart after that are compared with each other, on their full
+sets and after a bitmap comparison that rules out most pairs.
 """
 
 from __future__ import annotations
@@ -164,12 +165,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         return sizes & ((place_a + place_b) * (100 + percent) <= (n_a + n_b) * (100 - percent))
 
     reached = fits(F.col("n"), F.col("hub.n"), F.col("place"), F.col("hub.place"))
-    to_hubs = shared.filter((F.col("leader") != F.col("hub.leader")) & reached).select(
-        F.col("hub.leader").alias("a"), F.col("leader").alias("b")
+    to_hubs = (
+        shared.filter((F.col("leader") != F.col("hub.leader")) & reached)
+        .groupBy(F.col("hub.leader").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("common")).checkpoint()
     )
+    best = to_hubs.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b")
     to_leaders = members.filter("num != leader").select(F.col("leader").alias("a"), F.col("num").alias("b"))
-    near = _links(to_hubs.distinct().union(to_leaders), classes, slim, words, percent)
+    near = _links(best.union(to_leaders), classes, slim, words, percent)
     joined = connected_components(classes.select("num"), near, "num").checkpoint()
+    at = lambda s: joined.select(F.col("num").alias(s), F.col("component").alias(f"{s}_in"))
+    others = to_hubs.join(at("a"), "a").join(at("b"), "b").filter("a_in != b_in").select("a", "b")
+    joined = _merged(joined, _links(others, classes, slim, words, percent)).checkpoint()
 
     # Shingles, and groups, whose documents are still in several components.
     placed = members.join(joined, "num")
@@ -188,11 +194,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     pairs = pairs.select(F.col("num_a").alias("a"), F.col("num_b").alias("b"))
     far = _links(pairs.distinct(), classes, slim, words, percent)
 
-    components = connected_components(joined.select(F.col("component").alias("num")), _between(far, joined), "num")
-    whole = joined.join(components.select(F.col("num").alias("component"), F.col("component").alias("whole")), "component")
-    named = classes.select("num", "node", "id").join(whole.select("num", "whole"), "num")
-    least = named.groupBy("whole").agg(F.min("id").alias("component_id"))
-    by_node = named.join(least, "whole").select("node", "component_id")
+    named = classes.select("num", "node", "id").join(_merged(joined, far), "num")
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    by_node = named.join(least, "component").select("node", "component_id")
     return (
         rows.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node"))
         .join(by_node, "node", "left")
@@ -200,10 +204,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     )
 
 
-def _between(links: DataFrame, joined: DataFrame) -> DataFrame:
-    """Links between documents as links between their components so far."""
+def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """(num, component) after further links between the documents of components."""
     at = lambda s: joined.select(F.col("num").alias(s), F.col("component").alias(f"{s}_in"))
-    return links.join(at("src"), "src").join(at("dst"), "dst").select(F.col("src_in").alias("src"), F.col("dst_in").alias("dst"))
+    between = links.join(at("src"), "src").join(at("dst"), "dst").select(F.col("src_in").alias("src"), F.col("dst_in").alias("dst"))
+    whole = connected_components(joined.select(F.col("component").alias("num")), between, "num")
+    return joined.join(whole.select(F.col("num").alias("component"), F.col("component").alias("whole")), "component").select("num", F.col("whole").alias("component"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
