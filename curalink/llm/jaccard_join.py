@@ -34,10 +34,19 @@ from curalink.tables import read_table
 FREQUENT_SHARE = 8000
 #: Frequent shingles are counted by so many leading bits of their hash.
 ORDER_BITS = 20
+#: Texts whose sets are held at once.
+SLICE_ROWS = 1000
 #: A parity bitmap of 256 places for every set, as four numbers.
 FOLDS = ("fold0", "fold1", "fold2", "fold3")
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches in smaller pieces, as the sets of many texts take more room than the texts."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[start : start + SLICE_ROWS]
+
+
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
     """How often frequent shingles occur, by the first ORDER_BITS of their hash. Rarer
     ones may be missed or undercounted and others share a count, which changes the
@@ -66,7 +75,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for row, own in zip(batch["id"], shingle_sets(batch["text"].tolist(), words)):
                 n = len(own)
@@ -78,7 +87,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 parity = (np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
                 out.append((
                     row, n, xxhash.xxh3_128_digest(own.tobytes()), xxhash.xxh3_128_digest(prefix.tobytes(), seed=n),
-                    np.packbits(parity, bitorder="little").view(np.int64), prefix.view(np.int64), *folds.tolist(),
+                    np.packbits(parity, bitorder="little").view(np.int64), prefix.view(np.int64).copy(), *folds.tolist(),
                 ))
             yield pd.DataFrame(out, columns=["id", "n", "node", "grp", "bits", "prefix", *FOLDS])
 
@@ -107,7 +116,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
     wanted = classes.join(ends, "num").select("id", "num", "node").checkpoint()
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             own = list(shingle_sets(batch["text"].tolist(), words))
             # An id may stand for several texts; only the right one counts.
             kept = [i for i, node in enumerate(batch["node"]) if xxhash.xxh3_128_digest(own[i].tobytes()) == bytes(node)]

@@ -48,8 +48,8 @@ def places_met_twice(df: DataFrame, array_col: str) -> np.ndarray:
             found, n = np.unique(places(batch.column(0).flatten().to_numpy()), return_counts=True)
             mark(twice, found[(n > 1) | is_marked(once, found)])
             mark(once, found)
-        cut = lambda marks: [part.tobytes() for part in np.split(marks, SEGMENTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS)), pa.array(cut(once)), pa.array(cut(twice))], ["segment", "once", "twice"])
+        for segment, own in enumerate(zip(np.split(once, SEGMENTS), np.split(twice, SEGMENTS))):
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), *(pa.array([marks.tobytes()]) for marks in own)], ["segment", "once", "twice"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
