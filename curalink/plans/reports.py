@@ -114,11 +114,16 @@ def candidate_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_of(candidate_table(spark, data_dir))
 
 
+def page_order() -> list[F.Column]:
+    """lower(drug_status), nulls last, then the row's key."""
+    return [F.asc_nulls_last(F.lower("drug_status")), F.asc("export_file"), F.asc("line_no")]
+
+
 def candidate_page(spark: SparkSession, data_dir: str, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
     """One page of the view sorted by lower(drug_status), nulls last, then by key.
-    A top-k: each task keeps only the rows up to the page's end."""
-    order = [F.asc_nulls_last(F.lower("drug_status")), F.asc("export_file"), F.asc("line_no")]
-    rows = first_rows(candidate_view(spark, data_dir), order, size, offset=page * size)
+    A top-k: each task keeps only the rows up to the page's end. Readers of late pages
+    are better served by a stored view (curalink.plans.stored_view)."""
+    rows = first_rows(candidate_view(spark, data_dir), page_order(), size, offset=page * size)
     return rows.select("pos", "export_file", "line_no", "chemical_name", "drug_status")
 
 
@@ -131,12 +136,15 @@ def search_text(view: DataFrame) -> F.Column:
     return F.lower(F.concat_ws(" ", *[F.col(c) for c in SEARCH_TEXT_COLUMNS]))
 
 
+def search_words(query: str) -> list[str]:
+    return [word.lower() for word in query.split()]
+
+
 def search_rows(view: DataFrame, query: str) -> DataFrame:
     """Rows in which every word of the query occurs, ignoring case."""
-    words = [w.lower() for w in query.split()]
     text = search_text(view)
     cond = F.lit(True)
-    for w in words:
+    for w in search_words(query):
         cond = cond & text.contains(w)
     return view.filter(cond)
 
