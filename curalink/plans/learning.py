@@ -4,9 +4,8 @@ non_drug_token_classifier learns, from labelled registry tokens, whether a
 name is a non-drug intervention (procedures, devices, behaviours) rather than
 a compound. ignore_reason_predictor suggests an ignore reason for queue names
 from their characters and the trials that mention them. compound_name_matcher
-proposes catalog compounds for queue names beyond exact synonyms: close
-spellings (character-trigram similarity, with a threshold calibrated on the
-known spelling fixes) and combinations whose parts resolve.
+proposes catalog compounds for queue names beyond exact synonyms: misspellings,
+brand names and combinations, ranked by a model learned from names already known.
 
 Features are hashed character n-grams and hashed context counts, built with
 built-in expressions; training and scoring are distributed Spark ML jobs.
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curalink.functions.text import strip_whitespace
-from curalink.operators.linking import fixed_tokens
+from curalink.operators.linking import fixed_tokens, lookup_cids
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
 from curalink.plans.curation import current_missing_names
@@ -176,6 +175,11 @@ def ignore_reason_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Name matching ---------------------------------------------------------------
 
+#: What speaks for a proposal.
+EVIDENCE = ["similarity", "same_id", "combined"]
+#: Names with fewer trigrams in common are not compared, and less likely proposals not made.
+LEAST_SIMILARITY = 0.3
+LEAST_SCORE = 0.2
 COMBINATION_SEPARATORS = r"\s*(/|\+| and | with )\s*"
 
 
@@ -187,42 +191,70 @@ def trigrams(c: F.Column) -> F.Column:
     return F.array_distinct(grams)
 
 
-def compound_name_matcher(spark: SparkSession, data_dir: str, min_similarity: float | None = None) -> DataFrame:
-    """(Drugs, compound_name, method, score) proposals for queue names.
+def similar_compounds(names: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """(Drugs, compound_name, similarity): the share of character trigrams that a name and
+    the closest synonym of a compound have in common, itself excepted."""
+    sets = lambda c: [F.col(c).alias("k"), trigrams(F.col(c)).alias("sh")]
+    pairs = matching_pairs(names.select(*sets("Drugs")).distinct(), synonyms.select(*sets("synonym")).distinct(), LEAST_SIMILARITY)
+    named = pairs.filter(F.lower("a") != F.col("b")).join(synonyms, F.col("b") == F.col("synonym"))
+    return named.groupBy(F.col("a").alias("Drugs"), "compound_name").agg(F.max("jaccard").alias("similarity"))
 
-    similar: a synonym whose trigram set is close to the name's; the
-    threshold defaults to the 5th percentile of the similarity of known
-    misspellings (the spelling fixes) to their corrections. combination: every
-    part of an A/B, A + B, A and B or A with B name resolves exactly.
-    """
+
+def same_id_compounds(names: DataFrame, catalog: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(Drugs, compound_name, same_id): compounds recorded under an id that a lookup of the
+    name gave. Brand names have nothing else in common with a compound's name."""
+    ids = lookup_cids(names, lookup, "Drugs").select("Drugs", F.explode("cids").alias("pubchem"))
+    recorded = catalog.select("compound_name", "pubchem").dropna()
+    return ids.join(recorded, "pubchem").select("Drugs", "compound_name", F.lit(1.0).alias("same_id")).distinct()
+
+
+def combined_compounds(names: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """(Drugs, compound_name, combined): the compounds of names such as A/B, A + B, A and B
+    or A with B, where every part is a synonym."""
+    parts = names.select("Drugs", F.posexplode(F.split(F.lower("Drugs"), COMBINATION_SEPARATORS)).alias("i", "part")).filter(F.col("part") != "")
+    found = parts.join(synonyms, F.col("part") == F.col("synonym"), "left")
+    whole = found.groupBy("Drugs").agg(F.count_distinct("i").alias("parts"), F.bool_and(F.col("synonym").isNotNull()).alias("all_known"))
+    return found.join(whole.filter("parts > 1 AND all_known").select("Drugs"), "Drugs", "left_semi").select(
+        "Drugs", "compound_name", F.lit(1.0).alias("combined")
+    ).distinct()
+
+
+def compound_proposals(names: DataFrame, catalog: DataFrame, synonyms: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(Drugs, compound_name, similarity, same_id, combined) for every compound that a name
+    may stand for; 0 where a kind of evidence is missing."""
+    key = ["Drugs", "compound_name"]
+    found = similar_compounds(names, synonyms).join(same_id_compounds(names, catalog, lookup), key, "full_outer")
+    return found.join(combined_compounds(names, synonyms), key, "full_outer").fillna(0.0, EVIDENCE)
+
+
+def known_meanings(synonyms: DataFrame, fixes: DataFrame) -> DataFrame:
+    """(Drugs, compound_name): names whose compound is known: the catalog's own synonyms,
+    and misspellings with a correction."""
+    misspelt = fixes.join(synonyms, F.lower("right") == F.col("synonym")).select(F.col("wrong").alias("Drugs"), "compound_name")
+    return synonyms.select(F.col("synonym").alias("Drugs"), "compound_name").union(misspelt).distinct()
+
+
+def compound_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(Drugs, compound_name, method, score): catalog compounds that queue names may stand
+    for, as misspellings, brand names or combinations.
+
+    The score is the probability that the proposal is right, learned from names whose
+    compound is known; the method is the kind of evidence, the strongest one first.
+    Proposals less likely than LEAST_SCORE are left out. Without known names to learn from,
+    the strongest evidence is the score."""
+    checkpoint_dir(spark)
+    catalog, lookup = inputs.catalog(spark, data_dir), inputs.cid_lookup(spark, data_dir)
     synonyms = inputs.synonyms(spark, data_dir).filter(F.col("compound_name").isNotNull()).distinct()
+    known = known_meanings(synonyms, inputs.fixes(spark, data_dir))
+    tried = compound_proposals(known.select("Drugs").distinct(), catalog, synonyms, lookup)
+    right = known.withColumn("label", F.lit(1.0))
+    examples = tried.join(right, ["Drugs", "compound_name"], "left").fillna(0.0, ["label"]).checkpoint(eager=True)
     queue = current_missing_names(spark, data_dir).filter(F.col("Drugs") != "")
-    if min_similarity is None:
-        fixes = inputs.fixes(spark, data_dir).select(trigrams(F.col("wrong")).alias("w"), trigrams(F.col("right")).alias("r"))
-        sims = fixes.select((F.size(F.array_intersect("w", "r")) / F.size(F.array_union("w", "r"))).alias("j"))
-        calibrated = sims.agg(F.percentile_approx("j", 0.05)).first()[0]
-        min_similarity = 0.5 if calibrated is None else float(calibrated)
-    names = queue.select(F.col("Drugs").alias("k"), trigrams(F.col("Drugs")).alias("sh"))
-    known = synonyms.select(F.col("synonym").alias("k"), trigrams(F.col("synonym")).alias("sh")).distinct()
-    similar = (
-        matching_pairs(names, known, min_similarity)
-        .select(F.col("a").alias("Drugs"), F.col("b").alias("synonym"), "jaccard")
-        .join(synonyms, "synonym")
-        .groupBy("Drugs", "compound_name")
-        .agg(F.max("jaccard").alias("score"))
-        .withColumn("method", F.lit("similar"))
-    )
-    parts = queue.select("Drugs", F.posexplode(F.split(F.lower("Drugs"), COMBINATION_SEPARATORS)).alias("i", "part"))
-    parts = parts.filter(F.col("part") != "")
-    counted = parts.groupBy("Drugs").agg(F.count_distinct("i").alias("n_parts")).filter(F.col("n_parts") > 1)
-    resolved_parts = parts.join(synonyms, F.col("part") == F.col("synonym")).select("Drugs", "i", "compound_name").distinct()
-    all_resolved = (
-        resolved_parts.groupBy("Drugs").agg(F.count_distinct("i").alias("n_found"))
-        .join(counted, "Drugs").filter(F.col("n_found") == F.col("n_parts")).select("Drugs")
-    )
-    combination = (
-        resolved_parts.join(all_resolved, "Drugs", "left_semi")
-        .select("Drugs", "compound_name").distinct()
-        .withColumn("score", F.lit(1.0)).withColumn("method", F.lit("combination"))
-    )
-    return similar.unionByName(combination).select("Drugs", "compound_name", "method", "score")
+    proposed = compound_proposals(queue, catalog, synonyms, lookup)
+    if examples.select("label").distinct().count() == 2:
+        pipeline = Pipeline(stages=[VectorAssembler(inputCols=EVIDENCE, outputCol="features"), LogisticRegression(regParam=0.001, maxIter=50)])
+        scored = pipeline.fit(examples).transform(proposed).withColumn("score", vector_to_array("probability")[1])
+    else:
+        scored = proposed.withColumn("score", F.greatest(*EVIDENCE))
+    method = F.when(F.col("same_id") > 0, "same_id").when(F.col("combined") > 0, "combination").otherwise("similar")
+    return scored.filter(F.col("score") >= LEAST_SCORE).select("Drugs", "compound_name", method.alias("method"), "score")

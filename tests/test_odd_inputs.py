@@ -47,3 +47,26 @@ def test_near_duplicates_at_any_threshold(spark):
         found = {(r["a"], r["b"]) for r in sketches.near_duplicate_pairs(docs, "id", "title", threshold).collect()}
         alike = lambda a, b: len(runs[a] & runs[b]) >= threshold * len(runs[a] | runs[b])
         assert found == {(a, b) for a, b in itertools.combinations(titles, 2) if alike(a, b)}
+
+
+def test_compounds_behind_misspellings_brands_and_combinations(spark, tmp_path):
+    rng = random.Random(6)
+    make = lambda: "".join(rng.choice("bcdfglmnprstv") + rng.choice("aeiou") for _ in range(6))
+    names = [make() for _ in range(60)]
+    misspell = lambda n: n[:5] + "x" + n[6:]
+    catalog = catalog_rows(*({"Compound Name": n, "Other names": f"{misspell(n)}, {make()}", "Pubchem": str(100 + i)} for i, n in enumerate(names)))
+    queue = [names[3][:7] + "z" + names[3][8:], "Brandix", f"{names[5]}/{names[6]}", f"{names[7]} and nothing", "Qqqq"]
+    replies = [(i, n, day(1), 200, str(100 + i)) for i, n in enumerate(names)] + [(99, "brandix", day(1), 200, "999\n109")]
+    fixes = [(misspell(n)[:-1], n) for n in names[20:40]]
+    folder = write_folder(spark, str(tmp_path / "in"), feed_rows("a", 1, 1, [trial("N1", ", ".join(queue))]), catalog, fixes=fixes, replies=replies)
+    found = {(r["Drugs"], r["compound_name"]): (r["method"], r["score"]) for r in learning.compound_name_matcher(spark, folder).collect()}
+    best = {}
+    for (drug, compound), (method, score) in found.items():
+        assert 0 <= score <= 1
+        best.setdefault(drug, []).append((score, compound, method))
+    assert max(best[queue[0]])[1:] == (names[3], "similar")
+    assert max(best["Brandix"])[1:] == (names[9], "same_id")
+    assert {c for _, c, m in best[queue[2]] if m == "combination"} == {names[5], names[6]}
+    assert "Qqqq" not in best
+    bare = write_folder(spark, str(tmp_path / "bare"), feed_rows("a", 1, 1, [trial("N1", "Foo/Bar, x")]), catalog_rows({"Compound Name": "Foo"}, {"Compound Name": "Bar"}))
+    assert {tuple(r) for r in learning.compound_name_matcher(spark, bare).collect()} == {("Foo/Bar", c, "combination", 1.0) for c in ("Foo", "Bar")}
