@@ -166,6 +166,39 @@ def json_strings(doc: Column | str) -> Column:
     return strings(col_of(doc))
 
 
+def named_lists(doc, name_key: str, path: Sequence[str]) -> list[tuple[str, list[str]]]:
+    """For every object with a string under name_key, at any depth: that string, and the
+    strings in the array found along a path of members. Of equal members the last counts."""
+    is_text = lambda value: isinstance(value, str) and not isinstance(value, _Number)
+    found, stack = [], [doc]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, _Object):
+            stack.extend(value for _, value in node)
+            name = dict(node).get(name_key)
+            if is_text(name):
+                for member in path:
+                    node = dict(node).get(member) if isinstance(node, _Object) else None
+                items = node if isinstance(node, list) and not isinstance(node, _Object) else []
+                found.append((_emit(name), [_emit(item) for item in items if is_text(item)]))
+        elif isinstance(node, list):
+            stack.extend(node)
+    return found
+
+
+def json_named_lists(doc: Column | str, name_key: str, path: Sequence[str]) -> Column:
+    """array<struct<name, items>> as found by named_lists; null for text that is not JSON."""
+    ship_package()
+
+    @F.pandas_udf("array<struct<name:string,items:array<string>>>")
+    def lists(bodies: pd.Series) -> pd.Series:
+        parsed = (parse_json(body) for body in bodies)
+        rows = [[{"name": n, "items": i} for n, i in named_lists(doc, name_key, path)] if ok else None for doc, ok in parsed]
+        return pd.Series(rows, dtype="object")
+
+    return lists(col_of(doc))
+
+
 def json_key_values(doc: Column | str, keys: Sequence[str], presence: Sequence[str] = ()) -> Column:
     """struct(valid, <key>: array<string> per key, has_<key>: boolean per
     presence key). For text that is not JSON, valid is false and the rest null."""

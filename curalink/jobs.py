@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from curalink.plans import candidates, curation, incremental, learning, mention_audits, missed_links, publishing, raw_load, registry_audits, reports, sketches, studies
+from curalink.plans import candidates, catalog_reports, curation, incremental, learning, mention_audits, missed_links, publishing, raw_load, registry_audits, reports, sketches, stored_view, studies
 from curalink.streaming import streams
 
 JOBS = {
@@ -70,6 +70,13 @@ JOBS = {
     "candidate_table_merge": incremental.candidate_table_merge,
     "candidate_table_merge_log": incremental.candidate_table_merge_log,
     "unlisted_compound_trials": missed_links.unlisted_compound_trials,
+    "record_alias_proposals": missed_links.record_alias_proposals,
+    "candidate_bibliography": catalog_reports.candidate_bibliography,
+    "catalog_consolidation": catalog_reports.catalog_consolidation,
+    "compound_profiles": catalog_reports.compound_profiles,
+    "target_trial_landscape": catalog_reports.target_trial_landscape,
+    "stored_candidate_page": stored_view.stored_candidate_page,
+    "stored_candidate_search": stored_view.stored_candidate_search,
     "publish_data_files": publishing.publish_data_files,
     "raw_file_load": raw_load.raw_file_load,
     "approx_distinct_drugs_by_snapshot": sketches.approx_distinct_drugs_by_snapshot,

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curalink.functions.text import strip_whitespace
 from curalink.operators.name_search import find_names
 from curalink.plans import inputs
-from curalink.sources.responses import latest_record_strings
+from curalink.plans.curation import current_missing_names
+from curalink.sources.responses import latest_other_names, latest_record_strings
 
 
 def trial_texts(registry: DataFrame, docs: DataFrame) -> DataFrame:
@@ -33,3 +35,20 @@ def unlisted_compound_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted.groupBy("trial_id", "compound_name").agg(
         F.bool_or(~F.col("in_record")).alias("in_title"), F.bool_or("in_record").alias("in_record")
     )
+
+
+def record_alias_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other names that stored trial records give for a catalog compound and the catalog
+    lacks, with the compounds that already claim them and the queue names that they would
+    resolve."""
+    synonyms = inputs.synonyms(spark, data_dir).filter(F.col("compound_name").isNotNull()).distinct()
+    given = latest_other_names(inputs.study_docs(spark, data_dir)).filter(strip_whitespace("other_name") != "")
+    meant = given.join(synonyms, F.lower("name") == F.col("synonym")).select("compound_name", F.lower("other_name").alias("alias"), "trial_id")
+    known = synonyms.withColumnRenamed("synonym", "alias")
+    new = meant.join(known, ["compound_name", "alias"], "left_anti").groupBy("compound_name", "alias").agg(F.count_distinct("trial_id").alias("trials"))
+    claims = known.groupBy("alias").agg(F.array_sort(F.collect_set("compound_name")).alias("claimed_by"))
+    missing = current_missing_names(spark, data_dir).groupBy(F.lower("Drugs").alias("alias")).agg(F.array_sort(F.collect_set("Drugs")).alias("missing_names"))
+    none = F.array().cast("array<string>")
+    return new.join(claims, "alias", "left").join(missing, "alias", "left").select(
+        "compound_name", "alias", "trials", F.coalesce("claimed_by", none).alias("claimed_by"), F.coalesce("missing_names", none).alias("missing_names")
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curalink.functions.json import json_key_values, json_strings
+from curalink.functions.json import json_key_values, json_named_lists, json_strings
 
 INTERVENTION_TYPE = "InterventionType"
 INTERVENTION_NAME = "InterventionName"
@@ -29,18 +29,15 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str], value_cols: list
     return df.groupBy(*keys).agg(pick.alias("_pick")).select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in value_cols])
 
 
-def usable_latest(docs: DataFrame) -> DataFrame:
-    """Per trial_id, the interventions lists of its latest usable response:
-    status 200 and a body that parses as JSON; latest fetched_at, then
-    greatest response_id."""
-    parsed = with_key_values(docs.filter(F.col("http_status") == 200), INTERVENTION_KEYS)
+def usable_latest(docs: DataFrame, keys: list[str] = INTERVENTION_KEYS) -> DataFrame:
+    """Per trial_id, the value lists under some keys in its latest usable response:
+    status 200 and a body that parses as JSON; latest fetched_at, then greatest
+    response_id."""
+    parsed = with_key_values(docs.filter(F.col("http_status") == 200), keys)
     usable = parsed.filter(F.col("parsed.valid")).select(
-        "trial_id",
-        "fetched_at",
-        "response_id",
-        *[F.col(f"parsed.{k}").alias(k) for k in INTERVENTION_KEYS],
+        "trial_id", "fetched_at", "response_id", *[F.col(f"parsed.{k}").alias(k) for k in keys]
     )
-    return latest_by(usable, ["trial_id"], ["fetched_at", "response_id"], ["response_id", *INTERVENTION_KEYS])
+    return latest_by(usable, ["trial_id"], ["fetched_at", "response_id"], ["response_id", *keys])
 
 
 def latest_record_strings(docs: DataFrame) -> DataFrame:
@@ -49,6 +46,15 @@ def latest_record_strings(docs: DataFrame) -> DataFrame:
     return latest_by(parsed.filter(F.col("strings").isNotNull()), ["trial_id"], ["fetched_at", "response_id"], ["strings"])
 
 
+def latest_other_names(docs: DataFrame) -> DataFrame:
+    """(trial_id, name, other_name): the interventions in the latest usable response of
+    each trial with each of their other names."""
+    named = json_named_lists("body", INTERVENTION_NAME, ["InterventionOtherNameList", "InterventionOtherName"])
+    parsed = docs.filter(F.col("http_status") == 200).withColumn("lists", named).filter(F.col("lists").isNotNull())
+    latest = latest_by(parsed, ["trial_id"], ["fetched_at", "response_id"], ["lists"])
+    return latest.select("trial_id", F.inline("lists")).select("trial_id", "name", F.explode("items").alias("other_name"))
+
+
 def drug_pairs(types: str, names: str, descriptions: str, marker: str = "Drug") -> F.Column:
     """array<struct<name, description>> at each position whose type contains the
     marker (case-sensitive); an index past a list's end gives null."""
