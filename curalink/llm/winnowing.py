@@ -92,29 +92,26 @@ def window_minima(values: Column, w: int) -> Column:
 def fingerprint(text: Column, k: int = GRAM_CHARS, w: int = WINDOW_GRAMS) -> Column:
     """The winnowed hashes of a whole text as array<struct<hash, pos>>; pos counts
     characters other than ASCII white space. Fewer than k characters are one run, fewer
-    than w runs one window. A null or blank text has an empty fingerprint."""
+    than w runs one window. Hashes are the upper 33 bits of 64. A null or blank text has
+    an empty fingerprint."""
     low = F.lit(POSITIONS)
-    run = lambda data, start: F.xxhash64(F.substring(data, start, F.lit(4 * k)))
-
     def keep(data: Column) -> Column:
         last = F.greatest(F.octet_length(data) - (4 * k - 1), F.lit(1))
         starts = F.when(F.octet_length(data) > 0, F.sequence(F.lit(1), last, F.lit(4))).otherwise(F.array().cast("array<int>"))
         # The upper bits of a hash decide; below them, later runs rank lower.
-        ranked = F.transform(starts, lambda start: run(data, start).bitwiseOR(low) - start)
-        start_of = lambda rank: (low - rank.bitwiseAND(low)).cast("int")
+        ranked = F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, F.lit(4 * k))).bitwiseOR(low) - start)
         return F.transform(
             F.array_distinct(let(ranked, lambda r: window_minima(r, w))),
-            lambda rank: F.struct(run(data, start_of(rank)).alias("hash"), F.shiftright(start_of(rank), 2).alias("pos")),
+            lambda rank: F.struct(F.shiftright(rank, 31).alias("hash"), F.shiftright((low - rank.bitwiseAND(low)).cast("int"), 2).alias("pos")),
         )
 
     return let(characters(text), keep)
 
 
 def fingerprint_text(prints: Column) -> Column:
-    """A fingerprint as text: hash@position, hashes in hex, joined by commas."""
-    return F.array_join(
-        F.transform(prints, lambda p: F.concat(F.lower(F.hex(p["hash"])), F.lit("@"), p["pos"].cast("string"))), ","
-    )
+    """A fingerprint as text: one hexadecimal number for each kept run, its hash in the
+    upper 33 bits and its position in the lower 31, joined by commas."""
+    return F.array_join(F.transform(prints, lambda p: F.hex(F.shiftleft(p["hash"], 31).bitwiseOR(p["pos"]))), ",")
 
 
 def likeness(left: Column, right: Column) -> Column:
