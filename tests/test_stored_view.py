@@ -25,6 +25,7 @@ def stored(spark, tmp_path_factory):
     data = write_folder(spark, f"{folder}/in", feed_rows("a", 1, 1, [trial("N1", "c1, c5, c100")]), catalog_rows(*compounds, {"Compound Name": "x", "Mechanism": "100% abc"}))
     with pytest.MonkeyPatch.context() as small:
         small.setattr(stored_view, "RANGE_ROWS", 40)
+        small.setattr(stored_view, "PIECE_CHARS", 5)  # so that words lie across pieces
         stored_view.store_view(reports.candidate_view(spark, data), f"{folder}/stored")
         yield data, f"{folder}/stored"
 
