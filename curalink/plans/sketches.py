@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curalink.operators.linking import trial_mentions
 from curalink.plans import inputs
+from curalink.session import checkpoint_dir
 from curalink.sources.registry import LISTING_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch; 3 standard
@@ -64,11 +65,14 @@ def title_shingles(words: F.Column) -> F.Column:
 def near_duplicate_pairs(docs: DataFrame, key: str, text: str, threshold: float = SIMILARITY) -> DataFrame:
     """(a, b, jaccard) for different keys whose title shingle sets have Jaccard >= threshold.
     The result holds all pairs, so it grows with the square of the number of equal titles."""
-    words = docs.select(F.col(key).alias("k"), title_words(F.col(text)).alias("w"))
-    shingled = words.select("k", F.array_sort(title_shingles(F.col("w"))).alias("sh")).filter(F.col("sh").isNotNull())
+    checkpoint_dir(docs.sparkSession)
+    # Shingles are read several times below, and cutting a text into them takes longest.
+    # Passing the words through an array splits each text once, however often they are used.
+    cut = F.transform(F.array(title_words(F.col(text))), lambda words: F.array_sort(title_shingles(words)))
+    shingled = docs.select(F.col(key).alias("k"), cut[0].alias("sh")).checkpoint().filter(F.col("sh").isNotNull())
     # Keys with equal sets are compared once, through the least of them.
-    members = shingled.join(shingled.groupBy("sh").agg(F.min("k").alias("first")), "sh").select("k", "first").distinct()
-    firsts = shingled.groupBy("sh").agg(F.min("k").alias("k"))
+    firsts = shingled.groupBy("sh").agg(F.min("k").alias("k")).checkpoint()
+    members = shingled.join(firsts.withColumnRenamed("k", "first"), "sh").select("k", "first").distinct()
     pairs = matching_pairs(firsts, firsts, threshold).filter(F.col("a") < F.col("b"))
     between = pairs.join(members.select(F.col("first").alias("a"), F.col("k").alias("ka")), "a").join(
         members.select(F.col("first").alias("b"), F.col("k").alias("kb")), "b"
@@ -85,8 +89,11 @@ def matching_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataF
 
     Such sets share one of their first items when items are ordered from rare to
     frequent, so only these are joined on."""
-    both = left.withColumn("side", F.lit("a")).unionByName(right.withColumn("side", F.lit("b")))
-    items = both.select("side", "k", F.size("sh").alias("n"), F.explode("sh").alias("item"))
+    checkpoint_dir(left.sparkSession)
+    alike = left is right  # one side then serves as both
+    both = left.withColumn("side", F.lit("a")) if alike else left.withColumn("side", F.lit("a")).unionByName(right.withColumn("side", F.lit("b")))
+    # Hashes stand for items until pairs are scored; equal ones only add pairs to score.
+    items = both.select("side", "k", F.size("sh").alias("n"), F.explode(F.transform("sh", lambda item: F.xxhash64(item))).alias("item"))
     ordered = (
         items.join(items.groupBy("item").agg(F.count("*").alias("often")), "item")
         .groupBy("side", "k", "n")
@@ -94,8 +101,8 @@ def matching_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     )
     # The small term keeps rounding from shortening a prefix.
     first = F.least(F.col("n"), F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
-    keys = ordered.select("side", "k", "n", F.explode(F.slice("items", 1, first)).alias("i")).select("side", "k", "n", "i.item")
-    end = lambda s: keys.filter(F.col("side") == s).select("item", F.col("k").alias(s), F.col("n").alias(f"n_{s}"))
+    keys = ordered.select("side", "k", "n", F.explode(F.slice("items", 1, first)).alias("i")).select("side", "k", "n", "i.item").checkpoint()
+    end = lambda s: keys.filter(F.col("side") == ("a" if alike else s)).select("item", F.col("k").alias(s), F.col("n").alias(f"n_{s}"))
     fits = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-9
     pairs = end("a").join(end("b"), "item").filter(fits).select("a", "b").distinct()
     scored = pairs.join(left.select(F.col("k").alias("a"), F.col("sh").alias("sa")), "a").join(

@@ -89,3 +89,9 @@ def test_equal_titles_are_all_paired(spark):
     rows = [(f"t{i}", "one trial of some drug in adults") for i in range(30)] + [("x", "another thing entirely here"), ("y", None)]
     pairs = sketches.near_duplicate_pairs(spark.createDataFrame(rows, "k string, t string"), "k", "t", 0.9).collect()
     assert len({(p.a, p.b) for p in pairs}) == len(pairs) == 30 * 29 // 2 and all(p.a < p.b and p.jaccard == 1 for p in pairs)
+
+
+def test_titles_are_cut_into_shingles_once(spark):
+    rows = [("a", "one trial of some drug in adults"), ("b", "one trial of some drug in adults")]
+    pairs = sketches.near_duplicate_pairs(spark.createDataFrame(rows, "k string, t string"), "k", "t")
+    assert "split(" not in pairs._jdf.queryExecution().optimizedPlan().toString() and pairs.count() == 1
