@@ -9,6 +9,8 @@ import tempfile
 import pytest
 
 from curalink.jobs import JOBS
+from curalink.plans import studies
+from tests import feeds
 
 HEADER = b"ID\tTitle\tDrugs\tType\tCtl\tMA\tNotes\r"
 NEW_A = "trials-2020-02-01-b000.tsv"
@@ -250,3 +252,14 @@ def test_alias_conflicts_name_the_compound_with_most_trials(spark, tiny_dir, tmp
     got = sorted(tuple(r) for r in run(spark, str(tmp_path), "alias_conflict_resolution"))
     # A mention of the shared name would count for both; none is mentioned here.
     assert got == [("both", "Foo", 3, 1), ("none", None, 0, 0)]
+
+
+def test_registry_drugs_beside_those_of_the_record(spark, tmp_path):
+    # Made-up trials; the record of the second one is no JSON.
+    named = {"Intervention": [{"InterventionType": t, "InterventionName": n} for t, n in (("Drug", "ALPHA"), ("Drug", "delta"), ("Device", "beta"))]}
+    folder = feeds.write_folder(
+        spark, str(tmp_path), feeds.feed_rows("a", 1, 1, [feeds.trial("NCT01", "Alpha, gamma, beta"), feeds.trial("NCT02", "Alpha")]),
+        docs=[feeds.record(1, "NCT01", 1, named), feeds.record(2, "NCT02", 1, "<html>")], codes=["NCT01", "NCT02"],
+    )
+    found = [tuple(r) for r in studies.trial_intervention_crosscheck(spark, folder).collect()]
+    assert found == [("NCT01", ["beta", "gamma"], ["delta"], 1)]
