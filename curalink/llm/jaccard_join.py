@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +40,17 @@ SLICE_ROWS = 1000
 FOLDS = ("fold0", "fold1", "fold2", "fold3")
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches in smaller pieces, as the sets of many texts take more room than the texts."""
     for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            yield batch.iloc[start : start + SLICE_ROWS]
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """A column of lists of 64-bit numbers."""
+    ends = np.cumsum([0] + [len(a) for a in arrays], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)))
 
 
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
@@ -52,47 +58,69 @@ def _frequency(docs: DataFrame, words: int) -> np.ndarray:
     ones may be missed or undercounted and others share a count, which changes the
     order but no result."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist(), words))
-            values, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            often = n >= max(2, len(sets) // FREQUENT_SHARE)
-            yield pd.DataFrame({"shingle": values[often].view(np.int64), "n": n[often]})
+            # Half of each hash tells shingles apart well enough to count them.
+            halves = [np.zeros(0, np.uint32)]
+            for part in _slices([batch]):
+                halves += [(own >> np.uint64(32)).astype(np.uint32) for own in shingle_sets(part.column("text").to_pylist(), words)]
+            held = np.concatenate(halves)
+            del halves
+            held.sort()
+            again, n = np.unique(held[1:][held[1:] == held[:-1]], return_counts=True)
+            often = n + 1 >= max(2, batch.num_rows // FREQUENT_SHARE)
+            yield pa.RecordBatch.from_arrays([pa.array(again[often].view(np.int32)), pa.array(n[often] + 1)], ["half", "n"])
 
     total = docs.count()
-    found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(count, "half int, n long").groupBy("half").agg(F.sum("n").alias("n"))
     frequent = found.filter(F.col("n") >= max(3, total // FREQUENT_SHARE))
-    leading = F.shiftrightunsigned("shingle", 64 - ORDER_BITS).cast("int")
+    leading = F.shiftrightunsigned("half", 32 - ORDER_BITS)
     counts = frequent.groupBy(leading.alias("at")).agg(F.sum("n").alias("n")).toArrow()  # at most 2 ** ORDER_BITS rows
     table = np.zeros(1 << ORDER_BITS, np.int64)
     table[counts["at"].to_numpy()] = counts["n"].to_numpy()
     return table
 
 
+def _first_shingles(own: np.ndarray, often: np.ndarray, first: int) -> np.ndarray:
+    """The first shingles of a set, from rare to frequent; equally frequent ones rise."""
+    rare = own[often == 0]
+    return rare[:first] if len(rare) >= first else own[np.argsort(often, kind="stable")[:first]]
+
+
+def _parity(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps with the parity of the shingles at each place: one as long as the set needs,
+    and one of 256 places."""
+    size = max(64, 1 << len(own).bit_length())
+    odd = (np.bincount((own & np.uint64(max(size, 256) - 1)).astype(np.int64), minlength=max(size, 256)) & 1).astype(np.uint8)
+    folded = lambda places: np.packbits(np.bitwise_xor.reduce(odd.reshape(-1, places)), bitorder="little").view(np.uint64)
+    return folded(size), folded(256)
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, n, node, grp, bits, prefix, ..., row): the size of a document's set, hashes
     of the set and of its group, parity bitmaps, the first shingles and a row number."""
     known = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            out = []
-            for row, own in zip(batch["id"], shingle_sets(batch["text"].tolist(), words)):
+            sizes, nodes, groups, bits, prefixes, folds = [], [], [], [], [], []
+            for own in shingle_sets(batch.column("text").to_pylist(), words):
                 n = len(own)
                 first = n - -(-percent * n // 100) + 1 if n else 0
-                often = known.value[own >> np.uint64(64 - ORDER_BITS)]
-                prefix = (own[np.argsort(often, kind="stable")] if often.any() else own)[:first]
-                folds = np.packbits((np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(np.uint8)).view(np.int64)
-                size = max(64, 1 << n.bit_length())
-                parity = (np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
-                out.append((
-                    row, n, xxhash.xxh3_128_digest(own.tobytes()), xxhash.xxh3_128_digest(prefix.tobytes(), seed=n),
-                    np.packbits(parity, bitorder="little").view(np.int64), prefix.view(np.int64).copy(), *folds.tolist(),
-                ))
-            yield pd.DataFrame(out, columns=["id", "n", "node", "grp", "bits", "prefix", *FOLDS])
+                prefix = _first_shingles(own, known.value[own >> np.uint64(64 - ORDER_BITS)], first)
+                parity, fold = _parity(own)
+                sizes.append(n)
+                nodes.append(xxhash.xxh3_128_digest(own.tobytes()))
+                groups.append(xxhash.xxh3_128_digest(prefix.tobytes(), seed=n))
+                bits.append(parity)
+                prefixes.append(prefix)
+                folds.append(fold)
+            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(groups, pa.binary()), _lists(bits), _lists(prefixes)]
+            columns += [pa.array(fold) for fold in np.array(folds).view(np.int64).T]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "grp", "bits", "prefix", *FOLDS])
 
     folds = "".join(f", {name} long" for name in FOLDS)
-    found = docs.mapInPandas(rows, f"id long, n long, node binary, grp binary, bits array<long>, prefix array<long>{folds}")
+    found = docs.mapInArrow(rows, f"id long, n long, node binary, grp binary, bits array<long>, prefix array<long>{folds}")
     return found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
 
@@ -115,15 +143,17 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
     ends = likely.select(F.explode(F.array("a", "b")).alias("num")).distinct()
     wanted = classes.join(ends, "num").select("id", "num", "node").checkpoint()
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            own = list(shingle_sets(batch["text"].tolist(), words))
+            own = list(shingle_sets(batch.column("text").to_pylist(), words))
             # An id may stand for several texts; only the right one counts.
-            kept = [i for i, node in enumerate(batch["node"]) if xxhash.xxh3_128_digest(own[i].tobytes()) == bytes(node)]
-            yield pd.DataFrame({"num": batch["num"].iloc[kept].to_numpy(), "own": [own[i].view(np.int64) for i in kept]})
+            kept = [i for i, node in enumerate(batch.column("node").to_pylist()) if xxhash.xxh3_128_digest(own[i].tobytes()) == node]
+            yield pa.RecordBatch.from_arrays([batch.column("num").take(pa.array(kept, pa.int64())), _lists([own[i] for i in kept])], ["num", "own"])
 
     texts = docs.join(broadcast_within(wanted, F.lit(32)), "id").select("num", "node", "text")
-    full = texts.mapInPandas(sets, "num long, own array<long>").repartition("num")
+    # Copies of a text may share its id. One of them is enough: each further one would
+    # repeat every pair of the text.
+    full = texts.mapInArrow(sets, "num long, own array<long>").dropDuplicates(["num"])
     common = F.size(F.array_intersect("own_a", "own_b"))
     return (
         likely.join(full.select(F.col("num").alias("a"), F.col("own").alias("own_a")), "a")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Texts are hashed in chunks of about this many bytes, to bound memory.
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -21,9 +21,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    """_BASE to the power of 0 to n - 1, modulo 2**64."""
-    return np.concatenate([[np.uint64(1)], np.full(max(n - 1, 0), _BASE, np.uint64)]).cumprod(dtype=np.uint64)[:n]
+def powers(n: int, base: int = _BASE) -> np.ndarray:
+    """base to the power of 0 to n - 1, modulo 2**64."""
+    return np.concatenate([[np.uint64(1)], np.full(max(n - 1, 0), base, np.uint64)]).cumprod(dtype=np.uint64)[:n]
+
+
+#: The part of each byte in a word's hash, and the powers that most chunks need.
+_TERMS = mix(np.arange(1, 257, dtype=np.uint64))
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_UP, _DOWN = powers(2 * CHUNK_BYTES), powers(2 * CHUNK_BYTES, _INVERSE)
 
 
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -31,13 +37,18 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[codes], [True]])))
     starts, ends = edges[0::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64), starts
-    lengths = ends - starts
-    inside = ~_SPACE[codes]
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    terms = mix(codes[inside].astype(np.uint64) + np.uint64(1)) * powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(terms, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64)), starts
+    n = len(codes)
+    up, down = (_UP[:n], _DOWN) if n <= len(_UP) else (powers(n), powers(n, _INVERSE))
+    # Prefix sums give the sum over any word; the inverse power takes its place out again.
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_TERMS[codes] * up, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order; faster than np.unique on many short arrays."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
 
 
 def chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
@@ -65,7 +76,7 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
             rolled = mix(rolled + hashes[j : j + len(rolled)] + np.uint64(j))
         for a, b in zip(bounds[:-1], bounds[1:]):
             if b - a >= words:
-                yield np.unique(rolled[a : b - words + 1])
+                yield distinct(rolled[a : b - words + 1])
             elif b > a:
                 h = np.zeros(1, np.uint64)
                 for j in range(b - a):

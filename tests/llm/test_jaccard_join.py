@@ -8,8 +8,10 @@ from collections import Counter
 
 import pytest
 
+from curalink.llm import jaccard_join
 from curalink.llm.jaccard_join import similar_groups
 from curalink.llm.repeated_values import exploded_repeats
+from curalink.llm.shingles import CHUNK_BYTES, word_hashes
 
 
 def brute(rows, words, percent):
@@ -69,3 +71,28 @@ def test_repeated_values_are_never_left_out(spark):
     assert len(found) == len(set(found)) and repeats <= set(found) <= every
     assert len(found) < len(repeats) + 100  # hardly any single value gets through
     assert exploded_repeats(frame.limit(0), "own", "value", "place").count() == 0
+
+
+def test_copies_under_one_id_do_not_multiply_pairs(spark, monkeypatch):
+    # Texts made up for the test: 40 copies each of two near copies, every copy under the id of its text.
+    line = [f"w{i}" for i in range(60)]
+    texts = [" ".join(line), " ".join([*line[:-1], "other"])]
+    frame = spark.createDataFrame([(i, texts[i]) for i in (0, 1) for _ in range(40)], "doc_id long, text string")
+    found, links = [], jaccard_join._links
+
+    def counted(*args):
+        found.append(links(*args))
+        return found[-1]
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    assert {tuple(r) for r in similar_groups(frame).collect()} == {(0, 56, 0), (1, 56, 0)}
+    assert sum(df.count() for df in found) == 1
+
+
+def test_word_hashes_do_not_depend_on_what_surrounds_a_word():
+    data = "one  two\tthree one é".encode() + b" x" * CHUNK_BYTES + b" two"
+    hashes, starts = word_hashes(data)
+    alone = lambda word: word_hashes(word.encode())[0][0]
+    assert [alone(w) for w in ("one", "two", "three", "one", "é", "x")] == hashes[:6].tolist() and hashes[-1] == alone("two")
+    assert starts[:3].tolist() == [0, 5, 9] and len(set(hashes.tolist())) == 5
+    assert len(word_hashes(b"")[0]) == len(word_hashes(b" \n")[0]) == 0
