@@ -109,9 +109,17 @@ def fingerprint(text: Column, k: int = GRAM_CHARS, w: int = WINDOW_GRAMS) -> Col
 
 
 def fingerprint_text(prints: Column) -> Column:
-    """A fingerprint as text: one hexadecimal number for each kept run, its hash in the
-    upper 33 bits and its position in the lower 31, joined by commas."""
-    return F.array_join(F.transform(prints, lambda p: F.hex(F.shiftleft(p["hash"], 31).bitwiseOR(p["pos"]))), ",")
+    """A fingerprint as text: five bytes for each kept run, all in base64. From the top,
+    they hold a set bit, the 33 bits of the hash and the distance from the run kept before
+    it (for the first, from the start) in six bits. Windows of up to 64 runs fit."""
+    def packed(p: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(prints, i - 1)["pos"], F.lit(0))
+        # The hash is signed; the mask keeps its 33 bits.
+        hashed = F.shiftleft(p["hash"].bitwiseAND(F.lit((1 << 33) - 1)), 6)
+        return F.hex(hashed.bitwiseOR(F.lit(1 << 39)).bitwiseOR((p["pos"] - before).cast("long")))
+
+    coded = F.base64(F.unhex(F.array_join(F.transform(prints, packed), "")))
+    return F.replace(coded, F.lit("\r\n"), F.lit(""))  # Spark may break long lines
 
 
 def likeness(left: Column, right: Column) -> Column:
