@@ -27,8 +27,9 @@ def test_no_cartesian_or_python(spark, small_dir, name):
 
 def test_python_only_in_json_walk(spark, small_dir):
     plan = plan_text(JOBS["trial_interventions"](spark, small_dir))
-    assert "BatchEvalPython" not in plan
-    assert "ArrowEvalPython" in plan
+    # Arrow batches would hold thousands of documents at once.
+    assert "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
