@@ -96,3 +96,9 @@ def test_word_hashes_do_not_depend_on_what_surrounds_a_word():
     assert [alone(w) for w in ("one", "two", "three", "one", "é", "x")] == hashes[:6].tolist() and hashes[-1] == alone("two")
     assert starts[:3].tolist() == [0, 5, 9] and len(set(hashes.tolist())) == 5
     assert len(word_hashes(b"")[0]) == len(word_hashes(b" \n")[0]) == 0
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    big = 2**62 + 1
+    frame = spark.createDataFrame([(big, "a b c"), (big + 1, "a b c"), (None, None)], "doc_id long, text string")
+    assert {tuple(r) for r in similar_groups(frame).collect()} == {(big, 1, big), (big + 1, 1, big), (None, 0, None)}
