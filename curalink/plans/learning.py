@@ -13,7 +13,9 @@ built-in expressions; training and scoring are distributed Spark ML jobs.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
@@ -22,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curalink.functions.text import strip_whitespace
+from curalink.operators.close_names import close_compounds, pair_similarity, similarity_counts
 from curalink.operators.linking import fixed_tokens, lookup_cids
 from curalink.operators.ordering import dense_positions
 from curalink.plans import inputs
 from curalink.plans.curation import current_missing_names
-from curalink.plans.sketches import matching_pairs
 from curalink.session import checkpoint_dir
 from curalink.sources.registry import LISTING_COLUMNS
 
@@ -183,23 +185,6 @@ LEAST_SCORE = 0.2
 COMBINATION_SEPARATORS = r"\s*(/|\+| and | with )\s*"
 
 
-def trigrams(c: F.Column) -> F.Column:
-    """Distinct character trigrams of a lower-cased name (the whole name when shorter)."""
-    name = F.lower(c)
-    n = F.length(name)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(name, i, 3))
-    return F.array_distinct(grams)
-
-
-def similar_compounds(names: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """(Drugs, compound_name, similarity): the share of character trigrams that a name and
-    the closest synonym of a compound have in common, itself excepted."""
-    sets = lambda c: [F.col(c).alias("k"), trigrams(F.col(c)).alias("sh")]
-    pairs = matching_pairs(names.select(*sets("Drugs")).distinct(), synonyms.select(*sets("synonym")).distinct(), LEAST_SIMILARITY)
-    named = pairs.filter(F.lower("a") != F.col("b")).join(synonyms, F.col("b") == F.col("synonym"))
-    return named.groupBy(F.col("a").alias("Drugs"), "compound_name").agg(F.max("jaccard").alias("similarity"))
-
-
 def same_id_compounds(names: DataFrame, catalog: DataFrame, lookup: DataFrame) -> DataFrame:
     """(Drugs, compound_name, same_id): compounds recorded under an id that a lookup of the
     name gave. Brand names have nothing else in common with a compound's name."""
@@ -219,12 +204,11 @@ def combined_compounds(names: DataFrame, synonyms: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def compound_proposals(names: DataFrame, catalog: DataFrame, synonyms: DataFrame, lookup: DataFrame) -> DataFrame:
-    """(Drugs, compound_name, similarity, same_id, combined) for every compound that a name
-    may stand for; 0 where a kind of evidence is missing."""
-    key = ["Drugs", "compound_name"]
-    found = similar_compounds(names, synonyms).join(same_id_compounds(names, catalog, lookup), key, "full_outer")
-    return found.join(combined_compounds(names, synonyms), key, "full_outer").fillna(0.0, EVIDENCE)
+def pair_evidence(names: DataFrame, catalog: DataFrame, synonyms: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(Drugs, compound_name, same_id, combined) for compounds that more than a similar name
+    speaks for; 0 where a kind of evidence is missing."""
+    same_id, combined = same_id_compounds(names, catalog, lookup), combined_compounds(names, synonyms)
+    return same_id.join(combined, ["Drugs", "compound_name"], "full_outer").fillna(0.0, ["same_id", "combined"])
 
 
 def known_meanings(synonyms: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -234,6 +218,45 @@ def known_meanings(synonyms: DataFrame, fixes: DataFrame) -> DataFrame:
     return synonyms.select(F.col("synonym").alias("Drugs"), "compound_name").union(misspelt).distinct()
 
 
+def weighted_examples(known: DataFrame, catalog: DataFrame, synonyms: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(similarity, same_id, combined, label, n): how often known names and the compounds
+    that they may stand for have this evidence, and whether the compound is right.
+
+    Nearly all of these pairs are just similar and wrong. They are counted by similarity,
+    without a row for each."""
+    key = ["Drugs", "compound_name"]
+    names = known.select("Drugs").distinct()
+    marked = pair_evidence(names, catalog, synonyms, lookup).join(known.withColumn("label", F.lit(1.0)), key, "full_outer").checkpoint()
+    near = pair_similarity(marked, synonyms, LEAST_SIMILARITY)
+    marked = marked.join(near, key, "left").fillna(0.0, [*EVIDENCE, "label"]).filter(F.greatest(*EVIDENCE) > 0)
+    marked = marked.groupBy(*EVIDENCE, "label").agg(F.count("*").alias("n")).checkpoint()
+    counted = marked.filter("similarity > 0").select("similarity", -F.col("n"))
+    plain = similarity_counts(names, synonyms, LEAST_SIMILARITY).union(counted).groupBy("similarity").agg(F.sum("n").alias("n"))
+    zero = F.lit(0.0)
+    return marked.unionByName(
+        plain.filter("n > 0").select("similarity", zero.alias("same_id"), zero.alias("combined"), zero.alias("label"), "n")
+    )
+
+
+def fit_evidence(examples: DataFrame) -> PipelineModel:
+    """The probability that a compound is right, learned from weighted examples."""
+    # Spark takes the spread of features, by which it scales the penalty, for larger than it
+    # is when few rows stand for many examples.
+    total, squares = examples.select(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
+    penalty = 0.001 * (total - squares / total) / max(total - 1, 1)
+    regression = LogisticRegression(regParam=penalty, maxIter=50, weightCol="n")
+    return Pipeline(stages=[VectorAssembler(inputCols=EVIDENCE, outputCol="features"), regression]).fit(examples)
+
+
+def least_similarity(model: PipelineModel) -> float:
+    """Names less similar than this reach LEAST_SCORE only with other evidence."""
+    slope, start = model.stages[-1].coefficients[0], model.stages[-1].intercept
+    if slope <= 0:
+        return LEAST_SIMILARITY
+    # The small term leaves the decision at the limit to the score itself.
+    return max(LEAST_SIMILARITY, (math.log(LEAST_SCORE / (1 - LEAST_SCORE)) - start) / slope - 1e-6)
+
+
 def compound_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Drugs, compound_name, method, score): catalog compounds that queue names may stand
     for, as misspellings, brand names or combinations.
@@ -244,16 +267,20 @@ def compound_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     the strongest evidence is the score."""
     checkpoint_dir(spark)
     catalog, lookup = inputs.catalog(spark, data_dir), inputs.cid_lookup(spark, data_dir)
-    synonyms = inputs.synonyms(spark, data_dir).filter(F.col("compound_name").isNotNull()).distinct()
-    known = known_meanings(synonyms, inputs.fixes(spark, data_dir))
-    tried = compound_proposals(known.select("Drugs").distinct(), catalog, synonyms, lookup)
-    right = known.withColumn("label", F.lit(1.0))
-    examples = tried.join(right, ["Drugs", "compound_name"], "left").fillna(0.0, ["label"]).checkpoint(eager=True)
-    queue = current_missing_names(spark, data_dir).filter(F.col("Drugs") != "")
-    proposed = compound_proposals(queue, catalog, synonyms, lookup)
-    if examples.select("label").distinct().count() == 2:
-        pipeline = Pipeline(stages=[VectorAssembler(inputCols=EVIDENCE, outputCol="features"), LogisticRegression(regParam=0.001, maxIter=50)])
-        scored = pipeline.fit(examples).transform(proposed).withColumn("score", vector_to_array("probability")[1])
+    synonyms = inputs.synonyms(spark, data_dir).filter(F.col("compound_name").isNotNull()).distinct().checkpoint()
+    known = known_meanings(synonyms, inputs.fixes(spark, data_dir)).checkpoint()
+    examples = weighted_examples(known, catalog, synonyms, lookup).checkpoint()
+    model = fit_evidence(examples) if examples.select("label").distinct().count() == 2 else None
+    queue = current_missing_names(spark, data_dir).filter(F.col("Drugs") != "").checkpoint()
+
+    key = ["Drugs", "compound_name"]
+    marked = pair_evidence(queue, catalog, synonyms, lookup).checkpoint()
+    marked = marked.join(pair_similarity(marked, synonyms, LEAST_SIMILARITY), key, "left").fillna(0.0, ["similarity"])
+    similar = close_compounds(queue, synonyms, least_similarity(model) if model else LEAST_SIMILARITY)
+    plain = similar.join(marked.select(*key), key, "left_anti").withColumns({"same_id": F.lit(0.0), "combined": F.lit(0.0)})
+    proposed = marked.unionByName(plain)
+    if model:
+        scored = model.transform(proposed).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = proposed.withColumn("score", F.greatest(*EVIDENCE))
     method = F.when(F.col("same_id") > 0, "same_id").when(F.col("combined") > 0, "combination").otherwise("similar")
