@@ -36,6 +36,9 @@ FREQUENT_SHARE = 8000
 ORDER_BITS = 20
 #: Texts whose sets are held at once.
 SLICE_ROWS = 1000
+#: Texts for each partition of what is saved about them. More partitions than that cost a
+#: task and files each, in every one of many small steps.
+PARTITION_TEXTS = 1 << 13
 #: A parity bitmap of 256 places for every set, as four numbers.
 FOLDS = ("fold0", "fold1", "fold2", "fold3")
 
@@ -134,14 +137,14 @@ def _fewest_apart(a: Column, b: Column) -> Column:
     return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, partitions: int) -> DataFrame:
     """(src, dst): the pairs (a, b) of sets that reach the threshold."""
     side = lambda s: classes.select(*[F.col(c).alias(f"{c}_{s}") for c in ("num", "n", "bits")]).withColumnRenamed(f"num_{s}", s)
     # Sets at the threshold differ in at most (100 - percent) / (100 + percent) of both sizes.
     close = _fewest_apart(F.col("bits_a"), F.col("bits_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(close).select("a", "b", "n_a", "n_b").checkpoint()
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(close).select("a", "b", "n_a", "n_b").coalesce(partitions).checkpoint()
     ends = likely.select(F.explode(F.array("a", "b")).alias("num")).distinct()
-    wanted = classes.join(ends, "num").select("id", "num", "node").checkpoint()
+    wanted = classes.join(ends, "num").select("id", "num", "node").coalesce(partitions).checkpoint()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -160,6 +163,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
         .join(full.select(F.col("num").alias("b"), F.col("own").alias("own_b")), "b")
         .filter(common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .coalesce(partitions)
         .checkpoint()
     )
 
@@ -177,19 +181,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     ship_package(spark)
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = _prefixes(slim, words, percent)
+    partitions = max(1, -(-rows.count() // PARTITION_TEXTS))
     filled = rows.filter((F.col("n") > 0) & F.col("id").isNotNull())
     classes = (
         filled.groupBy("node")
         .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "grp", "bits", *FOLDS)])
+        .coalesce(partitions)
         .withColumn("num", F.monotonically_increasing_id())
         .checkpoint()
     )
     leaders = classes.groupBy("grp").agg(F.min("num").alias("leader"), F.count("*").alias("members"))
     heads = filled.groupBy("grp").agg(F.min("row").alias("row"))
-    groups = leaders.join(heads, "grp").checkpoint()
+    groups = leaders.join(heads, "grp").coalesce(partitions).checkpoint()
     members = classes.join(groups.filter("members > 1").select("grp", "leader"), "grp", "left").select(
         "num", "n", *FOLDS, F.coalesce("leader", "num").alias("leader")
-    ).checkpoint()
+    ).coalesce(partitions).checkpoint()
     # One row stands for each group; its shingles are read where they were saved.
     first_rows = filled.select("row", "n", "prefix").join(broadcast_within(groups.select("row", "leader"), F.lit(16)), "row")
     index = exploded_repeats(first_rows.select("leader", "n", "prefix"), "prefix", "shingle", "place")
@@ -206,15 +212,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     reached = fits(F.col("n"), F.col("hub.n"), F.col("place"), F.col("hub.place"))
     to_hubs = (
         shared.filter((F.col("leader") != F.col("hub.leader")) & reached)
-        .groupBy(F.col("hub.leader").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("common")).checkpoint()
+        .groupBy(F.col("hub.leader").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("common")).coalesce(partitions).checkpoint()
     )
     best = to_hubs.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b")
     to_leaders = members.filter("num != leader").select(F.col("leader").alias("a"), F.col("num").alias("b"))
-    near = _links(best.union(to_leaders), classes, slim, words, percent)
-    joined = connected_components(classes.select("num"), near, "num").checkpoint()
+    near = _links(best.union(to_leaders), classes, slim, words, percent, partitions)
+    joined = connected_components(classes.select("num"), near, "num").coalesce(partitions).checkpoint()
     at = lambda s: joined.select(F.col("num").alias(s), F.col("component").alias(f"{s}_in"))
     others = to_hubs.join(at("a"), "a").join(at("b"), "b").filter("a_in != b_in").select("a", "b")
-    joined = _merged(joined, _links(others, classes, slim, words, percent)).checkpoint()
+    joined = _merged(joined, _links(others, classes, slim, words, percent, partitions)).coalesce(partitions).checkpoint()
 
     # Shingles, and groups, whose documents are still in several components.
     placed = members.join(joined, "num")
@@ -231,7 +237,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     apart = (F.col("component_a") < F.col("component_b")) & (differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = side("a").join(side("b"), "shingle").filter(apart & fits(*[F.col(c) for c in ("n_a", "n_b", "place_a", "place_b")]))
     pairs = pairs.select(F.col("num_a").alias("a"), F.col("num_b").alias("b"))
-    far = _links(pairs.distinct(), classes, slim, words, percent)
+    far = _links(pairs.distinct(), classes, slim, words, percent, partitions)
 
     named = classes.select("num", "node", "id").join(_merged(joined, far), "num")
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from curalink.session import checkpoint_dir
 
+#: Few edges stay in few partitions: each one costs a task and files in every step of a round.
+PARTITION_EDGES = 1 << 15
+
 
 def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Edges linking every member of a group to the group's least member: a
@@ -36,11 +39,11 @@ def _pull_greater(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
 
 
-def _pull_lesser(edges: DataFrame) -> DataFrame:
+def _pull_lesser(edges: DataFrame, partitions: int) -> DataFrame:
     """Links a node and its lesser neighbours to the least of them."""
     least = edges.groupBy("src").agg(F.min("dst").alias("least"))
     moved = edges.join(least, "src").filter(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
-    return moved.union(least).distinct()
+    return moved.union(least).coalesce(partitions).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
@@ -58,7 +61,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
         if state == seen or state[0] == 0:
             break
         seen = state
-        stars = _pull_lesser(_pull_greater(stars)).checkpoint()
+        partitions = -(-state[0] // PARTITION_EDGES)
+        stars = _pull_lesser(_pull_greater(stars).coalesce(partitions), partitions).coalesce(partitions).checkpoint()
     labels = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     every = nodes.select(F.col(node_col).alias("node")).distinct()
     return every.join(labels, "node", "left").select(

@@ -81,3 +81,26 @@ def test_states_of_batches_combine_whatever_is_repeated(spark, tmp_path):
     for _ in range(2):
         append(second, folder)
         assert latest() == {i: (1000 + i if i % 10 == 0 else i) for i in range(100)}
+
+
+def test_few_edges_stay_in_few_partitions(spark):
+    from pathlib import Path
+    from urllib.parse import urlparse
+
+    from curalink.operators.graph import connected_components
+
+    saved = lambda: {p for p in Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*")}
+    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in settings}
+    earlier = saved()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        nodes = spark.range(60).withColumnRenamed("id", "node")
+        chain = spark.range(59).selectExpr("id AS src", "id + 1 AS dst")
+        assert {r.component for r in connected_components(nodes, chain).collect()} == {0}
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    files = sorted(len(list(folder.glob("part-*"))) for folder in saved() - earlier)
+    assert len(files) > 2 and files[-2] == 1  # only the edges as given are in many
